@@ -78,15 +78,15 @@ def test_corridor_and_routing(spark):
 
 def test_iban_example_and_check_digits(spark):
     df = spark.createDataFrame([("1234567890",)], "account string")
-    row = df.select(
-        E.java_string_hash(F.col("account")).alias("h"),
-        E.iban_for(F.col("account"), F.lit("12345678"), F.lit("DE"), F.lit(22)).alias("iban"),
-    ).first()
+    d = df.select("account", F.lit("DE").alias("prefix"), F.lit(22).alias("n"), F.lit(0).alias("zero"))
+    row = E.with_iban(d.withColumn("h", E.java_string_hash(F.col("account"))), "account", F.lit("12345678"), "prefix", "n").first()
     assert row.h == -2054162789
     assert row.iban == "DE28123456782054162789"
-    got = df.select(E.iban_is_valid(F.lit(row.iban)).alias("ok"), E.iban_is_valid(F.lit("DE29123456782054162789")).alias("bad")).first()
-    assert got.ok and not got.bad
-    assert df.select(E.iban_for(F.col("account"), F.lit("1"), F.lit("US"), F.lit(0)).alias("i")).first().i == "This country does not use IBAN"
+    ibans = spark.createDataFrame([(row.iban,), ("DE29123456782054162789",), ("de28123",), ("GB82WEST12345698765432",)], "i string")
+    got = [r.iban_ok for r in E.with_iban_check(ibans, "i").collect()]
+    assert got == [True, False, False, True]
+    none = E.with_iban(d, "account", F.lit("1"), "prefix", "zero").first().iban
+    assert none == "This country does not use IBAN"
 
 
 def test_java_hash_matches_python(spark):
@@ -111,7 +111,7 @@ def test_assign_ibans_are_valid(spark):
     assert out[("0000007919", "NOPEXXXX")] is None
     assert out[("000000000042", "FOXTUSNY")] == "This country does not use IBAN"
     check = spark.createDataFrame([(out[("000000000042", "ALFADEFF")],), (out[("0000007919", "BRAVFRPP")],)], "i string")
-    assert all(r.ok for r in check.select(E.iban_is_valid(F.col("i")).alias("ok")).collect())
+    assert all(r.iban_ok for r in E.with_iban_check(check, "i").collect())
     assert len(out[("000000000042", "ALFADEFF")]) == 22 and len(out[("0000007919", "BRAVFRPP")]) == 27
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wirescreen import constants as C
 from wirescreen.functions.joins import broadcast_if_small
+from wirescreen.functions.plan import computed_once
 from wirescreen.sources.banks import bank_dimension, bic_key
 
 
@@ -163,19 +164,32 @@ def java_string_hash(s: Column) -> Column:
     return F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
 
 
-def iban_for(account: Column, code_digits: Column, prefix: Column, iban_length: Column) -> Column:
-    """Deterministic IBAN with valid check digits, or the no-IBAN text."""
+def iban_parts(account: Column, code_digits: Column, prefix: Column, iban_length: Column) -> dict[str, Column]:
+    """Bank code, account part and the digit string whose mod-97 gives the check."""
     code = F.substring(code_digits, 1, 8)
     n0 = iban_length - 4 - F.length(code)
     n = F.when(n0 > 0, n0).otherwise(F.lit(10))
     h = F.abs(java_string_hash(account))
     part_num = F.when(n >= 10, h).otherwise(h % F.pow(F.lit(10), n).cast("long"))
     part = F.lpad(part_num.cast("string"), n.cast("int"), "0")
-    check = F.lit(98) - mod97(F.concat(code, part, letters_to_digits(prefix), F.lit("00")))
-    iban = F.concat(prefix, F.lpad(check.cast("string"), 2, "0"), code, part)
+    return {"_code": code, "_part": part, "_check_digits": F.concat(code, part, letters_to_digits(prefix), F.lit("00"))}
+
+
+def iban_from_parts(prefix: Column, iban_length: Column) -> Column:
+    """The IBAN from the columns of :func:`iban_parts`, or the no-IBAN text."""
+    check = F.lit(98) - mod97(F.col("_check_digits"))
+    iban = F.concat(prefix, F.lpad(check.cast("string"), 2, "0"), F.col("_code"), F.col("_part"))
     return F.when(iban_length.isNull() | (iban_length == 0), F.lit(C.NO_IBAN)).otherwise(iban)
 
 
+def with_iban(df: DataFrame, account: str, code_digits: Column, prefix: str, iban_length: str, out: str = "iban") -> DataFrame:
+    """Add a deterministic IBAN with valid check digits (or the no-IBAN text)."""
+    parts = iban_parts(F.col(account), code_digits, F.col(prefix), F.col(iban_length))
+    d = computed_once(df, **parts)
+    d = d.withColumn(out, iban_from_parts(F.col(prefix), F.col(iban_length)))
+    return d.drop(*parts)
+
+
 def assign_ibans(payments: DataFrame, banks: DataFrame) -> DataFrame:
     """Every distinct (account, bic) of the payments with a pseudonymous IBAN.
 
@@ -194,15 +208,16 @@ def assign_ibans(payments: DataFrame, banks: DataFrame) -> DataFrame:
     )
     joined = pairs.withColumn("bic_key", bic_key(F.col("bic"))).join(dim, "bic_key", "left")
     digits = F.regexp_replace(F.coalesce(F.col("routing_number"), F.lit("")), r"[^0-9]", "")
-    iban = F.when(
-        F.col("bank_name").isNotNull(),
-        iban_for(F.col("account"), digits, F.col("iban_prefix"), F.col("iban_length")),
-    )
-    return joined.select("account", "bic", iban.alias("iban"))
-
-
-def iban_is_valid(iban: Column) -> Column:
-    """Shape (2 letters, 2 digits, 1-30 letters or digits) and mod-97 check."""
-    shape = iban.rlike(r"\A[A-Z]{2}[0-9]{2}[A-Z0-9]{1,30}\z")
-    moved = F.concat(F.substring(iban, 5, 64), F.substring(iban, 1, 4))
-    return shape & (mod97(letters_to_digits(moved)) == 1)
+    out = with_iban(joined, "account", digits, "iban_prefix", "iban_length", "_iban")
+    return out.select("account", "bic", F.when(F.col("bank_name").isNotNull(), F.col("_iban")).alias("iban"))
+
+
+def with_iban_check(df: DataFrame, iban: str, out: str = "iban_ok") -> DataFrame:
+    """Add ``out``: the IBAN has the right shape (2 letters, 2 digits, 1-30
+    letters or digits) and its rearranged digits are 1 modulo 97."""
+    col = F.col(iban)
+    shape = col.rlike(r"\A[A-Z]{2}[0-9]{2}[A-Z0-9]{1,30}\z")
+    moved = F.concat(F.substring(col, 5, 64), F.substring(col, 1, 4))
+    d = computed_once(df, _iban_digits=F.when(shape, letters_to_digits(moved)))
+    ok = F.coalesce(shape & (mod97(F.col("_iban_digits")) == 1), F.lit(False))
+    return d.withColumn(out, ok).drop("_iban_digits")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wirescreen import constants as C
 from wirescreen import schemas
+from wirescreen.functions.plan import computed_once
 from wirescreen.functions.text import jtrim
 
 NULL_RULE_INPUT = "null_rule_input"
@@ -204,7 +205,7 @@ def screen_payments(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     """One verdict per screenable payment: ``fraudulent`` (any rule fired, LOW
     included) and ``fraud_reasons`` in rule order (empty array when clean)."""
     rules = default_rules() if rules is None else rules
-    d = screenable(df).withColumn("fraud_reasons", reasons_column(rules))
+    d = computed_once(screenable(df), fraud_reasons=reasons_column(rules))
     return d.withColumn("fraudulent", F.size("fraud_reasons") > 0)
 
 

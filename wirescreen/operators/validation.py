@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wirescreen.functions.plan import computed_once
 from wirescreen.functions.text import blank, cut_at_next_field, field_after, jtrim, strip_whitespace
 
 VALID = "Valid"
@@ -179,9 +180,14 @@ def check_field_structure(df, text_col="mt103", keep=("event_offset",)) -> DataF
     return _failures(_non_null(df, text_col), structure_reason(F.col(text_col)), keep)
 
 
+def _bic_col(tag: str) -> str:
+    return "_bic" + tag.strip(":")
+
+
 def check_bics(df, text_col="mt103", keep=("event_offset",)) -> DataFrame:
     """Non-null messages with a malformed BIC in :52A: or :57A:."""
-    return _failures(_non_null(df, text_col), bic_reason(F.col(text_col)), keep)
+    d = computed_once(_non_null(df, text_col), **{_bic_col(t): bic_value(F.col(text_col), t) for t in BIC_TAGS})
+    return _failures(d, bic_reason(F.col(text_col), {t: F.col(_bic_col(t)) for t in BIC_TAGS}), keep)
 
 
 def _with_f32(df: DataFrame, text_col: str) -> DataFrame:
@@ -199,7 +205,9 @@ def check_amount(df, text_col="mt103", keep=("event_offset",)) -> DataFrame:
     return _failures(_with_f32(df, text_col), amount_reason(F.col("_f32")), keep)
 
 
-def verdict(text: Column, clean: Column, f32: Column, allow_digit_bics: bool = False) -> Column:
+def verdict(
+    text: Column, clean: Column, f32: Column, allow_digit_bics: bool = False, bics: dict[str, Column] | None = None
+) -> Column:
     """The reason of the first failing check, in the fixed order, else 'Valid'."""
     has_text = text.isNotNull()
     has_32a = F.coalesce(text.contains(":32A:"), F.lit(False))
@@ -209,7 +217,7 @@ def verdict(text: Column, clean: Column, f32: Column, allow_digit_bics: bool = F
         F.when(has_text, mandatory_reason(text)),
         F.when(has_text, trailer_reason(clean)),
         F.when(has_text, structure_reason(text)),
-        F.when(has_text, bic_reason(text)),
+        F.when(has_text, bic_reason(text, bics)),
         F.when(has_32a, date_reason(f32)),
         F.when(has_32a, amount_reason(f32)),
         F.lit(VALID),
@@ -219,9 +227,13 @@ def verdict(text: Column, clean: Column, f32: Column, allow_digit_bics: bool = F
 def validate_messages(df: DataFrame, text_col: str = "mt103", allow_digit_bics: bool = False) -> DataFrame:
     """Add ``validation_reason`` (first failure's exact text, or 'Valid') and
     ``is_valid`` to every row.  No row is dropped and nothing is shuffled."""
-    d = df.withColumn("_clean", _clean(F.col(text_col))).withColumn("_f32", value_field(F.col(text_col)))
-    reason = verdict(F.col(text_col), F.col("_clean"), F.col("_f32"), allow_digit_bics)
-    out = d.withColumn("validation_reason", reason).drop("_clean", "_f32")
+    text = F.col(text_col)
+    parts = {"_clean": _clean(text), "_f32": value_field(text)}
+    parts.update({_bic_col(tag): bic_value(text, tag) for tag in BIC_TAGS})
+    d = computed_once(df, **parts)
+    bics = {tag: F.col(_bic_col(tag)) for tag in BIC_TAGS}
+    reason = verdict(text, F.col("_clean"), F.col("_f32"), allow_digit_bics, bics)
+    out = computed_once(d, validation_reason=reason).drop(*parts)
     return out.withColumn("is_valid", F.col("validation_reason") == F.lit(VALID))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen import schemas
+from wirescreen.functions.plan import computed_once
 from wirescreen.sources import tables
 
 # Quarantine reasons, checked in this order.
@@ -100,8 +101,8 @@ def parse_events(raw: DataFrame) -> DataFrame:
     The result keeps every raw column, so it can be split into decoded rows and
     quarantined rows without reading or parsing the input twice.
     """
-    parsed = raw.withColumn(_PARSED, F.try_parse_json(F.col("event_value")))
-    return parsed.withColumn("decode_error", _reason())
+    parsed = computed_once(raw, **{_PARSED: F.try_parse_json(F.col("event_value"))})
+    return computed_once(parsed, decode_error=_reason())
 
 
 def _decoded_columns() -> list[Column]:
