@@ -51,9 +51,24 @@ def read_screening_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "screening_rules")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream from its first file onwards (file source)."""
+    """Read a stored table as a stream from its first file onwards (file source).
+
+    A table stored as a folder of files is streamed as is; a table stored as a
+    single file is streamed from its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_file(spark, path):
+        folder, file_name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
