@@ -58,6 +58,17 @@ def enrich_banks(df: DataFrame, banks: DataFrame) -> DataFrame:
     )
 
 
+def fill_bank_names(df: DataFrame, banks: DataFrame) -> DataFrame:
+    """Fill missing ``from_bank_name``/``to_bank_name`` from the directory."""
+    out = join_banks(df, banks, ("bank_name",))
+    return out.withColumns(
+        {
+            "from_bank_name": F.coalesce(F.col("from_bank_name"), F.col("from_bank_bank_name")),
+            "to_bank_name": F.coalesce(F.col("to_bank_name"), F.col("to_bank_bank_name")),
+        }
+    ).drop("from_bank_bank_name", "to_bank_bank_name")
+
+
 def settlement_currency(
     df: DataFrame, banks: DataFrame, eur_countries=C.EUR_SETTLEMENT_COUNTRIES
 ) -> DataFrame:

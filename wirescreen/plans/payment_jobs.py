@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen import constants as C
+from wirescreen.operators import backtest as B
 from wirescreen.operators import enrich as E
 from wirescreen.operators import messages as M
 from wirescreen.operators import screening as S
@@ -61,11 +62,27 @@ def assign_ibans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_messages(spark: SparkSession, data_dir: str, narrative: str = "standard") -> DataFrame:
-    """Every payment exported as MT103 text, with its label for back-testing."""
-    out = M.render_columns(inputs.payments(spark, data_dir), narrative)
+    """Every payment exported as MT103 text (missing bank names filled from the
+    directory), with its label for back-testing."""
+    pays = E.fill_bank_names(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
+    out = M.render_columns(pays, narrative)
     return out.select("transaction_id", "transaction_type", "mt103")
 
 
+def inject_fraud_patterns(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """The ledger with a seeded share of payments rewritten by fraud patterns."""
+    out = B.inject_fraud_patterns(inputs.payments(spark, data_dir), fraction, seed)
+    return out.select("transaction_id", "amount", "currency", "ts", "from_country", "to_country",
+                      "transaction_type", "fraud_pattern")
+
+
+def inject_message_faults(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """Rendered ledger messages with a seeded share damaged and labelled."""
+    pays = E.fill_bank_names(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
+    out = B.inject_message_faults(pays, fraction, seed)
+    return out.select("transaction_id", "transaction_type", "invalid_reason", "mt103")
+
+
 def classify_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrative class (1-7) and remittance text of every payment with amount and time."""
     return M.classify_narrative(inputs.payments(spark, data_dir)).select("transaction_id", "class", "narrative")
