@@ -158,9 +158,11 @@ def mod97(digits: Column, width: int = 81) -> Column:
     return F.when(F.length(digits) <= width, r)
 
 
-def java_string_hash(s: Column) -> Column:
-    """Java's 32-bit ``String.hashCode`` (sum of UTF-16 units × 31^k, wrapping), signed."""
-    # Fold over UTF-16 code units, read as big-endian byte pairs.
+_HASH_UNROLL = 40
+
+
+def _java_hash_folded(s: Column) -> Column:
+    # General form: fold over UTF-16 code units read as big-endian byte pairs.
     hexs = F.hex(F.encode(s, "UTF-16BE"))
     n_units = F.length(hexs) / 4
     idx = F.sequence(F.lit(0), (n_units - 1).cast("int"))
@@ -171,16 +173,45 @@ def java_string_hash(s: Column) -> Column:
             acc * 31 + F.conv(F.substring(hexs, i * 4 + 1, 4), 16, 10).cast("long"), F.lit(4294967296)
         ),
     )
-    folded = F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
-    return F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
+    return F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
+
+
+def _java_hash_unrolled(s: Column) -> Column:
+    # Horner's rule unrolled over the first characters; positions past the end
+    # leave the value unchanged.  Exact for strings of BMP characters.
+    n = F.length(s)
+    h = F.lit(0).cast("long")
+    for k in range(_HASH_UNROLL):
+        inside = F.lit(k) < n
+        unit = F.coalesce(F.ascii(F.substring(s, k + 1, 1)), F.lit(0)).cast("long")
+        h = F.pmod(h * F.when(inside, F.lit(31)).otherwise(F.lit(1)) + F.when(inside, unit).otherwise(F.lit(0)),
+                   F.lit(4294967296))
+    return h
+
+
+def java_string_hash(s: Column) -> Column:
+    """Java's 32-bit ``String.hashCode`` (sum of UTF-16 units × 31^k, wrapping), signed.
+
+    Short strings of characters from the Basic Multilingual Plane (account
+    numbers) use an unrolled expression that stays in generated code; other
+    strings use a higher-order fold over their UTF-16 units.
+    """
+    bmp_only = F.octet_length(F.encode(s, "UTF-16BE")) == F.length(s) * 2
+    fast = (F.length(s) <= _HASH_UNROLL) & bmp_only
+    h = F.when(fast, _java_hash_unrolled(s)).otherwise(_java_hash_folded(s))
+    # Unsigned to signed 32-bit, referencing the hash once.
+    return F.pmod(h + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)
 
 
 def iban_parts(account: Column, code_digits: Column, prefix: Column, iban_length: Column) -> dict[str, Column]:
-    """Bank code, account part and the digit string whose mod-97 gives the check."""
+    """Bank code, account part and the digit string whose mod-97 gives the check.
+
+    Expects the column ``_account_hash`` (:func:`java_string_hash` of the account).
+    """
     code = F.substring(code_digits, 1, 8)
     n0 = iban_length - 4 - F.length(code)
     n = F.when(n0 > 0, n0).otherwise(F.lit(10))
-    h = F.abs(java_string_hash(account))
+    h = F.abs(F.col("_account_hash"))
     part_num = F.when(n >= 10, h).otherwise(h % F.pow(F.lit(10), n).cast("long"))
     part = F.lpad(part_num.cast("string"), n.cast("int"), "0")
     return {"_code": code, "_part": part, "_check_digits": F.concat(code, part, letters_to_digits(prefix), F.lit("00"))}
@@ -195,10 +226,11 @@ def iban_from_parts(prefix: Column, iban_length: Column) -> Column:
 
 def with_iban(df: DataFrame, account: str, code_digits: Column, prefix: str, iban_length: str, out: str = "iban") -> DataFrame:
     """Add a deterministic IBAN with valid check digits (or the no-IBAN text)."""
+    d = computed_once(df, _account_hash=java_string_hash(F.col(account)))
     parts = iban_parts(F.col(account), code_digits, F.col(prefix), F.col(iban_length))
-    d = computed_once(df, **parts)
+    d = computed_once(d, **parts)
     d = d.withColumn(out, iban_from_parts(F.col(prefix), F.col(iban_length)))
-    return d.drop(*parts)
+    return d.drop(*parts, "_account_hash")
 
 
 def assign_ibans(payments: DataFrame, banks: DataFrame) -> DataFrame:

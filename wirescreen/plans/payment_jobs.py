@@ -58,13 +58,13 @@ def party_locations(spark: SparkSession, data_dir: str, places=None, names=None)
 
 def assign_ibans(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pseudonymous IBAN for every distinct (account, BIC) of the payments."""
-    return E.assign_ibans(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
+    return E.assign_ibans(inputs.payments(spark, data_dir, balanced=True), inputs.banks(spark, data_dir))
 
 
 def render_messages(spark: SparkSession, data_dir: str, narrative: str = "standard") -> DataFrame:
     """Every payment exported as MT103 text (missing bank names filled from the
     directory), with its label for back-testing."""
-    pays = E.fill_bank_names(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
+    pays = E.fill_bank_names(inputs.payments(spark, data_dir, balanced=True), inputs.banks(spark, data_dir))
     out = M.render_columns(pays, narrative)
     return out.select("transaction_id", "transaction_type", "mt103")
 
@@ -78,7 +78,7 @@ def inject_fraud_patterns(spark: SparkSession, data_dir: str, fraction: float =
 
 def inject_message_faults(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
     """Rendered ledger messages with a seeded share damaged and labelled."""
-    pays = E.fill_bank_names(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
+    pays = E.fill_bank_names(inputs.payments(spark, data_dir, balanced=True), inputs.banks(spark, data_dir))
     out = B.inject_message_faults(pays, fraction, seed)
     return out.select("transaction_id", "transaction_type", "invalid_reason", "mt103")
 

@@ -30,7 +30,7 @@ def write_ledger(spark: SparkSession, data_dir: str, now=None, out: str | None =
     """Append every ledger payment, rendered as MT103, to a ledger table
     partitioned by payment date; return the table."""
     path = _out(spark, out, "ledger")
-    rendered = M.render_columns(inputs.payments(spark, data_dir))
+    rendered = M.render_columns(inputs.payments(spark, data_dir, balanced=True))
     sinks.write_ledger(rendered, path, inputs.now_column(now), batch_id)
     return sinks.read_sink(spark, path, sinks.LEDGER_TABLE_SCHEMA)
 
@@ -60,7 +60,7 @@ def write_screenings(spark: SparkSession, data_dir: str, now=None, out: str | No
     rows with a null rule input go to the quarantine table."""
     path = _out(spark, out, "screenings")
     stamp = inputs.now_column(now)
-    pays = inputs.payments(spark, data_dir)
+    pays = inputs.payments(spark, data_dir, balanced=True)
     rendered = M.render_columns(pays)
     sinks.write_screenings(S.screen_payments(rendered), f"{path}/screenings", stamp, batch_id)
     sinks.write_quarantine(S.quarantined_inputs(pays), f"{path}/quarantine", "screen", stamp, batch_id)

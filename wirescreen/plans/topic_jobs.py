@@ -115,7 +115,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     so a very large group is combined map-side instead of landing in one task;
     only groups seen more than once are joined back.
     """
-    raw = inputs.raw_events(spark, data_dir).select("event_offset", "event_key", "event_value")
+    raw = inputs.raw_events(spark, data_dir, balanced=False).select("event_offset", "event_key", "event_value")
     groups = (
         raw.groupBy("event_key", "event_value")
         .agg(F.min("event_offset").alias("first_offset"), F.count("*").alias("_n"))
