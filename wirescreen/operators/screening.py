@@ -273,7 +273,12 @@ def any_unknown(rules: list[Rule]) -> Column:
 # ------------------------------------------------------------- digests
 
 
-def alert_digests(screened: DataFrame, now: Column | None = None, subject: str = C.DIGEST_SUBJECT) -> DataFrame:
+def alert_digests(
+    screened: DataFrame,
+    now: Column | None = None,
+    subject: str = C.DIGEST_SUBJECT,
+    keys: tuple[str, ...] = ("transaction_id",),
+) -> DataFrame:
     """One notification per flagged payment (rows carrying ``alerts``): subject,
     alert count, generation time as 'yyyy-MM-dd HH:mm:ss' and a numbered body.
 
@@ -297,7 +302,7 @@ def alert_digests(screened: DataFrame, now: Column | None = None, subject: str =
             ),
         )
     return flagged.select(
-        "transaction_id",
+        *keys,
         F.lit(subject).alias("subject"),
         F.size("alerts").alias("alert_count"),
         stamp.alias("generated"),

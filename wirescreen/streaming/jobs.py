@@ -137,9 +137,7 @@ def screening_handler(out: str, now: Column | None = None, rules: list[S.Rule] |
             F.concat(F.lit("Transaction "), F.col("transaction_id"), F.lit(" triggered fraud rule: "), F.col("rule_name")),
         ).withColumn("alert_time", stamp.cast("timestamp_ntz"))
         sinks.write_alerts(alerts, f"{out}/alerts", batch_id)
-        digests = S.alert_digests(screened, stamp).join(
-            screened.select("transaction_id", "event_offset").where(F.col("fraudulent")), "transaction_id"
-        )
+        digests = S.alert_digests(screened, stamp, keys=("event_offset", "transaction_id"))
         sinks.write_outbox(digests, f"{out}/outbox", batch_id)
         sinks.write_quarantine(quarantined.select("event_offset", "transaction_id", "reason"), f"{out}/quarantine",
                                "screen", stamp, batch_id)
