@@ -26,6 +26,11 @@ def load_banks(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_source.load_banks(tables.read_bank_directory(spark, data_dir))
 
 
+def banks_without_bic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory rows left out of the bank dimension because their BIC is blank."""
+    return bank_source.banks_without_bic(tables.read_bank_directory(spark, data_dir))
+
+
 def enrich_banks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directory bank name and country for both parties of every payment."""
     out = E.enrich_banks(inputs.payments(spark, data_dir), inputs.banks(spark, data_dir))
@@ -135,6 +140,17 @@ def screen_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("transaction_id", "rule_name", "rule_order", "severity", "description", "fired")
 
 
+def custom_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user rule: payments where it fired, stayed clean, or had an unknown
+    (null) outcome, to back-test new rules before they flag live payments."""
+    per_payment = screen_custom_rules(spark, data_dir)
+    return per_payment.groupBy("rule_order", "rule_name", "severity").agg(
+        F.count_if(F.col("fired")).alias("fired"),
+        F.count_if(~F.col("fired")).alias("clean"),
+        F.count_if(F.col("fired").isNull()).alias("unknown"),
+    )
+
+
 def just_under_limit(spark: SparkSession, data_dir: str, low: str = "9900.00", high: str = "9999.99") -> DataFrame:
     """Payments just under the reporting limit, in any currency (both ends inclusive)."""
     rule = just_under_limit_rule(low, high)
