@@ -19,3 +19,19 @@ def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
     """
     packed = F.struct(*[c.alias(name) for name, c in cols.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when ``df`` has fewer partitions than cores.
+
+    A table stored as a few large files with one row group each (or a
+    micro-batch from one such file) is read by a few tasks, which leaves most
+    cores idle in per-row work such as JSON parsing, message checks and
+    rendering.  Such input is redistributed round-robin; input that already has
+    enough partitions (any large table) is left untouched, so no shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -8,26 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen import schemas
+from wirescreen.functions.plan import spread
 from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as event_source
 from wirescreen.sources import tables
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than cores.
-
-    A table stored as a few large files with one row group each is read by a
-    few tasks, which leaves most cores idle in per-row work (JSON parsing,
-    message checks, rendering).  Such a scan is redistributed round-robin; a
-    scan that already has enough splits (any large table) is left untouched,
-    so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def payments(spark: SparkSession, data_dir: str, balanced: bool = False) -> DataFrame:
     """The payment ledger; ``balanced`` spreads a low-split scan over all cores."""
     df = tables.read_payments(spark, data_dir)

@@ -39,8 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach.  Only when
-    it is unset (a single-machine session) is a fresh local folder chosen and
-    registered, so later calls in the same session agree.
+    it is unset in a single-machine session is a fresh local folder chosen and
+    registered, so later calls in the same session agree; a cluster session
+    without the setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if existing:
         # SparkContext appends its own unique sub-folder; work folders sit beside it.
         return existing.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    # A single-machine session only: a fresh local folder is shared by all tasks.
     root = tempfile.mkdtemp(prefix="wirescreen-")
     sc.setCheckpointDir(root)
     return root
