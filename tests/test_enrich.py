@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wirescreen.operators import enrich as E
 from wirescreen.operators import messages as M
 from wirescreen.operators import validation as V
-from wirescreen.sources.banks import load_banks
+from wirescreen.sources.banks import load_banks, read_bank_csv
 
 # Invented directory rows; the last two share a BIC with different names.
 BANKS = [
@@ -142,3 +142,20 @@ def test_narrative_classes(spark):
     got = {r.transaction_id[:3]: (r["class"], r.narrative) for r in M.classify_narrative(pays).collect()}
     assert got["id1"] == (1, "Large value transfer - Ref: id1-0000")
     assert got["id2"] == (2, "Business payment - Invoice: id2-0000")
+
+
+def test_bank_csv_follows_header_and_sets_aside_ragged_rows(spark, tmp_path):
+    # An invented directory file with seven columns and one ragged row.
+    path = tmp_path / "banks.csv"
+    path.write_text(
+        "bic,country,country_name,bank_name,routing_number,currency,iban_length\n"
+        "ALFADEFF,DE,Germany,Alfa Bank,10020030,EUR,22\n"
+        "BROKEN,ROW\n"
+        "BRAVFRPP,FR,France,Bravo Bank,30011,EUR,27\n"
+    )
+    rows, ragged = read_bank_csv(spark, str(path))
+    loaded = {r.bic: r for r in load_banks(rows).collect()}
+    assert set(loaded) == {"ALFADEFF", "BRAVFRPP"}
+    assert loaded["ALFADEFF"].bank_name == "Alfa Bank" and loaded["ALFADEFF"].iban_prefix == "DE"
+    assert loaded["BRAVFRPP"].iban_length == 27
+    assert [r.line for r in ragged.collect()] == ["BROKEN,ROW"]

@@ -8,48 +8,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirescreen.operators import enrich as E
+from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
 from wirescreen.plans import inputs
 from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as EV
 
-LISTING = ("transaction_id", "ts", "amount", "currency", "transaction_type")
+LISTING = R.LISTING
 
 
 def ledger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: total payments and the NORMAL, FRAUD and INVALID counts (zeros on
     an empty ledger).  One partial and one final aggregate."""
-    kind = F.col("transaction_type")
-    return inputs.payments(spark, data_dir).agg(
-        F.count("*").alias("total"),
-        F.count_if(kind == "NORMAL").alias("normal"),
-        F.count_if(kind == "FRAUD").alias("fraud"),
-        F.count_if(kind == "INVALID").alias("invalid"),
-    )
+    return R.ledger_stats(inputs.payments(spark, data_dir))
 
 
 def recent_payments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The newest ``n`` payments by payment time (a top-k: TakeOrderedAndProject)."""
-    order = [F.col("ts").desc_nulls_last(), F.col("transaction_id").asc_nulls_last(), F.col("created_at").desc_nulls_last()]
-    top = inputs.payments(spark, data_dir).orderBy(*order).limit(n)
-    # n rows at most: numbering them in one partition is bounded by n.
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *LISTING)
+    return R.recent_payments(inputs.payments(spark, data_dir), n)
 
 
 def payments_by_type(spark: SparkSession, data_dir: str, kind: str = "FRAUD") -> DataFrame:
     """Payments of one producer label ``kind``, matched upper-cased (no trimming)."""
-    wanted = kind.upper()
-    return inputs.payments(spark, data_dir).where(F.col("transaction_type") == wanted).select(
+    return R.payments_by_type(inputs.payments(spark, data_dir), kind).select(
         "transaction_id", "ts", "amount", "currency", "transaction_type", "fraud_pattern", "invalid_reason", "created_at"
     )
 
 
 def payments_on_day(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Payments with ``day`` 00:00 <= ts < next day 00:00 (today by default)."""
-    d = F.current_date() if day is None else F.lit(str(day)).cast("date")
-    lo = d.cast("timestamp_ntz")
-    hi = F.date_add(d, 1).cast("timestamp_ntz")
-    return inputs.payments(spark, data_dir).where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*LISTING)
+    return R.payments_on_day(inputs.payments(spark, data_dir), day).select(*LISTING)
 
 
 def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +51,13 @@ def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraudulent_payments(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Flagged payments; the inclusive range applies only if both bounds are given."""
-    out = screenings(spark, data_dir).where(F.col("fraudulent"))
-    lo, hi = inputs.as_timestamp(start), inputs.as_timestamp(end)
-    if lo is not None and hi is not None:
-        out = out.where(F.col("ts").between(lo, hi))
+    out = R.fraudulent_payments(screenings(spark, data_dir), start, end)
     return out.select("transaction_id", "ts", "amount", "currency", "fraud_reasons")
 
 
 def screened_between(spark: SparkSession, data_dir: str, start="2026-03-01 00:00:00", end="2026-03-15 23:59:59.999999") -> DataFrame:
     """All screened payments with start <= ts <= end."""
-    lo, hi = inputs.as_timestamp(start), inputs.as_timestamp(end)
-    out = screenings(spark, data_dir).where(F.col("ts").between(lo, hi))
+    out = R.screened_between(screenings(spark, data_dir), start, end)
     return out.select("transaction_id", "ts", "fraudulent", "fraud_reasons")
 
 

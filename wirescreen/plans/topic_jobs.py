@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
@@ -129,8 +130,8 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_by_validity(spark: SparkSession, data_dir: str, valid: bool = True) -> DataFrame:
     """Audited payments that passed (or failed) validation, with reasons."""
-    v = validated_events(spark, data_dir)
-    return v.where(F.col("is_valid") == F.lit(bool(valid))).select(
+    v = R.payments_by_validity(validated_events(spark, data_dir), valid)
+    return v.select(
         "event_offset", "transaction_id", "amount", "ts", "is_valid", "validation_reason"
     )
 

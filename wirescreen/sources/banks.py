@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wirescreen import schemas
 from wirescreen.functions.text import jtrim
 
 DIRECTORY_COLUMNS = (
@@ -45,9 +44,27 @@ def banks_without_bic(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_bank_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a directory CSV file with a header, every column as text."""
-    return spark.read.csv(path, header=True, schema=schemas.BANK_DIRECTORY_SCHEMA)
+def read_bank_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read a directory CSV file with a header line, every column as text.
+
+    The columns are taken from the header (a file may omit ``iban_prefix`` or
+    other columns; missing ones read as null), so a file with fewer columns
+    than expected is not shifted.  Returns ``(rows, ragged)``: rows whose field
+    count differs from the header are set aside in ``ragged`` with their text.
+    """
+    header = spark.read.text(path).limit(1).first()
+    names = [h.strip().lower() for h in header.value.split(",")] if header else list(DIRECTORY_COLUMNS)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("_corrupt", T.StringType())])
+    df = (
+        spark.read.option("header", True).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt").schema(schema).csv(path)
+    )
+    # Every column is read on both sides, so the field-count check sees the
+    # whole row whatever columns a caller later selects.
+    ragged = df.where(F.col("_corrupt").isNotNull()).select(*names, F.col("_corrupt").alias("line"))
+    ok = df.where(F.col("_corrupt").isNull()).select(*names)
+    rows = ok.select(*[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in DIRECTORY_COLUMNS])
+    return rows, ragged
 
 
 def bic_key(bic: Column) -> Column:
