@@ -31,3 +31,12 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 def test_every_reference_has_a_job():
     assert set(reference_sql.names()) <= set(JOBS)
+
+
+def test_structuring_matches_reference_sql_where_bursts_exist(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    df = JOBS["structuring_detection"](spark, data_dir)
+    cols = df.columns
+    got = rows_of_spark(df, cols)
+    want = rows_of_sql(duck(data_dir), reference_sql.text("structuring_detection"), cols)
+    assert got and got == want, diff(got, want)

@@ -158,11 +158,12 @@ def mod97(digits: Column, width: int = 81) -> Column:
     return F.when(F.length(digits) <= width, r)
 
 
-_HASH_UNROLL = 40
-
+def java_string_hash(s: Column) -> Column:
+    """Java's 32-bit ``String.hashCode`` (sum of UTF-16 units × 31^k, wrapping), signed.
 
-def _java_hash_folded(s: Column) -> Column:
-    # General form: fold over UTF-16 code units read as big-endian byte pairs.
+    A fold over the UTF-16 code units, read as big-endian byte pairs.  It runs
+    once per distinct account, not per payment.
+    """
     hexs = F.hex(F.encode(s, "UTF-16BE"))
     n_units = F.length(hexs) / 4
     idx = F.sequence(F.lit(0), (n_units - 1).cast("int"))
@@ -173,32 +174,7 @@ def _java_hash_folded(s: Column) -> Column:
             acc * 31 + F.conv(F.substring(hexs, i * 4 + 1, 4), 16, 10).cast("long"), F.lit(4294967296)
         ),
     )
-    return F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
-
-
-def _java_hash_unrolled(s: Column) -> Column:
-    # Horner's rule unrolled over the first characters; positions past the end
-    # leave the value unchanged.  Exact for strings of BMP characters.
-    n = F.length(s)
-    h = F.lit(0).cast("long")
-    for k in range(_HASH_UNROLL):
-        inside = F.lit(k) < n
-        unit = F.coalesce(F.ascii(F.substring(s, k + 1, 1)), F.lit(0)).cast("long")
-        h = F.pmod(h * F.when(inside, F.lit(31)).otherwise(F.lit(1)) + F.when(inside, unit).otherwise(F.lit(0)),
-                   F.lit(4294967296))
-    return h
-
-
-def java_string_hash(s: Column) -> Column:
-    """Java's 32-bit ``String.hashCode`` (sum of UTF-16 units × 31^k, wrapping), signed.
-
-    Short strings of characters from the Basic Multilingual Plane (account
-    numbers) use an unrolled expression that stays in generated code; other
-    strings use a higher-order fold over their UTF-16 units.
-    """
-    bmp_only = F.octet_length(F.encode(s, "UTF-16BE")) == F.length(s) * 2
-    fast = (F.length(s) <= _HASH_UNROLL) & bmp_only
-    h = F.when(fast, _java_hash_unrolled(s)).otherwise(_java_hash_folded(s))
+    h = F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
     # Unsigned to signed 32-bit, referencing the hash once.
     return F.pmod(h + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)
 
