@@ -45,3 +45,30 @@ def test_message_checks_run_once_in_the_jvm(spark, mid_dir, job):
 def test_bank_dimension_is_broadcast(spark, mid_dir):
     plan = _plan(payment_jobs.enrich_banks(spark, mid_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, mid_dir):
+    from tests.compare import rows_of_spark
+    from wirescreen.operators import screening as S
+    from wirescreen.operators import validation as V
+    from wirescreen.plans import inputs
+
+    decoded = inputs.decoded_events(spark, mid_dir)
+    cols = ["event_offset", "validation_reason", "is_valid"]
+    assert rows_of_spark(V.validate_messages(decoded), cols) == rows_of_spark(
+        V.validate_messages(decoded.repartition(13, "transaction_id")), cols
+    )
+    pays = inputs.payments(spark, mid_dir)
+    cols = ["transaction_id", "created_at", "fraud_reasons"]
+    assert rows_of_spark(S.screen_payments(pays), cols) == rows_of_spark(S.screen_payments(pays.repartition(7)), cols)
+
+
+def test_day_query_prunes_ledger_partitions(spark, mid_dir, tmp_path):
+    from wirescreen.operators import reports as R
+    from wirescreen.plans import store_jobs
+
+    ledger = store_jobs.write_ledger(spark, mid_dir, out=str(tmp_path / "ledger"))
+    day = R.payments_on_day(ledger, "2026-03-05", date_col="event_date")
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-05" in plan
+    assert day.count() == ledger.where("ts >= '2026-03-05' AND ts < '2026-03-06'").count() > 0
