@@ -20,9 +20,18 @@ def jtrim(col: Column) -> Column:
     return F.regexp_replace(col, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
+WS_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_whitespace(col: Column) -> Column:
-    """Remove every whitespace character anywhere in the text."""
-    return F.regexp_replace(col, WS_CLASS, "")
+    """Remove every whitespace character anywhere in the text (character
+    deletion with ``translate``, no regular expression)."""
+    return F.translate(col, WS_CHARS, "")
+
+
+def ltrim_controls(col: Column) -> Column:
+    """Strip characters up to U+0020 from the start only."""
+    return F.regexp_replace(col, r"\A[\x00-\x20]+", "")
 
 
 def blank(col: Column) -> Column:

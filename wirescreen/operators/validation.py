@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import computed_once
-from wirescreen.functions.text import blank, cut_at_next_field, field_after, jtrim, strip_whitespace
+from wirescreen.functions.text import (
+    blank,
+    cut_at_next_field,
+    field_after,
+    jtrim,
+    ltrim_controls,
+    strip_whitespace,
+)
 
 VALID = "Valid"
 BIC_TAGS = (":52A:", ":57A:")
@@ -105,8 +112,16 @@ def bic_reason(text: Column, bics: dict[str, Column] | None = None) -> Column:
 
 
 def value_field(text: Column) -> Column:
-    """f32: the text after the first :32A:, trimmed, cut before the next field."""
-    return cut_at_next_field(jtrim(field_after(text, ":32A:")))
+    """f32: the text after the first :32A:, trimmed, cut before the next field.
+
+    Trimming the whole rest of the message and then cutting equals trimming the
+    start, cutting, and trimming the end only when nothing was cut (a field
+    separator contains ':', so it never lies in trailing whitespace); this way
+    the end of a long message is not scanned.
+    """
+    rest = ltrim_controls(field_after(text, ":32A:"))
+    pos = F.instr(rest, "\n:")
+    return F.when(pos > 1, F.substring(rest, 1, pos - 1)).otherwise(jtrim(rest))
 
 
 def date_reason(f32: Column) -> Column:
@@ -224,13 +239,30 @@ def verdict(
     )
 
 
+def _message_parts(df: DataFrame, text_col: str) -> tuple[DataFrame, list[str]]:
+    """Add the intermediate columns the checks share, each evaluated once.
+
+    First the whitespace-free text and the text after each tag, then the values
+    cut from them, so no long substring is rebuilt inside another expression.
+    """
+    text = F.col(text_col)
+    first = {"_clean": _clean(text), "_rest32": ltrim_controls(field_after(text, ":32A:"))}
+    first.update({f"_after{t.strip(':')}": field_after(text, t) for t in BIC_TAGS})
+    d = computed_once(df, **first)
+    pos = F.instr(F.col("_rest32"), "\n:")
+    second = {"_f32": F.when(pos > 1, F.substring(F.col("_rest32"), 1, pos - 1)).otherwise(jtrim(F.col("_rest32")))}
+    for t in BIC_TAGS:
+        cut = cut_at_next_field(F.col(f"_after{t.strip(':')}"))
+        second[_bic_col(t)] = jtrim(F.substring_index(jtrim(cut), "\n", 1))
+    d = computed_once(d, **second)
+    return d, [*first, *second]
+
+
 def validate_messages(df: DataFrame, text_col: str = "mt103", allow_digit_bics: bool = False) -> DataFrame:
     """Add ``validation_reason`` (first failure's exact text, or 'Valid') and
     ``is_valid`` to every row.  No row is dropped and nothing is shuffled."""
     text = F.col(text_col)
-    parts = {"_clean": _clean(text), "_f32": value_field(text)}
-    parts.update({_bic_col(tag): bic_value(text, tag) for tag in BIC_TAGS})
-    d = computed_once(df, **parts)
+    d, parts = _message_parts(df, text_col)
     bics = {tag: F.col(_bic_col(tag)) for tag in BIC_TAGS}
     reason = verdict(text, F.col("_clean"), F.col("_f32"), allow_digit_bics, bics)
     out = computed_once(d, validation_reason=reason).drop(*parts)
