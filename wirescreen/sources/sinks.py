@@ -257,14 +257,17 @@ EVENT_TABLE_SCHEMA = T.StructType(
 )
 
 
-def publish_events(events: DataFrame, sink: str | dict, batch_id: str | int = "0") -> None:
+def publish_events(
+    events: DataFrame, sink: str | dict, batch_id: str | int = "0", skip_blank_keys: bool = True
+) -> None:
     """Write keyed JSON events (``key``, ``value``) to a sink.
 
     ``sink`` is a folder (a Parquet events table, replay-safe per batch) or a
     dict of Kafka producer options with a ``topic``; Kafka delivery is
-    at-least-once.  Events without a key are never written.
+    at-least-once.  With ``skip_blank_keys`` (forwarding), events whose key is
+    null or blank are not written.
     """
-    keyed = events.where(F.col("key").isNotNull() & (jtrim(F.col("key")) != ""))
+    keyed = events.where(F.col("key").isNotNull() & (jtrim(F.col("key")) != "")) if skip_blank_keys else events
     if isinstance(sink, dict):
         keyed.select("key", "value").write.format("kafka").options(**sink).save()
         return

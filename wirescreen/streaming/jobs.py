@@ -71,7 +71,7 @@ def intake_handler(out: str, now: Column | None = None, sink: str | dict | None
         b = spread(batch).persist()
         rendered = M.render_columns(b)
         sinks.write_ledger(rendered, ledger_path, _now(now), batch_id)
-        sinks.publish_events(EV.encode_events(rendered), events_path, batch_id)
+        sinks.publish_events(EV.encode_events(rendered), events_path, batch_id, skip_blank_keys=False)
         b.unpersist()
 
     return handle
