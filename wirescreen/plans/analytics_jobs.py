@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wirescreen.operators import analytics as A
 from wirescreen.operators import model as ML
+from wirescreen.operators import screening as S
 from wirescreen.plans import inputs
 from wirescreen.session import checkpoint_root
 
@@ -50,3 +51,31 @@ def fraud_model_holdout_auc(spark: SparkSession, data_dir: str, holdout: float =
     labelled = ML.training_rows(pays)
     model = ML.fit_fraud_model(labelled.where(~ML.holdout_flag(share=holdout)))
     return ML.auc(ML.score(model, labelled.where(ML.holdout_flag(share=holdout))))
+
+
+def sender_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sending account: payments, euro volume, payments flagged by
+    the default rules and their share, distinct receivers, and the largest
+    structuring burst (0 when none).
+
+    Every part is an aggregate keyed by the account (partial then final), so the
+    joins meet one row per account on each side and a dominant sender never
+    concentrates raw rows in one task.
+    """
+    pays = inputs.payments(spark, data_dir)
+    screened = S.screen_payments(pays).select("from_account", "fraudulent")
+    base = pays.groupBy("from_account").agg(
+        F.count("*").alias("payments"),
+        F.sum(S.amount_eur(F.col("amount"), F.col("currency"))).cast("decimal(38,4)").alias("volume_eur"),
+        F.count_distinct("to_account").alias("receivers"),
+    )
+    flagged = screened.groupBy("from_account").agg(F.count_if(F.col("fraudulent")).alias("flagged"))
+    bursts = A.structuring_detection(pays).groupBy("from_account").agg(F.max("burst").alias("max_burst"))
+    out = base.join(flagged, "from_account", "left").join(bursts, "from_account", "left")
+    return out.select(
+        "from_account", "payments", "volume_eur",
+        F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged"),
+        (F.coalesce("flagged", F.lit(0)) / F.col("payments")).alias("flagged_share"),
+        "receivers",
+        F.coalesce("max_burst", F.lit(0)).cast("long").alias("max_burst"),
+    )
