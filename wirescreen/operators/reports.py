@@ -83,3 +83,47 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def audit_by_day(audit: DataFrame) -> DataFrame:
+    """Audited messages per payment day and verdict (validity and exact reason),
+    with how many were forwarded and how many distinct payments they carry.
+
+    A null payment time gives a null day.  The distinct count is planned as a
+    partial aggregate keyed by (day, verdict, payment) and then a final count, so
+    one dominant day is combined map-side.
+    """
+    return audit.groupBy(F.col("event_date").alias("payment_day"), "is_valid", "validation_reason").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("forwarded")).alias("forwarded"),
+        F.count_distinct("transaction_id").alias("payments"),
+    )
+
+
+def outbox_by_day(outbox: DataFrame) -> DataFrame:
+    """Stored notification digests per generation day and alert count, with the
+    distinct payments they notify about."""
+    day = F.to_date(F.to_timestamp_ntz(F.col("generated"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return outbox.groupBy(day.alias("digest_day"), "alert_count").agg(
+        F.count("*").alias("digests"), F.count_distinct("transaction_id").alias("payments")
+    )
+
+
+def screening_latency(screenings: DataFrame, topic: DataFrame) -> DataFrame:
+    """Per screened topic event: broker receipt time, screening time and the
+    seconds between them.
+
+    The screening rows meet their topic record on the unique record offset; only
+    the offset and broker time are read from the topic.  A screening whose record
+    is not in the topic keeps a null receipt time and latency.
+    """
+    s = screenings.where(F.col("event_offset").isNotNull()).select(
+        "event_offset", "transaction_id", "fraudulent", F.col("processed_at").alias("screened_at")
+    )
+    t = topic.select("event_offset", "received_at")
+    j = s.join(t, "event_offset", "left")
+    micros = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("screened_at"))
+    return j.select(
+        "event_offset", "transaction_id", "fraudulent", "received_at", "screened_at",
+        (micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(24,6)").alias("latency_seconds"),
+    )
