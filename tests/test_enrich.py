@@ -90,7 +90,7 @@ def test_iban_example_and_check_digits(spark):
 
 
 def test_java_hash_matches_python(spark):
-    words = ["", "a", "hello world", "004417220093", "ünïcödé", "x" * 40]
+    words = ["", "a", "hello world", "004417220093", "ünïcödé", "x" * 24, "y" * 25, "x" * 40, "clef \U0001D11E", "\U0001D11E" * 13]
 
     def jhash(s):
         h = 0
