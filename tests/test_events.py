@@ -87,3 +87,41 @@ def test_every_record_is_decoded_or_quarantined(spark, mid_dir):
     n_dec = EV.decode_events(raw).count()
     n_q = EV.quarantine_events(raw).count()
     assert n_dec + n_q == raw.count()
+
+
+def _written(amount_text: str, before: str = "") -> str:
+    # A made-up record whose amount is spelled exactly as given.
+    return ('{%s"transaction": {"transactionId": "t", "amount": %s, "currency": "USD", '
+            '"timestamp": "2026-03-02T12:00:00", "fromCountryCode": "DE", "toCountryCode": "FR"}, '
+            '"mt103Content": "said \\"amount\\": 5"}') % (before, amount_text)
+
+
+SCALE_RECORDS = [
+    (1, _written("999"), 0),
+    (2, _written("999.00"), 2),
+    (3, _written("9.99e2"), 0),
+    (4, _written("9990E-1"), 1),
+    (5, _written("999.0"), 1),
+    (6, _written("1000"), 0),
+    (7, _written("999.00", before='"meta": {"amount": 7}, '), None),
+    (8, _written("999", before='"meta": {"amount": 999.5}, '), None),
+]
+
+
+def test_written_amount_scale_and_exact_pattern_rule(spark):
+    from wirescreen.operators import screening as S
+
+    raw = spark.createDataFrame(
+        [(o, "k", v) for o, v, _ in SCALE_RECORDS], "event_offset long, event_key string, event_value string"
+    )
+    decoded = EV.decode_events(raw, with_scale=True)
+    got = {r.event_offset: r.amount_scale for r in decoded.collect()}
+    assert got == {o: s for o, _, s in SCALE_RECORDS}
+    numeric = {r.event_offset: r.fired for r in S.flag_pattern_amount(decoded).collect()}
+    exact = {r.event_offset: r.fired for r in S.flag_pattern_amount(decoded, exact_scale=True).collect()}
+    assert numeric == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: True, 8: True}
+    # Written scale 0 only; an unreadable scale keeps the numeric outcome.
+    assert exact == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False, 7: True, 8: True}
+    screened = S.screen_payments(decoded, S.default_rules(exact_scale=True))
+    flagged = {r.event_offset for r in screened.where("fraudulent").collect()}
+    assert flagged == {1, 3, 7, 8}

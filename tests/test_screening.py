@@ -117,3 +117,21 @@ def test_digest_body(spark):
     assert d.alert_count == 2 and d.generated == "2024-02-01 12:00:00"
     assert d.body.startswith("Alert #1 - MEDIUM Priority\nTransaction ID: t1\nFraud Rule: SUSPICIOUS_REMITTANCE")
     assert "Alert #2 - LOW Priority" in d.body
+
+
+def test_flagged_report_with_written_scale_drops_only_scaled_pattern_hits(spark, mid_dir):
+    from wirescreen.plans import topic_jobs
+
+    cols = ["event_offset", "amount", "fraud_reasons"]
+    numeric = {r.event_offset: r for r in topic_jobs.flagged_payments_report(spark, mid_dir).select(*cols).collect()}
+    exact = {r.event_offset: r for r in topic_jobs.flagged_payments_report(spark, mid_dir, exact_scale=True).select(*cols).collect()}
+    assert set(exact) <= set(numeric)
+    changed = 0
+    for off, r in numeric.items():
+        kept = [x for x in r.fraud_reasons if not x.startswith("SUSPICIOUS_REMITTANCE_DETECTION")]
+        if off in exact and list(exact[off].fraud_reasons) == list(r.fraud_reasons):
+            continue
+        changed += 1
+        assert r.amount in {Decimal(a) for a in ("999", "9999", "99999", "999999")}
+        assert (list(exact[off].fraud_reasons) if off in exact else []) == kept
+    assert changed > 0

@@ -68,8 +68,12 @@ def high_amount_hit(amount: Column, currency: Column, threshold: str = C.HIGH_AM
     return amount_eur(amount, currency, rates) >= F.lit(Decimal(threshold))
 
 
-def pattern_amount_hit(amount: Column, amounts=C.PATTERN_AMOUNTS) -> Column:
-    return amount.isin([Decimal(a) for a in amounts])
+def pattern_amount_hit(amount: Column, amounts=C.PATTERN_AMOUNTS, scale: Column | None = None) -> Column:
+    """The amount equals a patterned amount numerically; with ``scale`` (the
+    amount's written scale) it must also be written with scale 0, so 999 fires
+    and 999.00 does not.  A null scale falls back to the numeric test."""
+    hit = amount.isin([Decimal(a) for a in amounts])
+    return hit if scale is None else hit & F.coalesce(scale == 0, F.lit(True))
 
 
 def off_hours_hit(ts: Column, start: int = C.OFF_HOURS_START, end: int = C.OFF_HOURS_END) -> Column:
@@ -84,13 +88,20 @@ def default_rules(
     amounts=C.PATTERN_AMOUNTS,
     off_start: int = C.OFF_HOURS_START,
     off_end: int = C.OFF_HOURS_END,
+    exact_scale: bool = False,
 ) -> list[Rule]:
-    """The four built-in rules in evaluation order, with their stored names and texts."""
+    """The four built-in rules in evaluation order, with their stored names and texts.
+
+    ``exact_scale`` makes the pattern-amount rule also require the amount to be
+    written with scale 0 (rows need an ``amount_scale`` column, see
+    :func:`wirescreen.sources.events.decode_events`).
+    """
     src, dst = high_risk_hit(F.col("from_country"), F.col("to_country"), countries)
+    scale = F.col("amount_scale") if exact_scale else None
     preds = [
         (C.RULE_HIGH_RISK_COUNTRY, src | dst),
         (C.RULE_HIGH_AMOUNT, high_amount_hit(F.col("amount"), F.col("currency"), threshold, rates)),
-        (C.RULE_PATTERN_AMOUNT, pattern_amount_hit(F.col("amount"), amounts)),
+        (C.RULE_PATTERN_AMOUNT, pattern_amount_hit(F.col("amount"), amounts, scale)),
         (C.RULE_OFF_HOURS, off_hours_hit(F.col("ts"), off_start, off_end)),
     ]
     return [Rule(name, C.DEFAULT_RULE_TEXT[name][1], p, C.DEFAULT_RULE_TEXT[name][0]) for name, p in preds]
@@ -144,10 +155,13 @@ def flag_high_amount(df: DataFrame, threshold: str = C.HIGH_AMOUNT_EUR, rates=No
     return d.withColumn("fired", F.col("amount_eur") >= F.lit(Decimal(threshold)))
 
 
-def flag_pattern_amount(df: DataFrame, amounts=C.PATTERN_AMOUNTS) -> DataFrame:
-    """``fired`` when the amount numerically equals a patterned amount, any currency."""
+def flag_pattern_amount(df: DataFrame, amounts=C.PATTERN_AMOUNTS, exact_scale: bool = False) -> DataFrame:
+    """``fired`` when the amount numerically equals a patterned amount, any currency;
+    with ``exact_scale`` only when it is also written with scale 0 (needs an
+    ``amount_scale`` column)."""
     d = screenable(df, ("amount",))
-    return d.withColumn("fired", pattern_amount_hit(F.col("amount"), amounts))
+    scale = F.col("amount_scale") if exact_scale else None
+    return d.withColumn("fired", pattern_amount_hit(F.col("amount"), amounts, scale))
 
 
 def flag_off_hours(df: DataFrame, start: int = C.OFF_HOURS_START, end: int = C.OFF_HOURS_END) -> DataFrame:

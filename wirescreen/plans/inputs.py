@@ -27,8 +27,8 @@ def raw_events(spark: SparkSession, data_dir: str, balanced: bool = True) -> Dat
     return spread(df) if balanced else df
 
 
-def decoded_events(spark: SparkSession, data_dir: str, keep=("event_offset",)) -> DataFrame:
-    return event_source.decode_events(raw_events(spark, data_dir), keep)
+def decoded_events(spark: SparkSession, data_dir: str, keep=("event_offset",), with_scale: bool = False) -> DataFrame:
+    return event_source.decode_events(raw_events(spark, data_dir), keep, with_scale)
 
 
 def banks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,16 +137,22 @@ def payments_by_validity(spark: SparkSession, data_dir: str, valid: bool = True)
 
 
 def flagged_payments_report(
-    spark: SparkSession, data_dir: str, start: dt.datetime | str | None = None, end: dt.datetime | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime | str | None = None,
+    end: dt.datetime | str | None = None,
+    exact_scale: bool = False,
 ) -> DataFrame:
     """Which valid payments from the topic were flagged in a period, and why.
 
     Topic records are decoded, validated, forwarded, screened with the default
     rules and filtered; the period (both ends inclusive) applies only when both
-    bounds are given.
+    bounds are given.  ``exact_scale`` screens patterned amounts by their
+    written scale as well (999 fires, 999.00 does not).
     """
-    forwarded = V.route_valid(validated_events(spark, data_dir))
-    flagged = S.screen_payments(forwarded).where(F.col("fraudulent"))
+    decoded = inputs.decoded_events(spark, data_dir, with_scale=exact_scale)
+    forwarded = V.route_valid(V.validate_messages(decoded))
+    flagged = S.screen_payments(forwarded, S.default_rules(exact_scale=exact_scale)).where(F.col("fraudulent"))
     lo, hi = inputs.as_timestamp(start), inputs.as_timestamp(end)
     if lo is not None and hi is not None:
         flagged = flagged.where(F.col("ts").between(lo, hi))

@@ -105,23 +105,47 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return computed_once(parsed, decode_error=_reason())
 
 
-def _decoded_columns() -> list[Column]:
+# A JSON number following an "amount" key; a key is the only place where two
+# unescaped quotes around a word are followed by a colon.
+_AMOUNT_NUMBER = r'"amount"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
+
+
+def amount_scale() -> Column:
+    """The scale of the amount as written in the record: fraction digits minus
+    the exponent (``999`` and ``9.99e2`` have scale 0, ``999.00`` scale 2).
+
+    A parsed value keeps only the number, so the text is read from the raw value.
+    The first number under an ``amount`` key is used only if it equals the
+    transaction's amount; otherwise (another property named ``amount`` comes
+    first) the scale is null.
+    """
+    text = F.regexp_extract(F.col("event_value"), _AMOUNT_NUMBER, 1)
+    frac = F.length(F.regexp_extract(text, r"\.([0-9]+)", 1))
+    exp = F.coalesce(F.regexp_extract(text, r"[eE]([-+]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    same = text.try_cast("decimal(38,10)") == _vget("$.transaction.amount", "decimal(38,10)")
+    return F.when((text != "") & F.coalesce(same, F.lit(False)), frac - exp)
+
+
+def _decoded_columns(with_scale: bool = False) -> list[Column]:
     cols = [
         _vget(f"$.transaction.{wire}", t.simpleString()).alias(name)
         for name, wire, t in schemas.PAYMENT_FIELDS
     ]
-    return cols + [_vget("$.mt103Content", "string").alias("mt103")]
+    cols.append(_vget("$.mt103Content", "string").alias("mt103"))
+    return cols + [amount_scale().alias("amount_scale")] if with_scale else cols
 
 
-def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("event_offset",)) -> DataFrame:
+def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("event_offset",), with_scale: bool = False) -> DataFrame:
     """Typed flat payment rows, one per decodable record (redeliveries kept).
 
     Unknown properties are ignored; amounts become DECIMAL(18,2) rounded half-up,
     timestamps TIMESTAMP_NTZ cut to microseconds, and strings keep their exact
     text with JSON escapes resolved.  ``keep`` names raw columns carried along.
+    ``with_scale`` adds ``amount_scale``, the written scale of the amount (see
+    :func:`amount_scale`), for screening that tells 999 from 999.00.
     """
     parsed = parse_events(raw)
-    return parsed.where(F.col("decode_error").isNull()).select(*keep, *_decoded_columns())
+    return parsed.where(F.col("decode_error").isNull()).select(*keep, *_decoded_columns(with_scale))
 
 
 def quarantine_events(raw: DataFrame) -> DataFrame:
