@@ -19,12 +19,43 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Size scans and shuffles for a run over ``input_bytes`` of input on
+    ``total_cores`` executor cores, so that every task handles about
+    ``partition_bytes`` and fits in its share of executor memory.
+
+    - Scan splits are ``partition_bytes`` (``files.maxPartitionBytes``).
+    - The shuffle starts with one partition per ``partition_bytes`` of input and
+      at least two per core; adaptive execution then merges small partitions up
+      to ``partition_bytes`` and splits partitions over four times that in joins
+      (one account or bank holding a large share of the rows).
+    - Broadcasts are left to the size checks the jobs make themselves and to
+      adaptive execution's runtime statistics.
+
+    Apply the result with ``SparkSession.builder.config(map=...)`` or
+    ``spark.conf.set`` before the job is planned.
+    """
+    if input_bytes < 0 or total_cores < 1 or partition_bytes < 1:
+        raise ValueError("input_bytes >= 0, total_cores >= 1 and partition_bytes >= 1 are required")
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wirescreen") -> SparkSession:
     """A single-machine session for tests and tools (UI off, tuned for small inputs)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
