@@ -78,3 +78,26 @@ def test_write_screenings_and_validations(spark, mid_dir, tmp_path):
     val = store_jobs.write_validations(spark, mid_dir, now=NOW, out=str(tmp_path / "v"))
     assert "mt103" not in val.columns
     assert val.where(F.col("is_valid") != (F.col("validation_reason") == "Valid")).count() == 0
+
+
+def test_keyed_merge_broadcast_and_shuffle_paths_agree(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from wirescreen.sources import sinks
+
+    # Made-up keyed rows: repeats, ties on the order column, a null key and a key
+    # that only a later batch carries.
+    schema = "k string, v long, note string"
+    first = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("b", 2, "w"), (None, 9, "n"), ("c", 5, "c1")], schema
+    )
+    second = spark.createDataFrame([("a", 2, "late"), ("b", 4, "new"), ("d", 1, "d1"), ("c", 5, "c0")], schema)
+    stored = T.StructType(first.schema.fields + [T.StructField("key_bucket", T.IntegerType())])
+    results = []
+    for limit in (5_000_000, 0):
+        out = str(tmp_path / f"merge-{limit}")
+        for batch in (first, second, first):
+            sinks.merge_by_key(spark, batch, out, "k", ("v",), stored, buckets=4, max_broadcast_keys=limit)
+        results.append(sorted(map(tuple, spark.read.parquet(out).select("k", "v", "note").collect())))
+    want = [("a", 3, "y"), ("b", 4, "new"), ("c", 5, "c1"), ("d", 1, "d1")]
+    assert results[0] == results[1] == want

@@ -286,25 +286,43 @@ def merge_by_key(
     order: tuple[str, ...],
     schema: T.StructType,
     buckets: int = 64,
+    max_broadcast_keys: int = 5_000_000,
 ) -> None:
     """Merge ``new`` into the keyed table at ``path``: per key, the row greatest by
     ``order`` (then by the remaining columns) wins.
 
     The table is partitioned into ``buckets`` hash buckets of the key.  Only the
-    buckets the new rows touch are read, merged and rewritten (dynamic partition
+    buckets the new rows touch are read and rewritten (dynamic partition
     overwrite), so re-running a batch, or merging batches in any split and order,
-    converges to the same table.  The merged rows are checkpointed to the shared
-    checkpoint folder before the overwrite, which cuts the read of the old files
-    out of the plan.
+    converges to the same table.
+
+    When the batch has at most ``max_broadcast_keys`` distinct keys (a bounded
+    count checks it), its keys are broadcast: stored rows whose key the batch
+    does not carry are copied through without a shuffle, and only the stored
+    rows the batch hits, together with the batch, are shuffled to pick the
+    winners.  A larger batch (a first load) shuffles the touched buckets whole.
+    The result is checkpointed to the shared checkpoint folder before the
+    overwrite, which cuts the read of the old files out of the plan.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     fresh = new.where(F.col(key).isNotNull()).withColumn("key_bucket", bucket)
     cols = [c for c in fresh.columns if c not in ("key_bucket", key)]
+    ranked = [*order, *[c for c in cols if c not in order]]
     old = read_sink(spark, path, schema)
     touched = F.broadcast(fresh.select("key_bucket").distinct())  # at most ``buckets`` rows
-    both = old.join(touched, "key_bucket", "left_semi").select(*fresh.columns).unionByName(fresh)
-    ranked = [*order, *[c for c in cols if c not in order]]
-    merged = both.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w")).select(key, "key_bucket", "_w.*")
+    stored = old.join(touched, "key_bucket", "left_semi").select(*fresh.columns)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w")).select(key, "key_bucket", "_w.*")
+
+    keys = fresh.select(key).distinct()
+    if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        flagged = stored.join(F.broadcast(keys.withColumn("_hit", F.lit(True))), key, "left")
+        untouched = flagged.where(F.col("_hit").isNull()).select(*fresh.columns)
+        hit = flagged.where(F.col("_hit")).select(*fresh.columns)
+        merged = untouched.unionByName(winners(hit.unionByName(fresh)).select(*fresh.columns))
+    else:
+        merged = winners(stored.unionByName(fresh))
     merged = merged.checkpoint()
     (
         merged.select(*fresh.columns).write.mode("overwrite")
