@@ -61,15 +61,27 @@ def test_structuring_matches_brute_force(spark):
     rows += [(f"q{i}", "acct-2", t0 + dt.timedelta(minutes=i), Decimal("999.99")) for i in range(4)]
     rows += [("big", "acct-2", t0, Decimal("1000.00")), ("nots", "acct-2", None, Decimal("1.00"))]
     df = spark.createDataFrame(rows, "transaction_id string, from_account string, ts timestamp_ntz, amount decimal(18,2)")
-    got = {r.transaction_id: r.burst for r in A.structuring_detection(df).collect()}
-
     small = [r for r in rows if r[2] is not None and r[3] < Decimal("1000.00")]
     want = {}
     for p in small:
         n = sum(1 for q in small if q[1] == p[1] and p[2] - dt.timedelta(minutes=60) < q[2] <= p[2])
         if n >= 5:
             want[p[0]] = n
-    assert got == want and want
+    assert want
+    for slots in (1, 2, 7):
+        got = {r.transaction_id: r.burst for r in A.structuring_detection(df, slots_per_window=slots).collect()}
+        assert got == want, slots
+
+
+def test_structuring_slot_split_keeps_the_result(spark, data_root):
+    from tests.compare import rows_of_spark
+    from wirescreen.plans import inputs
+
+    pays = inputs.payments(spark, f"{data_root}/sf0.1")
+    one = A.structuring_detection(pays)
+    cols = one.columns
+    first = rows_of_spark(one, cols)
+    assert first and rows_of_spark(A.structuring_detection(pays, slots_per_window=4), cols) == first
 
 
 def test_quantiles_within_rank_tolerance(spark, mid_dir, pays_rows):

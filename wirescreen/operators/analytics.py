@@ -25,24 +25,32 @@ def epoch_micros(ts: Column) -> Column:
 
 
 def structuring_detection(
-    df: DataFrame, limit: str = "1000.00", count: int = 5, window_minutes: int = 60
+    df: DataFrame, limit: str = "1000.00", count: int = 5, window_minutes: int = 60, slots_per_window: int = 1
 ) -> DataFrame:
     """Small payments (amount below ``limit``) that close a burst of at least
     ``count`` small payments from the same account within ``window_minutes``.
 
     ``burst`` counts the small payments of the account with ts in
-    (p.ts - window, p.ts], p included.  Rows are bucketed by account and
-    window-sized time slot; each row is also copied into the next slot as
-    context, so every trailing window is complete inside one (account, slot)
-    partition.  A dominant account is thereby spread over as many tasks as it
-    has active slots, instead of one task holding all its rows.
+    (p.ts - window, p.ts], p included.  Rows are bucketed by account and time
+    slot, a slot being 1/``slots_per_window`` of the window; each row is also
+    copied into the next ``slots_per_window`` slots as context, so every
+    trailing window is complete inside one (account, slot) partition.  A
+    dominant account is thereby spread over as many tasks as it has active
+    slots instead of one task holding all its rows; for an account that is
+    dense even within one window, a larger ``slots_per_window`` splits it
+    further at the price of ``slots_per_window + 1`` copies of each small
+    payment.
     """
+    if slots_per_window < 1:
+        raise ValueError("slots_per_window must be at least 1")
     w = window_minutes * _MICROS_PER_MINUTE
+    width = -(-w // slots_per_window)
     small = df.where(F.col("ts").isNotNull() & (F.col("amount") < F.lit(Decimal(limit))))
     small = small.select("transaction_id", "from_account", "ts", "amount", epoch_micros(F.col("ts")).alias("_t"))
-    small = small.withColumn("_slot", F.floor(F.col("_t") / F.lit(w)))
-    both = small.withColumn("_own", F.lit(True)).unionByName(
-        small.withColumn("_slot", F.col("_slot") + 1).withColumn("_own", F.lit(False))
+    small = small.withColumn("_home", F.floor(F.col("_t") / F.lit(width)))
+    copies = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(slots_per_window))).alias("_shift"))
+    both = copies.select(
+        "*", (F.col("_home") + F.col("_shift")).alias("_slot"), (F.col("_shift") == 0).alias("_own")
     )
     frame = Window.partitionBy("from_account", "_slot").orderBy("_t").rangeBetween(-(w - 1), 0)
     counted = both.withColumn("burst", F.count("*").over(frame))
