@@ -127,3 +127,29 @@ def screening_latency(screenings: DataFrame, topic: DataFrame) -> DataFrame:
         "event_offset", "transaction_id", "fraudulent", "received_at", "screened_at",
         (micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(24,6)").alias("latency_seconds"),
     )
+
+
+def ledger_duplicates(ledger: DataFrame) -> DataFrame:
+    """Transaction ids saved more than once: number of saves, distinct row
+    versions (whole rows compared, nulls equal), distinct statuses, first and
+    last save time, and the status of the latest save (ties broken by the
+    greater status).
+
+    Every measure is a mergeable aggregate keyed by the id, so an id saved very
+    often is combined map-side; the version count is planned as a partial
+    de-duplication of (id, row) followed by a count.
+    """
+    row = F.struct(*[F.col(c) for c in ledger.columns])
+    latest = F.max(F.struct(F.col("created_at"), F.col("status"))).alias("_latest")
+    agg = ledger.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.count("*").alias("saves"),
+        F.count_distinct(row).alias("versions"),
+        F.count_distinct("status").alias("statuses"),
+        F.min("created_at").alias("first_saved"),
+        F.max("created_at").alias("last_saved"),
+        latest,
+    )
+    return agg.where(F.col("saves") > 1).select(
+        "transaction_id", "saves", "versions", "statuses", "first_saved", "last_saved",
+        F.col("_latest.status").alias("latest_status"),
+    )

@@ -45,6 +45,12 @@ def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.payments(spark, data_dir)
 
 
+def ledger_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids the ledger holds more than once (exact repeats and later
+    saves of the same payment), with save and version counts."""
+    return R.ledger_duplicates(inputs.payments(spark, data_dir))
+
+
 def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.screen_payments(inputs.payments(spark, data_dir))
 
