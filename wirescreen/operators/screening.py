@@ -1,9 +1,9 @@
 """Fraud screening: the four default rules, user rules, alerts, verdicts and digests.
 
 Rules are boolean Spark expressions evaluated in one projection per row, so a
-table of any size is screened without a shuffle.  Verdict arrays are built with
-``array_compact(array(when(...)))`` instead of higher-order functions, which keeps
-the hot path inside whole-stage code generation.
+table of any size is screened without a shuffle.  Verdict arrays are built as
+``array_compact(array(when(...)))``: one fixed-size array per row with the fired
+rules in order, and no per-rule explode, join or shuffle.
 """
 
 from __future__ import annotations
@@ -322,3 +322,24 @@ def alert_digests(
         stamp.alias("generated"),
         F.array_join(F.transform("alerts", entry), "\n\n").alias("body"),
     )
+
+
+def rule_overlap(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """How often rules fire together: one row per ordered pair of rules
+    (``rule_a`` not after ``rule_b`` in rule order) that fired together on at
+    least one screenable payment, with the number of such payments; the pair of
+    a rule with itself counts the payments it fired on.
+
+    Each payment yields at most one row per pair of its fired rules, and the
+    count per pair is aggregated map-side first, so the shuffle carries at most
+    one partial count per pair and task.
+    """
+    rules = default_rules() if rules is None else rules
+    alerts = F.array_compact(F.array(*_alert_structs(rules)))
+    fired = computed_once(screenable(df), alerts=alerts).where(F.size("alerts") > 0).select("alerts")
+    pairs = fired.select(F.explode("alerts").alias("a"), "alerts").select("a", F.explode("alerts").alias("b"))
+    pairs = pairs.where(F.col("b.rule_position") >= F.col("a.rule_position"))
+    return pairs.groupBy(
+        F.col("a.rule_position").alias("position_a"), F.col("a.rule_name").alias("rule_a"),
+        F.col("b.rule_position").alias("position_b"), F.col("b.rule_name").alias("rule_b"),
+    ).agg(F.count("*").alias("payments"))

@@ -126,6 +126,12 @@ def screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.screen_payments(inputs.payments(spark, data_dir)).select("transaction_id", "fraudulent", "fraud_reasons")
 
 
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments on which two default rules fired together, per pair of rules in
+    rule order (a rule paired with itself: payments it fired on)."""
+    return S.rule_overlap(inputs.payments(spark, data_dir)).select("rule_a", "rule_b", "payments")
+
+
 def alert_digests(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """One notification digest per flagged payment of the ledger."""
     screened = S.with_alerts(S.screenable(inputs.payments(spark, data_dir)))
