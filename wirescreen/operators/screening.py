@@ -189,9 +189,14 @@ def _alert_structs(rules: list[Rule], first_position: int = 1) -> list[Column]:
 
 
 def with_alerts(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Add ``alerts``: the fired rules in order as structs (empty when clean)."""
+    """Add ``alerts``: the fired rules in order as structs (empty when clean).
+
+    The array is computed once per row, so a later filter on it (only flagged
+    payments) reads the column instead of evaluating every rule again.
+    """
     rules = default_rules() if rules is None else rules
-    return df.withColumn("alerts", F.array_compact(F.array(*_alert_structs(rules))))
+    base = df.drop("alerts") if "alerts" in df.columns else df
+    return computed_once(base, alerts=F.array_compact(F.array(*_alert_structs(rules))))
 
 
 def reasons_column(rules: list[Rule]) -> Column:
