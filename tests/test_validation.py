@@ -119,3 +119,41 @@ def test_route_valid_requires_id(spark):
     )
     got = V.route_valid(V.validate_messages(df)).select("event_offset").collect()
     assert [r.event_offset for r in got] == [1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_by_bank_matches_brute_force(spark, data_root, folder):
+    import os
+
+    from tests.compare import duck, rows_of_spark
+    from wirescreen.plans import reference_sql, topic_jobs
+
+    data_dir = os.path.join(data_root, folder)
+    con = duck(data_dir)
+
+    def sql_rows(name):
+        res = con.execute(reference_sql.text(name))
+        names = [d[0] for d in res.description]
+        return [dict(zip(names, r)) for r in res.fetchall()]
+
+    controls = "".join(chr(i) for i in range(33))
+
+    def key(bic):
+        if bic is None:
+            return None
+        k = bic.strip(controls).upper()
+        return k + "XXX" if len(k) == 8 else k
+
+    bic_of = {r["event_offset"]: r["from_bic"] for r in sql_rows("decode_events")}
+    groups, totals = {}, {}
+    for r in sql_rows("validate_messages"):
+        k = key(bic_of[r["event_offset"]])
+        groups.setdefault((k, r["validation_reason"]), []).append(r["transaction_id"])
+        totals[k] = totals.get(k, 0) + 1
+    want = sorted(
+        ((k, reason, len(ids), len({i for i in ids if i is not None}), round(len(ids) / totals[k], 9))
+         for (k, reason), ids in groups.items()),
+        key=repr,
+    )
+    got_df = topic_jobs.validation_by_bank(spark, data_dir)
+    assert rows_of_spark(got_df, got_df.columns) == want

@@ -12,6 +12,7 @@ from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
+from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as EV
 
 MESSAGE_KEEP = ("event_offset", "transaction_id")
@@ -99,6 +100,29 @@ def validation_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validation_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation verdicts per sending bank: messages and distinct payments per
+    BIC match key and exact reason, and the reason's share of the bank's
+    messages, to find banks whose messages are often malformed.
+
+    Both the per-(bank, reason) counts and the per-bank totals are partial then
+    final aggregates; the totals (one row per bank) are joined to the counts, so
+    no task holds all of one bank's messages.
+    """
+    v = validated_events(spark, data_dir).select(
+        bank_source.bic_key(F.col("from_bic")).alias("bic_key"), "transaction_id", "validation_reason"
+    )
+    counts = v.groupBy("bic_key", "validation_reason").agg(
+        F.count("*").alias("messages"), F.count_distinct("transaction_id").alias("payments")
+    )
+    totals = v.groupBy("bic_key").agg(F.count("*").alias("_bank_messages"))
+    joined = counts.join(totals, counts.bic_key.eqNullSafe(totals.bic_key), "inner").drop(totals.bic_key)
+    return joined.select(
+        "bic_key", "validation_reason", "messages", "payments",
+        (F.col("messages") / F.col("_bank_messages")).alias("share"),
+    )
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, lag: str = "1 hour") -> DataFrame:
     """Decodable records received more than ``lag`` after their payment time."""
     d = inputs.decoded_events(spark, data_dir, keep=("event_offset", "received_at"))
