@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wirescreen import constants as C
 from wirescreen.operators import enrich as E
 from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
@@ -87,6 +88,40 @@ def corridor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Output column for each default rule's hit count in corridor_flag_rate.
+RULE_HIT_COLUMNS = {
+    C.RULE_HIGH_RISK_COUNTRY: "high_risk_country",
+    C.RULE_HIGH_AMOUNT: "high_amount",
+    C.RULE_PATTERN_AMOUNT: "pattern_amount",
+    C.RULE_OFF_HOURS: "off_hours",
+}
+
+
+def corridor_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country corridor (party countries, filled from the BICs): screened
+    payments, payments flagged by any default rule, hits per rule and the
+    flagged share.
+
+    Rule outcomes are counted inside one partial-then-final aggregate keyed by
+    the corridor, so a dominant corridor is combined map-side; payments with a
+    null rule input are not screened and not counted.
+    """
+    rules = S.default_rules()
+    d = E.corridor_columns(S.screenable(inputs.payments(spark, data_dir)))
+    flagged = F.lit(False)
+    for r in rules:
+        flagged = flagged | r.condition()
+    agg = d.groupBy("from_cc", "to_cc").agg(
+        F.count("*").alias("payments"),
+        F.count_if(flagged).alias("flagged"),
+        *[F.count_if(r.condition()).alias(RULE_HIT_COLUMNS[r.name]) for r in rules],
+    )
+    return agg.select(
+        "from_cc", "to_cc", "payments", "flagged", *RULE_HIT_COLUMNS.values(),
+        (F.col("flagged") / F.col("payments")).alias("flagged_share"),
+    )
+
+
 def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sending banks ranked by euro volume, with directory name and flagged count.
 
