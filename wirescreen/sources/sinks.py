@@ -296,11 +296,12 @@ def merge_by_key(
     overwrite), so re-running a batch, or merging batches in any split and order,
     converges to the same table.
 
-    When the batch has at most ``max_broadcast_keys`` distinct keys (a bounded
-    count checks it), its keys are broadcast: stored rows whose key the batch
-    does not carry are copied through without a shuffle, and only the stored
-    rows the batch hits, together with the batch, are shuffled to pick the
-    winners.  A larger batch (a first load) shuffles the touched buckets whole.
+    When the batch has at most ``max_broadcast_keys`` rows (a bounded count
+    that stops early and needs no shuffle), its distinct keys are broadcast:
+    stored rows whose key the batch does not carry are copied through without a
+    shuffle, and only the stored rows the batch hits, together with the batch,
+    are shuffled to pick the winners.  A larger batch (a first load) shuffles
+    the touched buckets whole.
     The result is checkpointed to the shared checkpoint folder before the
     overwrite, which cuts the read of the old files out of the plan.
     """
@@ -315,9 +316,9 @@ def merge_by_key(
     def winners(rows: DataFrame) -> DataFrame:
         return rows.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w")).select(key, "key_bucket", "_w.*")
 
-    keys = fresh.select(key).distinct()
-    if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        flagged = stored.join(F.broadcast(keys.withColumn("_hit", F.lit(True))), key, "left")
+    if fresh.select(key).limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        keys = fresh.select(key).distinct().withColumn("_hit", F.lit(True))
+        flagged = stored.join(F.broadcast(keys), key, "left")
         untouched = flagged.where(F.col("_hit").isNull()).select(*fresh.columns)
         hit = flagged.where(F.col("_hit")).select(*fresh.columns)
         merged = untouched.unionByName(winners(hit.unionByName(fresh)).select(*fresh.columns))
