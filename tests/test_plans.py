@@ -72,3 +72,16 @@ def test_day_query_prunes_ledger_partitions(spark, mid_dir, tmp_path):
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-05" in plan
     assert day.count() == ledger.where("ts >= '2026-03-05' AND ts < '2026-03-06'").count() > 0
+
+
+def test_rule_overlap_shuffles_only_partial_counts(spark, mid_dir):
+    plan = _plan(payment_jobs.rule_overlap(spark, mid_dir))
+    assert plan.count("Exchange") == 1 and "partial_count" in plan
+    # The rule array is built once; the flagged-only filter reads it.
+    assert plan.count("HIGH_AMOUNT_DETECTION,HIGH,Detects") == 1
+
+
+def test_corridor_flag_rate_is_one_partial_then_final_aggregate(spark, mid_dir):
+    plan = _plan(reports.corridor_flag_rate(spark, mid_dir))
+    assert plan.count("Exchange") == 1 and "partial_count" in plan
+    assert "ReadSchema: struct<amount:decimal(18,2),currency:string,from_bic:string,to_bic:string,ts:timestamp_ntz" in plan
