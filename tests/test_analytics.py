@@ -52,6 +52,16 @@ def test_components_on_a_long_chain(spark):
     assert got["a040"] == ("a000", 41) and got["z2"] == ("z1", 2)
 
 
+def test_components_on_chains_of_any_order(spark):
+    # Invented chains of 1,000 accounts whose neighbours are far apart in name order.
+    n = 1000
+    for order in ([0, *range(n - 1, 0, -1)], [x for i in range(n // 2) for x in (i, n - 1 - i)]):
+        rows = [(f"c{a:04d}", f"c{b:04d}") for a, b in zip(order, order[1:])] + [("solo", "solo"), ("half", None)]
+        df = spark.createDataFrame(rows, "from_account string, to_account string")
+        got = {(r.cluster, r.cluster_size) for r in A.link_components(df).collect()}
+        assert got == {("c0000", n), ("solo", 1), ("half", 1)}
+
+
 def test_structuring_matches_brute_force(spark):
     # Invented bursts: one account pays 6 small amounts within 50 minutes; a
     # boundary payment exactly 60 minutes later starts a new window.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wirescreen.session import work_path
+
 
 def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
@@ -35,3 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared work folder and read back.
+
+    This cuts the lineage: what reads the result is not affected when an executor
+    that computed it is lost, and no later job computes it again.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirescreen.functions.text import jtrim
+from wirescreen.operators.components import connected_components
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -104,53 +105,23 @@ def hourly_velocity(df: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("payments"), F.sum("amount").cast("decimal(28,2)").alias("amount_total"))
 
 
-def link_components(df: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
+def link_components(df: DataFrame) -> DataFrame:
     """Connected components of the account graph (payments as undirected edges).
 
     One row per account: ``cluster`` is the smallest account string of its
-    component, ``cluster_size`` the number of accounts in it.
-
-    Min-label propagation with pointer jumping, as DataFrame joins and
-    aggregates: every round each node takes the smallest label among itself and
-    its neighbours, then jumps to its label's label.  Labels only decrease and
-    always name a node of the same component, so the fixpoint labels each
-    component with its minimum.  Aggregates are ``min`` (combinable), so a hub
-    account with millions of edges is reduced map-side; skewed join keys are
-    split by adaptive execution.  Lineage is cut with reliable checkpoints in
-    the session's checkpoint folder, and the driver only reads one count per
-    round.
+    component, ``cluster_size`` the number of accounts in it.  An account that
+    pays only itself, or whose payments name no partner, is its own cluster.
     """
-    edges = (
-        df.where(F.col("from_account").isNotNull() & F.col("to_account").isNotNull())
-        .select(F.col("from_account").alias("a"), F.col("to_account").alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )
-    # Undirected, de-duplicated, both directions.
-    und = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    pairs = df.select("from_account", "to_account").distinct()
     nodes = (
-        df.select(F.col("from_account").alias("node"))
-        .unionByName(df.select(F.col("to_account").alias("node")))
+        pairs.select(F.col("from_account").alias("node"))
+        .unionByName(pairs.select(F.col("to_account").alias("node")))
         .where(F.col("node").isNotNull())
         .distinct()
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        # Smallest label among the node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of the label.
-        jumped = best.join(
-            best.select(F.col("node").alias("label"), F.col("label").alias("_up")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_up", "label")).alias("label"))
-        new = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("account"), F.col("label").alias("cluster"), F.col("cluster_size").cast("long")
+    linked = connected_components(pairs, "from_account", "to_account")
+    labels = nodes.join(linked, "node", "left").select(
+        F.col("node").alias("account"), F.coalesce("component", "node").alias("cluster")
     )
+    sizes = labels.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster").select("account", "cluster", "cluster_size")
