@@ -19,8 +19,14 @@ from wirescreen.llm.site_lines import drop_site_boilerplate
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or a probability under one half."""
-    named = identify_languages(docs, train_language_model(docs))
+    """Drop documents whose language can't be told: no letters, or a probability under one half.
+
+    Where no document has a label there is nothing to learn from, and all stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    named = identify_languages(docs, model)
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= 0.5)).select(docs.columns)
 
 
@@ -31,16 +37,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows that repeat an id one stays.  Rows without an id can't be told apart and all stay.
+    """
     groups = near_duplicates(docs, shingle=3, max_bits=3)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(stored(kept, "kept"), "doc_id").select(docs.columns)
+    chosen = docs.join(stored(kept, "kept"), "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    return chosen.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target weights."""
     mixed = mix_sources(docs)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select(docs.columns)
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,13 +44,14 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     as near below as can be.
 
     Every size first gives the same share of its documents, so that the choice looks
-    like the whole; then single documents fill up, the longest first, down to
-    ``EXACT_BUDGET`` words, which :func:`subset_counts` fits.
+    like the whole; then single documents fill up, the longest first.  The last
+    ``EXACT_BUDGET`` words or so are left for :func:`subset_counts` to fit.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
+    shared = max(0, budget - EXACT_BUDGET // 2)
+    taken = np.array([int(c) * shared // total for c in counts.tolist()], np.int64)
     left = budget - int((sizes * taken).sum())
     for i in np.argsort(-sizes, kind="stable"):
         if left <= EXACT_BUDGET:
