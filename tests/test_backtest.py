@@ -8,6 +8,7 @@ from tests.compare import rows_of_spark
 from wirescreen.operators import backtest as B
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
+from wirescreen.operators.messages import render_columns
 from wirescreen.plans import inputs
 
 
@@ -37,13 +38,21 @@ def test_message_faults_verdicts(spark, mid_dir):
     again = B.inject_message_faults(pays.repartition(3), fraction=1.0, seed=3)
     assert rows_of_spark(damaged, ["transaction_id", "mt103"]) == rows_of_spark(again, ["transaction_id", "mt103"])
     v = V.validate_messages(damaged)
-    reasons = {}
-    for r in v.groupBy("invalid_reason", "validation_reason").count().collect():
-        reasons.setdefault(r.invalid_reason, set()).add(r.validation_reason)
-    assert reasons["TRUNCATED_MESSAGES"] == {"Missing required MT103 structure blocks"}
-    assert reasons["MISSING_HEADER_BLOCKS"] == {"Missing required MT103 structure blocks"}
-    assert reasons["INVALID_BIC_FORMAT"] == {"Invalid header block 1 format"}
-    assert all(r.startswith(("Missing mandatory", "Invalid header")) for r in reasons["INVALID_FIELD_STRUCTURE"])
+    sound = V.validate_messages(render_columns(pays)).where("is_valid").select("transaction_id").distinct()
+    reached = v.join(sound, "transaction_id", "left_semi").groupBy("invalid_reason", "validation_reason").count().collect()
+    targets = {
+        "MISSING_MANDATORY_FIELDS": "Missing mandatory field",
+        "INVALID_BIC_FORMAT": "Invalid BIC in field",
+        "INVALID_DATE_FORMAT": "Invalid date",
+        "INVALID_AMOUNT_FORMAT": "Invalid amount format",
+        "MISSING_HEADER_BLOCKS": "Missing required MT103 structure blocks",
+        "INVALID_FIELD_STRUCTURE": "Invalid field structure",
+        "TRUNCATED_MESSAGES": "Missing required MT103 structure blocks",
+        "INVALID_CHARACTERS": "Invalid header block",
+    }
+    assert {r.invalid_reason for r in reached} == set(targets)
+    for r in reached:
+        assert r.validation_reason.startswith(targets[r.invalid_reason]), r
     assert v.where(F.col("invalid_reason").isNull()).count() == 0
     untouched = B.inject_message_faults(pays, fraction=0.0, seed=3)
     assert untouched.where(F.col("transaction_type") != F.lit("INVALID")).count() == pays.where(

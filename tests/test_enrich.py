@@ -159,3 +159,9 @@ def test_bank_csv_follows_header_and_sets_aside_ragged_rows(spark, tmp_path):
     assert loaded["ALFADEFF"].bank_name == "Alfa Bank" and loaded["ALFADEFF"].iban_prefix == "DE"
     assert loaded["BRAVFRPP"].iban_length == 27
     assert [r.line for r in ragged.collect()] == ["BROKEN,ROW"]
+
+
+def test_mod97_of_any_length(spark):
+    numbers = ["5", "98" * 40, "1" * 81, "7" * 82, "123456789" * 30]
+    got = spark.createDataFrame([(n,) for n in numbers], "n string").select(E.mod97(F.col("n")).alias("m")).collect()
+    assert [r.m for r in got] == [int(n) % 97 for n in numbers]

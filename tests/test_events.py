@@ -125,3 +125,13 @@ def test_written_amount_scale_and_exact_pattern_rule(spark):
     screened = S.screen_payments(decoded, S.default_rules(exact_scale=True))
     flagged = {r.event_offset for r in screened.where("fraudulent").collect()}
     assert flagged == {1, 3, 7, 8}
+
+
+def test_only_whole_json_objects_decode(spark):
+    # Values made up for the test.
+    sound = '{"transaction":{"transactionId":"T1","amount":5.00},"x":1,"x":2}'
+    junk = [f"{sound} junk", sound + '{"b":1}', sound + "}", f"{sound},1", f"{sound}]", f"[{sound}]"]
+    raw = spark.createDataFrame(list(enumerate([sound, f" {sound}\n", *junk])), "event_offset long, event_value string")
+    raw = raw.withColumn("event_key", F.lit("k"))
+    assert sorted(r.event_offset for r in EV.decode_events(raw).collect()) == [0, 1]
+    assert {r.reason for r in EV.quarantine_events(raw).collect()} == {"malformed"}

@@ -106,7 +106,7 @@ def test_user_rules_keep_unknown_outcomes(spark):
     rules = S.rules_from_table(rules_df)
     assert [(r.name, r.severity) for r in rules] == [("CUR", "LOW"), ("BIG", "HIGH")]
     df = _df(spark, [_row(1, currency=None), _row(2, amount="5")])
-    out = {(r.transaction_id, r.rule_name): r.fired for r in S.screen_custom_rules(df, rules, [1, 2]).collect()}
+    out = {(r.transaction_id, r.rule_name): r.fired for r in S.screen_custom_rules(df, rules).collect()}
     assert out == {("t1", "CUR"): None, ("t1", "BIG"): True, ("t2", "CUR"): True, ("t2", "BIG"): False}
 
 
@@ -135,3 +135,15 @@ def test_flagged_report_with_written_scale_drops_only_scaled_pattern_hits(spark,
         assert r.amount in {Decimal(a) for a in ("999", "9999", "99999", "999999")}
         assert (list(exact[off].fraud_reasons) if off in exact else []) == kept
     assert changed > 0
+
+
+def test_thousands_of_user_rules(spark):
+    table = spark.range(3_000).select(
+        F.concat(F.lit("R"), "id").alias("rule_name"), F.lit("made up").alias("description"), F.lit(" high ").alias("severity"),
+        F.concat(F.lit("amount > "), "id").alias("predicate"), (F.col("id") * 2).cast("int").alias("rule_order"),
+    )
+    rules = S.rules_from_table(table)
+    assert len(rules) == 3_000 and rules[-1].order == 5_998 and rules[0].severity == "HIGH"
+    pays = spark.createDataFrame([("a", 10), ("b", None)], "transaction_id string, amount int")
+    assert [r.u for r in pays.select(S.any_unknown(rules).alias("u")).collect()] == [False, True]
+    assert not pays.select(S.any_unknown([]).alias("u")).first().u

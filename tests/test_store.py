@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from wirescreen.operators import screening as S
-from wirescreen.plans import inputs, store_jobs
+from wirescreen.plans import inputs, payment_jobs, store_jobs
+from wirescreen.sources import events as EV
+from wirescreen.sources import sinks
 
 NOW = dt.datetime(2026, 4, 1, 12, 0)
 
@@ -83,7 +87,6 @@ def test_write_screenings_and_validations(spark, mid_dir, tmp_path):
 def test_keyed_merge_broadcast_and_shuffle_paths_agree(spark, tmp_path):
     from pyspark.sql import types as T
 
-    from wirescreen.sources import sinks
 
     # Made-up keyed rows: repeats, ties on the order column, a null key and a key
     # that only a later batch carries.
@@ -101,3 +104,45 @@ def test_keyed_merge_broadcast_and_shuffle_paths_agree(spark, tmp_path):
         results.append(sorted(map(tuple, spark.read.parquet(out).select("k", "v", "note").collect())))
     want = [("a", 3, "y"), ("b", 4, "new"), ("c", 5, "c1"), ("d", 1, "d1")]
     assert results[0] == results[1] == want
+
+
+def test_merge_keeps_its_buckets_and_can_replace(spark, tmp_path):
+    out, schema = str(tmp_path / "t"), "k long, v int, note string"
+    stored = spark.createDataFrame([], schema + ", key_bucket int").schema
+    first = spark.range(100).select(F.col("id").alias("k"), F.lit(5).alias("v"), F.lit("old").alias("note"))
+    sinks.merge_by_key(spark, first, out, "k", ("v",), stored, buckets=4)
+    later = first.where("k < 10").withColumns({"v": F.lit(1), "note": F.lit("new")})
+    sinks.merge_by_key(spark, later, out, "k", ("v",), stored, buckets=7)
+    assert {(r.note, r["count"]) for r in sinks.read_sink(spark, out, stored).groupBy("note").count().collect()} == {("old", 100)}
+    for limit in (5_000_000, 0):
+        sinks.merge_by_key(spark, later, out, "k", ("v",), stored, max_broadcast_keys=limit, replace=True)
+        got = sinks.read_sink(spark, out, stored).groupBy("note").count().collect()
+        assert {(r.note, r["count"]) for r in got} == {("old", 90), ("new", 10)}
+
+
+def test_quarantine_of_overlapping_ranges_holds_each_record_once(spark, mid_dir, tmp_path):
+    out = str(tmp_path / "audit")
+    for bounds in ((0, 2000), (1500, None), (None, 1600)):
+        store_jobs.validate_event_batch(spark, mid_dir, *bounds, now=NOW, out=out)
+    aside = spark.read.parquet(f"{out}/quarantine")
+    assert aside.count() == EV.quarantine_events(inputs.raw_events(spark, mid_dir)).count() > 0
+
+
+def test_files_per_date_do_not_grow_with_the_tasks(spark, tmp_path):
+    rows = spark.range(3_000).select("id", F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % 5).cast("int")).alias("event_date"))
+    for tasks in (2, 24):
+        path = str(tmp_path / str(tasks))
+        sinks.write_batch(rows.repartition(tasks), path, "b", ("event_date",))
+        assert len(spark.read.parquet(path).inputFiles()) == 5
+
+
+def test_an_unreadable_table_is_not_an_empty_one(spark, tmp_path):
+    assert sinks.read_sink(spark, str(tmp_path / "none"), sinks.EVENT_TABLE_SCHEMA).isEmpty()
+    with pytest.raises(Py4JJavaError):
+        sinks.read_sink(spark, "nowhere://x/y", sinks.EVENT_TABLE_SCHEMA).count()
+
+
+def test_rules_jobs_store_what_they_cannot_judge(spark, mid_dir, tmp_path):
+    pays = inputs.payments(spark, mid_dir).count()
+    kept = payment_jobs.screen_payments(spark, mid_dir, quarantine=str(tmp_path / "q")).count()
+    assert kept + spark.read.parquet(str(tmp_path / "q")).count() == pays

@@ -60,6 +60,19 @@ def _run_validation(spark, stream_dir, out):
     J.run_to_end(J.validation_stream(stream, out, f"{out}/_checkpoint", F.lit("2026-04-01 00:00:00").cast("timestamp_ntz")))
 
 
+def _run_screening(spark, out, scr):
+    J.run_to_end(J.screening_stream(J.read_valid_events(spark, f"{out}/valid_events"), scr, f"{scr}/_checkpoint"))
+
+
+def _forget_last_commit(out):
+    """Without its last commit, a restarted query replays that micro-batch."""
+    last = max(glob.glob(f"{out}/_checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
 def test_validation_stream_restart_and_replay(spark, mid_dir, events_slices, tmp_path):
     paths, _ = events_slices
     stream_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
@@ -67,13 +80,10 @@ def test_validation_stream_restart_and_replay(spark, mid_dir, events_slices, tmp
     _run_validation(spark, stream_dir, out)
     _stage(paths, 3, stream_dir)
     _run_validation(spark, stream_dir, out)
-    # Forget the last commit: the restarted query replays that micro-batch.
-    commits = sorted(glob.glob(f"{out}/_checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    # Screening has seen the forwarded events before the validation replays a batch.
+    scr = str(tmp_path / "screen")
+    _run_screening(spark, out, scr)
+    _forget_last_commit(out)
     _run_validation(spark, stream_dir, out)
 
     audit = sinks.read_sink(spark, f"{out}/validations", sinks.VALIDATION_TABLE_SCHEMA)
@@ -88,8 +98,7 @@ def test_validation_stream_restart_and_replay(spark, mid_dir, events_slices, tmp
     assert q.count() == EV.quarantine_events(inputs.raw_events(spark, mid_dir)).count()
 
     # Screening downstream of the forwarded events equals the batch screening.
-    scr = str(tmp_path / "screen")
-    J.run_to_end(J.screening_stream(J.read_valid_events(spark, f"{out}/valid_events"), scr, f"{scr}/_checkpoint"))
+    _run_screening(spark, out, scr)
     got = sinks.read_sink(spark, f"{scr}/screenings", sinks.SCREENING_TABLE_SCHEMA)
     want = S.screen_payments(V.route_valid(V.validate_messages(inputs.decoded_events(spark, mid_dir))))
     cols = ["event_offset", "transaction_id", "fraudulent", "fraud_reasons"]
@@ -126,8 +135,11 @@ def test_running_aggregates_equal_batch_after_restart(spark, mid_dir, payment_sl
 def test_payment_intake_stream(spark, mid_dir, payment_slices, tmp_path):
     paths, _ = payment_slices
     stream_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _stage(paths, 3, stream_dir)
-    J.run_to_end(J.payment_intake_stream(_payments_stream(spark, stream_dir), out, f"{out}/_checkpoint"))
+    for upto in (2, 3, 3):
+        _stage(paths, upto, stream_dir)
+        J.run_to_end(J.payment_intake_stream(_payments_stream(spark, stream_dir), out, f"{out}/_checkpoint"))
+        if upto == 2:
+            _forget_last_commit(out)
     ledger = sinks.read_sink(spark, f"{out}/ledger", sinks.LEDGER_TABLE_SCHEMA)
     pays = inputs.payments(spark, mid_dir)
     assert ledger.count() == pays.count()

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from wirescreen.session import work_path
 
 
+# A table in at least this many partitions is large enough to be read as it is.
+FEW = 16
+
+
 def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 
@@ -24,16 +28,16 @@ def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when ``df`` has fewer partitions than cores.
+    """Spread rows over the cores when ``df`` is read in very few partitions.
 
     A table stored as a few large files with one row group each (or a
     micro-batch from one such file) is read by a few tasks, which leaves most
     cores idle in per-row work such as JSON parsing, message checks and
-    rendering.  Such input is redistributed round-robin; input that already has
-    enough partitions (any large table) is left untouched, so no shuffle is
-    added at scale.
+    rendering.  Such input is redistributed round-robin.  Input of ``FEW`` partitions
+    or more (a few gigabytes) is left untouched however many cores there are, so no
+    shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, FEW)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

@@ -12,14 +12,15 @@ partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirescreen import constants as C
-from wirescreen.functions.text import jtrim
-from wirescreen.operators.messages import amount_text, render_columns
+from wirescreen.functions.plan import computed_once
+from wirescreen.operators.messages import render_columns
 
 
 def uniform(seed: int | str, purpose: str, key: Column) -> Column:
@@ -82,132 +83,59 @@ def inject_fraud_patterns(df: DataFrame, fraction: float = 0.1, seed: int = 42)
     )
 
 
-def _lt(bic: Column) -> Column:
-    b = F.upper(jtrim(bic))
-    n = F.length(b)
-    padded = F.when(n == 8, F.concat(b, F.lit("XXX0"))).when(n == 12, b).otherwise(F.concat(b, F.lit("0")))
-    return F.when(bic.isNull() | (bic == ""), F.lit("UNKNOWNXXX0")).otherwise(padded)
-
-
-def _txt(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("null"))
-
-
-_FIXED_TRAILER = "{5:{MAC:12345678}{CHK:123456789ABC}}"
+# What a fault puts in the place of a sound value: BICs in the wrong case or too long,
+# dates with an impossible month, day or digit, amounts with stray or missing decimals.
+WRONG_BICS = ("qxbankzz", "QXBANKZZ0007")
+WRONG_DATES = ("261707", "260400", "2605x9")
+WRONG_AMOUNTS = ("8,1,4", "77,", "6,125")
+STRAY_CONTROLS = ("\x1a", "\x1b", "\x7f")
+
+
+def message_faults(msg: Column, u: Callable[[str], Column]) -> dict[str, Column]:
+    """Each fault kind's version of a sound message: one change, which the check named
+    by the kind is the first to meet.  ``u`` gives a uniform number for a purpose."""
+
+    def swap(pattern: str | Column, *values: str) -> Column:
+        return F.regexp_replace(msg, pattern if isinstance(pattern, Column) else F.lit(pattern), pick(values, u("value")))
+
+    lines = pick([f"\n{tag}[^\n]*" for tag in (":20:", ":23B:", ":32A:")], u("field"))
+    blocks = pick([r"\{1:[^}]*\}", r"\{2:[^}]*\}", r"\{3:\{[^}]*\}\}"], u("block"))
+    share = F.lit(0.05) + u("cut") * 0.85  # always ends before the trailer
+    return {
+        "MISSING_MANDATORY_FIELDS": swap(lines, ""),
+        "INVALID_BIC_FORMAT": swap(pick(["(?<=\n:52A:)[^\n]*", "(?<=\n:57A:)[^\n]*"], u("party")), *WRONG_BICS),
+        "INVALID_DATE_FORMAT": swap("(?<=\n:32A:)[0-9]{6}", *WRONG_DATES),
+        "INVALID_AMOUNT_FORMAT": swap("(?<=\n:32A:[^\n]{9})[^\n]*", *WRONG_AMOUNTS),
+        "MISSING_HEADER_BLOCKS": swap(blocks, ""),
+        "INVALID_FIELD_STRUCTURE": swap("\n:70:", "\n:70::", "\n:70;"),
+        "TRUNCATED_MESSAGES": F.substring(msg, F.lit(1), F.ceil(F.length(msg) * share).cast("int")),
+        "INVALID_CHARACTERS": swap("(?<=\\{[12]:)", *STRAY_CONTROLS),
+    }
 
 
 def inject_message_faults(df: DataFrame, fraction: float = 0.3, seed: int = 42, text_col: str = "mt103") -> DataFrame:
     """Render every payment and damage about ``fraction`` of the messages.
 
-    Kinds, equally likely: missing mandatory fields, invalid BICs, invalid value
-    dates, invalid amounts, missing header blocks, malformed field tags,
-    truncation and inserted control characters.  Damaged rows get
-    ``transaction_type`` INVALID and ``invalid_reason`` = the kind; payment
-    columns are kept.  A damaged message is not always invalid (for example a
-    truncation can remove nothing the checks need, or a drawn value can pass).
+    The kinds of :func:`message_faults` are equally likely.  Damaged rows get
+    ``transaction_type`` INVALID and ``invalid_reason`` = the kind; payment columns are
+    kept.  A message that was sound before fails the check its kind is named for.
     """
     tid = F.col("transaction_id")
 
     def u(purpose: str) -> Column:
         return uniform(seed, purpose, tid)
 
-    chosen = u("select") < fraction
-    kind = F.when(chosen, pick(list(C.FAULT_KINDS), u("kind")))
-    bad_bics = list(C.BAD_BICS)
-    # Invalid-BIC messages are rendered from bad BICs, without IBANs or countries.
-    is_bic = kind == "INVALID_BIC_FORMAT"
-    staged = df.withColumn("_kind", kind).withColumns(
-        {
-            "_from_bic": F.col("from_bic"),
-            "_to_bic": F.col("to_bic"),
-            "_from_iban": F.col("from_iban"),
-            "_to_iban": F.col("to_iban"),
-            "_from_country": F.col("from_country"),
-            "_to_country": F.col("to_country"),
-        }
-    )
-    swap = {
-        "from_bic": pick(bad_bics, u("bic-from")),
-        "to_bic": pick(bad_bics, u("bic-to")),
-        "from_iban": F.lit(None).cast("string"),
-        "to_iban": F.lit(None).cast("string"),
-        "from_country": F.lit(None).cast("string"),
-        "to_country": F.lit(None).cast("string"),
-    }
-    staged = staged.withColumns({c: F.when(F.coalesce(is_bic, F.lit(False)), v).otherwise(F.col(c)) for c, v in swap.items()})
-    rendered = render_columns(staged).withColumnRenamed("mt103", "_msg")
-    rendered = rendered.withColumns({c: F.col(f"_{c}") for c in swap}).drop(*[f"_{c}" for c in swap])
-
-    ref = F.substring(F.coalesce(tid, F.lit("")), 1, 16)
-    h1 = F.concat(F.lit("{1:F01"), _lt(F.col("from_bic")), F.lit("}"))
-    h2 = F.concat(F.lit("{2:I103"), _lt(F.col("to_bic")), F.lit("N}"))
-    h3 = F.concat(F.lit("{3:{108:"), ref, F.lit("}}"))
-    vdate = F.coalesce(F.date_format("ts", "yyMMdd"), F.lit("null"))
-    cur, amt = _txt(F.col("currency")), amount_text(F.col("amount"))
-    f20, f23, f32 = F.concat(F.lit(":20:"), ref), F.lit(":23B:CRED"), F.concat(F.lit(":32A:"), vdate, cur, amt)
-    tail = [
-        F.concat(F.lit(":50K:/"), _txt(F.col("from_account"))), _txt(F.col("from_bank_name")),
-        F.concat(F.lit(":59:/"), _txt(F.col("to_account"))), _txt(F.col("to_bank_name")), F.lit("}"),
-    ]
-    head = F.concat(h1, h2, h3)
-
-    def body(*fields, trailer=True, header=head):
-        parts = [header, F.lit("{4:"), *fields, *tail]
-        if trailer:
-            parts.append(F.lit(_FIXED_TRAILER))
-        return F.concat_ws("\n", *parts)
-
-    def keep(purpose: str) -> Column:
-        return u(purpose) >= 0.5
-
-    missing_fields = body(F.when(keep("drop-20"), f20), F.when(keep("drop-23"), f23), F.when(keep("drop-32"), f32))
-    bad_date = body(f20, f23, F.concat(F.lit(":32A:"), pick(list(C.BAD_DATES), u("date")), cur, amt))
-    bad_amount = body(f20, f23, F.concat(F.lit(":32A:"), vdate, cur, pick(list(C.BAD_AMOUNTS), u("amount"))))
-    partial_head = F.concat(
-        F.when(keep("drop-h1"), h1).otherwise(F.lit("")),
-        F.when(keep("drop-h2"), h2).otherwise(F.lit("")),
-        F.when(keep("drop-h3"), h3).otherwise(F.lit("")),
-    )
-    missing_headers = body(f20, f23, f32, trailer=False, header=partial_head)
-    corrupt = [
-        F.concat(F.lit("20;"), ref), F.concat(F.lit("::20:"), ref), F.concat(F.lit(":20"), ref),
-        F.concat(F.lit(":20::"), ref), F.concat(F.lit("20:"), ref), F.lit(":23B;CRED"),
-        F.concat(F.lit(":32A="), vdate, cur, amt),
-    ]
-    structure = F.concat_ws(
-        "\n", head, F.lit("{4:"), *[pick(corrupt, u(f"line-{i}")) for i in range(3)],
-        F.concat(F.lit("50K:/"), _txt(F.col("from_account"))), _txt(F.col("from_bank_name")),
-        F.concat(F.lit(":59/"), _txt(F.col("to_account"))), _txt(F.col("to_bank_name")), F.lit("}"), F.lit(_FIXED_TRAILER),
-    )
-    msg = F.col("_msg")
-    n = F.length(msg)
-    points = [F.floor(n / 4), F.floor(n / 2), F.floor(n * 3 / 4), n - 50]
-    cut = F.greatest(F.lit(10), F.least(pick(points, u("cut")), n - 1)).cast("int")
-    truncated = F.substring(msg, 1, cut)
-    ctrl = F.array(*[F.lit(c) for c in C.CONTROL_CHARS])
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-
-    def noisy(i):
-        r = F.pmod(F.xxhash64(F.lit(str(seed)), tid, i), F.lit(1_000_000)) / 1_000_000.0
-        k = F.pmod(F.xxhash64(F.lit(str(seed)), F.lit("char"), tid, i), F.lit(len(C.CONTROL_CHARS))) + 1
-        return F.concat(F.substring(msg, i, 1), F.when(r < 0.05, F.element_at(ctrl, k.cast("int"))).otherwise(F.lit("")))
-
-    with_controls = F.array_join(F.transform(positions, noisy), "")
-    damaged = (
-        F.when(kind == "MISSING_MANDATORY_FIELDS", missing_fields)
-        .when(kind == "INVALID_DATE_FORMAT", bad_date)
-        .when(kind == "INVALID_AMOUNT_FORMAT", bad_amount)
-        .when(kind == "MISSING_HEADER_BLOCKS", missing_headers)
-        .when(kind == "INVALID_FIELD_STRUCTURE", structure)
-        .when(kind == "TRUNCATED_MESSAGES", truncated)
-        .when(kind == "INVALID_CHARACTERS", with_controls)
-        .otherwise(msg)
-    )
-    out = rendered.withColumn(text_col, damaged)
+    kind = F.when(u("select") < fraction, pick(list(C.FAULT_KINDS), u("kind")))
+    out = computed_once(render_columns(df).withColumnRenamed("mt103", "_msg"), _kind=kind)
+    damaged = F.col("_msg")
+    for name, text in message_faults(F.col("_msg"), u).items():
+        damaged = F.when(F.col("_kind") == name, text).otherwise(damaged)
+    hurt = F.col("_kind").isNotNull()
     return out.withColumns(
         {
-            "transaction_type": F.when(F.col("_kind").isNotNull(), F.lit("INVALID")).otherwise(F.col("transaction_type")),
+            text_col: damaged,
+            "transaction_type": F.when(hurt, F.lit("INVALID")).otherwise(F.col("transaction_type")),
             "invalid_reason": F.coalesce(F.col("_kind"), F.col("invalid_reason")),
-            "fraud_pattern": F.when(F.col("_kind").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("fraud_pattern")),
+            "fraud_pattern": F.when(hurt, F.lit(None).cast("string")).otherwise(F.col("fraud_pattern")),
         }
     ).drop("_msg", "_kind")

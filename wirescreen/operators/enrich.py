@@ -144,18 +144,25 @@ def letters_to_digits(s: Column) -> Column:
 
 
 def mod97(digits: Column, width: int = 81) -> Column:
-    """A digit string's value modulo 97, exactly, for strings up to ``width`` digits.
+    """A digit string's value modulo 97, exactly.
 
-    The string is left-padded to ``width`` and folded in 9-digit chunks, which
-    keeps every intermediate value inside a long and the whole expression in
-    generated code.
+    The string is folded in 9-digit chunks, which keeps every intermediate value
+    inside a long.  Up to ``width`` digits the steps are written out and stay in
+    generated code; a longer string is folded over its own length.
     """
     padded = F.lpad(digits, width, "0")
     r = F.lit(0).cast("long")
     for k in range(0, width, 9):
         chunk = F.substring(padded, k + 1, 9).cast("long")
         r = (r * F.lit(1_000_000_000) + chunk) % F.lit(97)
-    return F.when(F.length(digits) <= width, r)
+    steps = F.ceil(F.length(digits) / 9).cast("int")
+    whole = F.lpad(digits, steps * 9, "0")
+    fold = F.aggregate(
+        F.sequence(F.lit(0), steps - 1),
+        F.lit(0).cast("long"),
+        lambda acc, k: (acc * 1_000_000_000 + F.substring(whole, k * 9 + 1, F.lit(9)).cast("long")) % 97,
+    )
+    return F.when(F.length(digits) <= width, r).otherwise(fold)
 
 
 def java_string_hash(s: Column) -> Column:

@@ -35,6 +35,7 @@ class Rule:
     description: str
     predicate: Column | str
     severity: str = "LOW"
+    order: int | None = None  # as stored; else the place in the list
 
     def condition(self) -> Column:
         return F.expr(self.predicate) if isinstance(self.predicate, str) else self.predicate
@@ -230,52 +231,35 @@ def screen_payments(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame
 
 # ------------------------------------------------------------- user rules
 
-MAX_RULES = 10_000
-
-
 def normalize_severity(col: Column) -> Column:
     s = F.upper(jtrim(col))
     return F.when(s.isNull() | (s == ""), F.lit("LOW")).otherwise(s)
 
 
-def rules_from_table(rules_df: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
+def rules_from_table(rules_df: DataFrame) -> list[Rule]:
     """User rules from a rules table (rule_name, description, severity, predicate,
     rule_order), in ``rule_order``.
 
-    Predicates are code, so the (small) rules table is brought to the driver to
-    compile them into expressions; its size is checked first.
+    Predicates are code: the rules come to the driver to be compiled into expressions.
     """
-    n = rules_df.limit(max_rules + 1).count()
-    if n > max_rules:
-        raise ValueError(f"rules table has more than {max_rules} rules")
-    rows = (
-        rules_df.select("rule_name", "description", normalize_severity(F.col("severity")).alias("severity"),
-                        "predicate", "rule_order")
-        .orderBy("rule_order")
-        .collect()
-    )
-    return [Rule(r.rule_name, r.description, r.predicate, r.severity) for r in rows]
-
+    columns = ["rule_name", "description", normalize_severity(F.col("severity")).alias("severity"), "predicate", "rule_order"]
+    rows = rules_df.select(*columns).orderBy("rule_order").collect()
+    return [Rule(r.rule_name, r.description, r.predicate, r.severity, r.rule_order) for r in rows]
 
-def rule_orders(rules_df: DataFrame, max_rules: int = MAX_RULES) -> list[int]:
-    rows = rules_df.select("rule_order").orderBy("rule_order").limit(max_rules).collect()
-    return [r.rule_order for r in rows]
 
-
-def screen_custom_rules(df: DataFrame, rules: list[Rule], orders: list[int] | None = None) -> DataFrame:
+def screen_custom_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per payment and user rule with ``fired`` = the predicate's outcome
     (null when unknown).  Each rule sees one payment at a time."""
-    orders = list(range(1, len(rules) + 1)) if orders is None else orders
     outcomes = F.array(
         *[
             F.struct(
                 F.lit(r.name).alias("rule_name"),
-                F.lit(o).cast("int").alias("rule_order"),
+                F.lit(i if r.order is None else r.order).cast("int").alias("rule_order"),
                 F.lit(r.severity).alias("severity"),
                 F.lit(r.description).alias("description"),
                 r.condition().cast("boolean").alias("fired"),
             )
-            for r, o in zip(rules, orders)
+            for i, r in enumerate(rules, 1)
         ]
     )
     return df.select("*", F.inline(outcomes))
@@ -283,10 +267,7 @@ def screen_custom_rules(df: DataFrame, rules: list[Rule], orders: list[int] | No
 
 def any_unknown(rules: list[Rule]) -> Column:
     """True when some rule's outcome is null for the row."""
-    out = F.lit(False)
-    for r in rules:
-        out = out | r.condition().isNull()
-    return out
+    return F.array_contains(F.array(F.lit(False), *[r.condition().isNull() for r in rules]), True)
 
 
 # ------------------------------------------------------------- digests

@@ -17,7 +17,9 @@ from wirescreen.operators import enrich as E
 from wirescreen.operators import messages as M
 from wirescreen.operators import screening as S
 from wirescreen.plans import inputs
+from wirescreen.session import work_path
 from wirescreen.sources import banks as bank_source
+from wirescreen.sources import sinks
 from wirescreen.sources import tables
 
 
@@ -115,15 +117,27 @@ def flag_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.flag_off_hours(inputs.payments(spark, data_dir)).select("transaction_id", "ts", "fired")
 
 
-def detect_alerts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """One alert per payment and fired default rule."""
-    out = S.detect_alerts(inputs.payments(spark, data_dir), inputs.now_column(now))
+def _set_aside(spark: SparkSession, payments: DataFrame, quarantine: str | None, now=None) -> None:
+    """Write payments that no rule can judge to the quarantine table, with the reason."""
+    path = quarantine if quarantine is not None else work_path(spark, "quarantine")
+    sinks.write_quarantine(S.quarantined_inputs(payments), path, "screen", inputs.now_column(now))
+
+
+def detect_alerts(spark: SparkSession, data_dir: str, now=None, quarantine: str | None = None) -> DataFrame:
+    """One alert per payment and fired default rule.  Payments with a null rule input are
+    written to the ``quarantine`` table (a new one in the work folder by default)."""
+    pays = inputs.payments(spark, data_dir)
+    _set_aside(spark, pays, quarantine, now)
+    out = S.detect_alerts(pays, inputs.now_column(now))
     return out.select("transaction_id", "rule_position", "rule_name", "severity", "description", "details", "alert_time")
 
 
-def screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One default-rule verdict per screenable payment."""
-    return S.screen_payments(inputs.payments(spark, data_dir)).select("transaction_id", "fraudulent", "fraud_reasons")
+def screen_payments(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One default-rule verdict per screenable payment; the others go to ``quarantine`` as
+    in :func:`detect_alerts`."""
+    pays = inputs.payments(spark, data_dir)
+    _set_aside(spark, pays, quarantine)
+    return S.screen_payments(pays).select("transaction_id", "fraudulent", "fraud_reasons")
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +154,7 @@ def alert_digests(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def screen_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment against every user rule of the rules table."""
-    rules_df = inputs.rules(spark, data_dir)
-    rules = S.rules_from_table(rules_df)
-    out = S.screen_custom_rules(inputs.payments(spark, data_dir), rules, S.rule_orders(rules_df))
+    out = S.screen_custom_rules(inputs.payments(spark, data_dir), S.rules_from_table(inputs.rules(spark, data_dir)))
     return out.select("transaction_id", "rule_name", "rule_order", "severity", "description", "fired")
 
 

@@ -93,7 +93,7 @@ def validate_event_batch(
     out: str | None = None,
 ) -> DataFrame:
     """Backfill the validation audit for an offset range, replacing earlier audit
-    rows of the same records (keyed by ``event_offset``).
+    rows of the same records (keyed by ``event_offset``), as is the quarantine.
 
     The range filter reaches the Parquet scan (row groups outside it are
     skipped); undecodable records in range go to the quarantine table.
@@ -111,9 +111,12 @@ def validate_event_batch(
         [f for f in sinks.VALIDATION_TABLE_SCHEMA.fields if f.name != sinks.BATCH]
         + [T.StructField("key_bucket", T.IntegerType())]
     )
-    sinks.merge_by_key(spark, rows, f"{path}/audit", "event_offset", ("processed_at",), audit_schema)
-    tag = f"{from_offset if from_offset is not None else 'min'}-{to_offset if to_offset is not None else 'max'}"
-    sinks.write_quarantine(quarantined, f"{path}/quarantine", "decode", stamp, tag)
+    sinks.merge_by_key(spark, rows, f"{path}/audit", "event_offset", ("processed_at",), audit_schema, replace=True)
+    aside = sinks.quarantine_rows(quarantined, "decode", stamp)
+    aside_schema = T.StructType([*aside.schema.fields, T.StructField("key_bucket", T.IntegerType())])
+    sinks.merge_by_key(
+        spark, aside, f"{path}/quarantine", "event_offset", ("quarantined_at",), aside_schema, replace=True
+    )
     audit = sinks.read_sink(spark, f"{path}/audit", audit_schema)
     return audit.select("event_offset", "transaction_id", "is_valid", "validation_reason")
 

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirescreen.functions.plan import stored
 from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
@@ -31,8 +32,8 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be decoded, with the reason."""
-    return EV.quarantine_events(inputs.raw_events(spark, data_dir))
+    """The table of records that cannot be decoded, with the reason, written and read back."""
+    return stored(EV.quarantine_events(inputs.raw_events(spark, data_dir)), "undecodable")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def read_events(
 
 
 def _vget(path: str, type_: str) -> Column:
-    return F.try_variant_get(F.col(_PARSED), path, type_)
+    """A field of the record's value, which is the first element of what was parsed."""
+    return F.try_variant_get(F.col(_PARSED), path.replace("$", "$[0]", 1), type_)
 
 
 def _present(path: str) -> Column:
@@ -86,7 +87,7 @@ def _reason() -> Column:
     )
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit(EMPTY))
-        .when(F.col(_PARSED).isNull() | ~value.rlike(r"\A[ \t\n\r]*\{"), F.lit(MALFORMED))
+        .when(~_whole() | ~value.rlike(r"\A[ \t\n\r]*\{"), F.lit(MALFORMED))
         .when(
             ~_present("$.transaction") | ~F.schema_of_variant(tx).startswith("OBJECT"),
             F.lit(MISSING_TRANSACTION),
@@ -95,13 +96,27 @@ def _reason() -> Column:
     )
 
 
+def _whole() -> Column:
+    """The value was one JSON text and nothing after it: its length follows as the second
+    and last element."""
+    size = F.try_variant_get(F.col(_PARSED), "$[1]", "int")
+    more = F.try_variant_get(F.col(_PARSED), "$[2]", "variant")
+    return F.coalesce((size == F.length("event_value")) & more.isNull(), F.lit(False))
+
+
 def parse_events(raw: DataFrame) -> DataFrame:
     """Attach the parsed value and a ``decode_error`` reason (null when decodable).
 
     The result keeps every raw column, so it can be split into decoded rows and
-    quarantined rows without reading or parsing the input twice.
+    quarantined rows without reading or parsing the input twice.  The parser stops
+    at the end of the first JSON text, so the value is parsed as an element of an array.
+    An object may repeat a property: the last one counts, for which the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
-    parsed = computed_once(raw, **{_PARSED: F.try_parse_json(F.col("event_value"))})
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    value = F.col("event_value")
+    framed = F.concat(F.lit("["), value, F.lit(","), F.length(value).cast("string"), F.lit("]"))
+    parsed = computed_once(raw, **{_PARSED: F.try_parse_json(framed)})
     return computed_once(parsed, decode_error=_reason())
 
 

@@ -29,8 +29,15 @@ def write_batch(
     sink_format: str = "parquet",
 ) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing any
-    earlier write of the same batch."""
+    earlier write of the same batch.
+
+    Rows are first brought together by the ``partition_by`` columns, so the number of
+    files follows from the data and not from the number of tasks; adaptive execution
+    splits a partition that is too large for one file.
+    """
     out = df.withColumn(BATCH, F.lit(str(batch_id)))
+    if partition_by:
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -42,10 +49,12 @@ def write_batch(
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a sink table back under its schema (plus partition columns); an
-    absent table reads as empty."""
+    absent table reads as empty.  Any other failure to read it is an error."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -258,7 +267,7 @@ EVENT_TABLE_SCHEMA = T.StructType(
 
 
 def publish_events(
-    events: DataFrame, sink: str | dict, batch_id: str | int = "0", skip_blank_keys: bool = True
+    events: DataFrame, sink: str | dict, batch_id: str | int = "0", skip_blank_keys: bool = True, once: bool = False
 ) -> None:
     """Write keyed JSON events (``key``, ``value``) to a sink.
 
@@ -266,11 +275,18 @@ def publish_events(
     dict of Kafka producer options with a ``topic``; Kafka delivery is
     at-least-once.  With ``skip_blank_keys`` (forwarding), events whose key is
     null or blank are not written.
+
+    With ``once``, a batch that the folder already holds is left as it is.  A stream
+    that reads the folder takes files it hasn't seen for new events, so a replayed
+    micro-batch must not write its events under new names.  A batch's folder appears
+    by one rename when all its files are written, so it is never there in part.
     """
     keyed = events.where(F.col("key").isNotNull() & (jtrim(F.col("key")) != "")) if skip_blank_keys else events
     if isinstance(sink, dict):
         keyed.select("key", "value").write.format("kafka").options(**sink).save()
         return
+    if once and not read_sink(events.sparkSession, f"{sink}/{BATCH}={batch_id}", EVENT_TABLE_SCHEMA).isEmpty():
+        return
     d = keyed if "event_offset" in keyed.columns else keyed.withColumn("event_offset", F.lit(None).cast("long"))
     write_batch(d.select("event_offset", "key", "value"), sink, batch_id)
 
@@ -278,6 +294,18 @@ def publish_events(
 # ------------------------------------------------------------- keyed merge
 
 
+def _bucket_count(spark: SparkSession, path: str, buckets: int) -> int:
+    """The number of buckets the table was made with; ``buckets`` for a new one.
+
+    It lies in a folder that reads of the table skip.
+    """
+    layout = f"{path}/_layout"
+    known = read_sink(spark, layout, T.StructType([T.StructField("buckets", T.IntegerType())])).first()
+    if known is None:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+    return buckets if known is None else known["buckets"]
+
+
 def merge_by_key(
     spark: SparkSession,
     new: DataFrame,
@@ -287,11 +315,14 @@ def merge_by_key(
     schema: T.StructType,
     buckets: int = 64,
     max_broadcast_keys: int = 5_000_000,
+    replace: bool = False,
 ) -> None:
     """Merge ``new`` into the keyed table at ``path``: per key, the row greatest by
-    ``order`` (then by the remaining columns) wins.
+    ``order`` (then by the remaining columns) wins.  With ``replace``, a key's new row
+    wins over the stored one whatever their order.
 
-    The table is partitioned into ``buckets`` hash buckets of the key.  Only the
+    The table is partitioned into ``buckets`` hash buckets of the key; the number is
+    set by the first merge and kept beside the table.  Only the
     buckets the new rows touch are read and rewritten (dynamic partition
     overwrite), so re-running a batch, or merging batches in any split and order,
     converges to the same table.
@@ -305,28 +336,31 @@ def merge_by_key(
     The result is checkpointed to the shared checkpoint folder before the
     overwrite, which cuts the read of the old files out of the plan.
     """
+    buckets = _bucket_count(spark, path, buckets)
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     fresh = new.where(F.col(key).isNotNull()).withColumn("key_bucket", bucket)
     cols = [c for c in fresh.columns if c not in ("key_bucket", key)]
-    ranked = [*order, *[c for c in cols if c not in order]]
+    ranked = [*(["_new"] if replace else []), *order, *[c for c in cols if c not in order]]
     old = read_sink(spark, path, schema)
     touched = F.broadcast(fresh.select("key_bucket").distinct())  # at most ``buckets`` rows
     stored = old.join(touched, "key_bucket", "left_semi").select(*fresh.columns)
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w")).select(key, "key_bucket", "_w.*")
+    def winners(held: DataFrame) -> DataFrame:
+        rows = held.withColumn("_new", F.lit(0)).unionByName(fresh.withColumn("_new", F.lit(1)))
+        best = rows.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w"))
+        return best.select(key, "key_bucket", "_w.*").select(*fresh.columns)
 
     if fresh.select(key).limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
         keys = fresh.select(key).distinct().withColumn("_hit", F.lit(True))
         flagged = stored.join(F.broadcast(keys), key, "left")
         untouched = flagged.where(F.col("_hit").isNull()).select(*fresh.columns)
         hit = flagged.where(F.col("_hit")).select(*fresh.columns)
-        merged = untouched.unionByName(winners(hit.unionByName(fresh)).select(*fresh.columns))
+        merged = untouched.unionByName(winners(hit))
     else:
-        merged = winners(stored.unionByName(fresh))
-    merged = merged.checkpoint()
+        merged = winners(stored)
+    merged = merged.checkpoint().hint("rebalance", F.col("key_bucket"))
     (
-        merged.select(*fresh.columns).write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("key_bucket")
         .parquet(path)

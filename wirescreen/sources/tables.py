@@ -58,7 +58,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 256) -> DataFrame:
     """Read a stored table as a stream from its first file onwards (file source).
 
     A table stored as a folder of files is streamed as is; a table stored as a

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wirescreen.functions.plan import spread
 from wirescreen.functions.text import jtrim
 from wirescreen.operators import messages as M
 from wirescreen.operators import screening as S
@@ -68,10 +67,10 @@ def intake_handler(out: str, now: Column | None = None, sink: str | dict | None
     ledger_path, events_path = f"{out}/ledger", sink if sink is not None else f"{out}/events"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = spread(batch).persist()
+        b = batch.persist()
         rendered = M.render_columns(b)
         sinks.write_ledger(rendered, ledger_path, _now(now), batch_id)
-        sinks.publish_events(EV.encode_events(rendered), events_path, batch_id, skip_blank_keys=False)
+        sinks.publish_events(EV.encode_events(rendered), events_path, batch_id, skip_blank_keys=False, once=True)
         b.unpersist()
 
     return handle
@@ -91,7 +90,7 @@ def validation_handler(out: str, now: Column | None = None, sink: str | dict | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now(now)
-        parsed = EV.parse_events(spread(batch)).persist()
+        parsed = EV.parse_events(batch).persist()
         decoded = parsed.where(F.col("decode_error").isNull()).select("event_offset", *EV._decoded_columns())
         quarantined = parsed.where(F.col("decode_error").isNotNull()).select(
             "event_offset", "event_key", "event_value", F.col("decode_error").alias("reason")
@@ -100,7 +99,7 @@ def validation_handler(out: str, now: Column | None = None, sink: str | dict | N
             "forwarded", F.col("is_valid") & V.non_blank_id(F.col("transaction_id"))
         ).persist()
         sinks.write_validations(validated, f"{out}/validations", stamp, batch_id)
-        sinks.publish_events(EV.encode_events(validated.where(F.col("forwarded"))), valid_sink, batch_id)
+        sinks.publish_events(EV.encode_events(validated.where(F.col("forwarded"))), valid_sink, batch_id, once=True)
         sinks.write_quarantine(quarantined, f"{out}/quarantine", "decode", stamp, batch_id)
         validated.unpersist()
         parsed.unpersist()
@@ -122,7 +121,7 @@ def screening_handler(out: str, now: Column | None = None, rules: list[S.Rule] |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now(now)
-        raw = spread(batch).select("event_offset", F.col("key").alias("event_key"), F.col("value").alias("event_value"))
+        raw = batch.select("event_offset", F.col("key").alias("event_key"), F.col("value").alias("event_value"))
         decoded = EV.decode_events(raw).persist()
         quarantined = S.quarantined_inputs(decoded)
         chosen = S.default_rules() if rules is None else rules
