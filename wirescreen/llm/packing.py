@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import stored
 from wirescreen.llm.batches import map_rows
-from wirescreen.llm.tokens import Encoder, read_tokenizer
+from wirescreen.llm.tokens import encoder, read_tokenizer
 
 # Pieces that one task packs together; enough that what is left open at its end doesn't matter.
 GROUP = 5_000
@@ -29,9 +29,9 @@ def token_pieces(
     content, end = read_tokenizer(tokenizer), end_id.to_bytes(4, "little")
 
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = Encoder(content)
+        encode = encoder(content).encode
         for key, text in part:
-            ids = encoder.encode(text or "") + end
+            ids = encode(text or "") + end
             total = len(ids) // 4
             cuts = [0, *range(total % length or length, total, length), total]
             for n, (a, b) in enumerate(zip(cuts, cuts[1:])):

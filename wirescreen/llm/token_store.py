@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirescreen.llm.batches import map_rows
-from wirescreen.llm.tokens import Encoder, read_tokenizer
+from wirescreen.llm.tokens import encoder, read_tokenizer
 
 # The dictionary is trained on this many documents' ids, of at most so many bytes each.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2_000, 8_192
@@ -41,8 +41,8 @@ def train_dictionary(docs: DataFrame, content: str, text_col: str) -> bytes:
     """A dictionary from the ids of a bounded sample; empty if there is too little to learn from."""
     rows = docs.where(F.length(text_col) > 0).select(F.substring(text_col, 1, SAMPLE_BYTES), F.xxhash64(text_col).alias("h"))
     texts = [r[0] for r in rows.orderBy("h").limit(SAMPLE_DOCUMENTS).collect()]
-    encoder = Encoder(content)
-    samples = [encoder.encode(t)[:SAMPLE_BYTES] for t in texts]
+    encode = encoder(content).encode
+    samples = [encode(t)[:SAMPLE_BYTES] for t in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=3).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform documents
@@ -67,7 +67,7 @@ def write_tokens(
     spark.createDataFrame([(name, dictionary)], "hash string, content binary").write.parquet(f"{path}/dictionary")
 
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, number = Encoder(content), TaskContext.get().partitionId()
+        encode, number = encoder(content).encode, TaskContext.get().partitionId()
         shared = _shared(dictionary)
         press = zstandard.ZstdCompressor(level=3, dict_data=shared, write_content_size=True)
         block, before, size, keys, frames, tokens = 0, 0, 0, [], [], []
@@ -76,7 +76,7 @@ def write_tokens(
             return number, block, before, name, keys, list(accumulate(map(len, frames))), tokens, b"".join(frames)
 
         for key, text in part:
-            ids = encoder.encode(text or "") + end
+            ids = encode(text or "") + end
             keys.append(key)
             frames.append(press.compress(ids))
             tokens.append(len(ids) // 4)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -15,6 +16,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 PLAIN = re.compile(r" ?[\n\x21-\x7e\xc0-\xff]*")
 LETTERS, DIGITS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9"
 CACHE = 400_000
+PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 
 def read_tokenizer(path: str) -> str:
@@ -23,11 +25,18 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def encoder(content: str) -> Encoder:
+    """This process's encoder for a tokenizer; a worker's later tasks find its words known."""
+    return Encoder(content)
+
+
 class Encoder(dict):
     """Text to token ids, as bytes of little-endian unsigned 32-bit integers.
 
     Words recur, so text is cut at single spaces and each piece is encoded once;
-    this mapping keeps the pieces seen, up to ``CACHE`` of them.  A new piece is cut
+    this mapping keeps the pieces seen.  At ``CACHE`` of them they become the old ones,
+    from which those in use return, and older ones are forgotten.  A new piece is cut
     by the tokenizer's own pattern and only its parts unseen so far go through the
     model.  Both cuts are places where the tokenizer itself always cuts, so the ids
     equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.  Where that
@@ -55,12 +64,15 @@ class Encoder(dict):
         self.cut = re.compile(pattern).findall
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.parts: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.old_parts: dict[str, bytes] = {}
         self.unsure = False
 
     def encode(self, text: str) -> bytes:
         if not self.by_piece:
             return self._whole(text)
         if len(self) > CACHE:
+            self.old = dict(self)
             self.clear()
         first, *rest = text.split(" ")
         if self.drops_space:
@@ -70,7 +82,9 @@ class Encoder(dict):
         return self._whole(text) if self.unsure else ids
 
     def __missing__(self, piece: str) -> bytes:
-        if not self.drops_space:
+        if piece in self.old:
+            found = self.old[piece]
+        elif not self.drops_space:
             if not piece or piece[0].isspace():  # a run of white space: its cuts depend on what is around
                 self.unsure = True
                 return b""
@@ -81,13 +95,19 @@ class Encoder(dict):
         return found
 
     def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isalpha():  # one part; most pieces are
+            part = piece.lower() if self.lower else piece
+            return self.parts.get(part) or self._part(part)
         if not PLAIN.fullmatch(piece):
             return self._whole(piece)
         return b"".join([self.parts.get(p) or self._part(p) for p in self.cut(piece.lower() if self.lower else piece)])
 
     def _part(self, part: str) -> bytes:
         if len(self.parts) > CACHE:
-            self.parts.clear()
+            self.old_parts, self.parts = self.parts, {}
+        if part in self.old_parts:
+            self.parts[part] = self.old_parts[part]
+            return self.parts[part]
         word = part.removeprefix(" ")
         if word.isascii() and word.isalpha():  # stands for itself; the byte alphabet writes a space as \u0120
             symbols = part.replace(" ", "\u0120")
@@ -102,4 +122,4 @@ class Encoder(dict):
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACK[len(ids)](*ids) if len(ids) < len(PACK) else struct.pack(f"<{len(ids)}I", *ids)
