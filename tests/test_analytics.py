@@ -83,6 +83,18 @@ def test_structuring_matches_brute_force(spark):
         assert got == want, slots
 
 
+def test_structuring_splits_a_dense_account(spark):
+    # Invented: one account pays every second for two hours.
+    t0 = dt.datetime(2026, 3, 2, 9, 0)
+    rows = [(f"s{i}", "busy", t0 + dt.timedelta(seconds=i), Decimal("1.00")) for i in range(7200)]
+    df = spark.createDataFrame(rows, "transaction_id string, from_account string, ts timestamp_ntz, amount decimal(18,2)")
+    got = {r.transaction_id: r.burst for r in A.structuring_detection(df).collect()}
+    assert got == {f"s{i}": min(i + 1, 3600) for i in range(4, 7200)}
+    changes = A._changes(df.withColumn("_t", A.epoch_micros(F.col("ts"))), 3_600_000_000, 60_000_000)
+    most = changes.groupBy("from_account", "_slot").count().agg(F.max("count")).first()[0]
+    assert most == 120  # payments of one minute, and those that leave the window in it
+
+
 def test_structuring_slot_split_keeps_the_result(spark, data_root):
     from tests.compare import rows_of_spark
     from wirescreen.plans import inputs

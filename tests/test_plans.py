@@ -85,3 +85,32 @@ def test_corridor_flag_rate_is_one_partial_then_final_aggregate(spark, mid_dir):
     plan = _plan(reports.corridor_flag_rate(spark, mid_dir))
     assert plan.count("Exchange") == 1 and "partial_count" in plan
     assert "ReadSchema: struct<amount:decimal(18,2),currency:string,from_bic:string,to_bic:string,ts:timestamp_ntz" in plan
+
+
+def test_redelivery_compares_full_messages_only_for_repeated_hashes(spark, mid_dir):
+    plan = _plan(topic_jobs.redelivery_report(spark, mid_dir))
+    assert "LeftSemi" in plan
+    # The count of hashes carries no message text over the network.
+    assert "keys=[_hash" in plan and "Exchange hashpartitioning(_hash" in plan
+
+
+def test_bank_verdicts_decode_the_topic_once(spark, mid_dir):
+    assert _plan(topic_jobs.validation_by_bank(spark, mid_dir)).count("parseJson") == 1
+
+
+def test_ledger_duplicates_finds_repeated_ids_from_the_id_column(spark, mid_dir):
+    plan = _plan(reports.ledger_duplicates(spark, mid_dir))
+    assert "LeftSemi" in plan and "ReadSchema: struct<transaction_id:string>" in plan
+
+
+def test_ranks_follow_the_total_order_with_ties_and_nulls(spark):
+    from pyspark.sql import functions as F
+
+    from wirescreen.functions.plan import ranked
+
+    rows = [(i % 7 if i % 5 else None, i) for i in range(200)]
+    order = [F.col("a").desc(), F.col("b").asc()]
+    got = ranked(spark.createDataFrame(rows, "a int, b int"), order, "ranks").orderBy("rank").collect()
+    want = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert [(r.a, r.b, r["rank"]) for r in got] == [(*w, i) for i, w in enumerate(want, 1)]
+    assert ranked(spark.createDataFrame([], "a int, b int"), order, "ranks").count() == 0

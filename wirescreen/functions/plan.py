@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirescreen.session import work_path
@@ -52,3 +52,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with ``rank``, the row's place (from 1) in the total ``order``.
+
+    Rows are split by ranges of the order and ranked within each; a range starts after
+    the rows of those before it.  No task sees all rows, as it would in a window
+    without partitions.
+    """
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    placed = stored(df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()), name)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return placed.withColumn("_place", within).join(starts, "_range").select(
+        *df.columns, (F.col("_before") + F.col("_place")).alias("rank")
+    )

@@ -26,40 +26,46 @@ def epoch_micros(ts: Column) -> Column:
 
 
 def structuring_detection(
-    df: DataFrame, limit: str = "1000.00", count: int = 5, window_minutes: int = 60, slots_per_window: int = 1
+    df: DataFrame, limit: str = "1000.00", count: int = 5, window_minutes: int = 60, slots_per_window: int = 60
 ) -> DataFrame:
     """Small payments (amount below ``limit``) that close a burst of at least
     ``count`` small payments from the same account within ``window_minutes``.
 
     ``burst`` counts the small payments of the account with ts in
-    (p.ts - window, p.ts], p included.  Rows are bucketed by account and time
-    slot, a slot being 1/``slots_per_window`` of the window; each row is also
-    copied into the next ``slots_per_window`` slots as context, so every
-    trailing window is complete inside one (account, slot) partition.  A
-    dominant account is thereby spread over as many tasks as it has active
-    slots instead of one task holding all its rows; for an account that is
-    dense even within one window, a larger ``slots_per_window`` splits it
-    further at the price of ``slots_per_window + 1`` copies of each small
-    payment.
+    (p.ts - window, p.ts], p included.  It is a running sum: each small payment
+    adds one when it is made and takes one away a window later.  The sum is first
+    taken over slots of 1/``slots_per_window`` of the window, one row per account
+    and slot, and then continued payment by payment within each slot.  So rows of
+    an account meet only within one slot, however dense its windows are.
     """
     if slots_per_window < 1:
         raise ValueError("slots_per_window must be at least 1")
     w = window_minutes * _MICROS_PER_MINUTE
-    width = -(-w // slots_per_window)
     small = df.where(F.col("ts").isNotNull() & (F.col("amount") < F.lit(Decimal(limit))))
     small = small.select("transaction_id", "from_account", "ts", "amount", epoch_micros(F.col("ts")).alias("_t"))
-    small = small.withColumn("_home", F.floor(F.col("_t") / F.lit(width)))
-    copies = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(slots_per_window))).alias("_shift"))
-    both = copies.select(
-        "*", (F.col("_home") + F.col("_shift")).alias("_slot"), (F.col("_shift") == 0).alias("_own")
+    changes = _changes(small, w, -(-w // slots_per_window))
+    slots = changes.groupBy("from_account", "_slot").agg(F.sum("_change").alias("_sum"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("from_account").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slots.select(
+        "from_account", "_slot", (F.col("_first") - 1).alias("_at"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_change")
     )
-    frame = Window.partitionBy("from_account", "_slot").orderBy("_t").rangeBetween(-(w - 1), 0)
-    counted = both.withColumn("burst", F.count("*").over(frame))
-    return counted.where(F.col("_own") & (F.col("burst") >= count)).select(
+    so_far = Window.partitionBy("from_account", "_slot").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = changes.unionByName(carried, allowMissingColumns=True).withColumn("burst", F.sum("_change").over(so_far))
+    return counted.where(F.col("_made") & (F.col("burst") >= count)).select(
         "transaction_id", "from_account", "ts", "amount", "burst"
     )
 
 
+def _changes(small: DataFrame, window: int, width: int) -> DataFrame:
+    """Two rows per payment: it enters the count at its time and leaves it a ``window`` later."""
+    steps = F.array(
+        F.struct(F.col("_t").alias("_at"), F.lit(1).cast("long").alias("_change"), F.lit(True).alias("_made")),
+        F.struct((F.col("_t") + window).alias("_at"), F.lit(-1).cast("long").alias("_change"), F.lit(False).alias("_made")),
+    )
+    both = small.select("transaction_id", "from_account", "ts", "amount", F.inline(steps))
+    return both.withColumn("_slot", F.expr(f"_at div {width}"))
+
+
 def counterparties(df: DataFrame) -> DataFrame:
     """Per sending account: ``payments`` (rows) and ``receivers`` (distinct
     non-null receiving accounts).

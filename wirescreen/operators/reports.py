@@ -135,13 +135,15 @@ def ledger_duplicates(ledger: DataFrame) -> DataFrame:
     last save time, and the status of the latest save (ties broken by the
     greater status).
 
-    Every measure is a mergeable aggregate keyed by the id, so an id saved very
-    often is combined map-side; the version count is planned as a partial
-    de-duplication of (id, row) followed by a count.
+    Saves are counted per id first, from the id column alone; whole rows are read and
+    compared only for the repeated ids.  Every measure is a mergeable aggregate, so an
+    id saved very often is combined map-side.
     """
+    known = ledger.where(F.col("transaction_id").isNotNull())
+    repeated = known.groupBy("transaction_id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("transaction_id")
     row = F.struct(*[F.col(c) for c in ledger.columns])
     latest = F.max(F.struct(F.col("created_at"), F.col("status"))).alias("_latest")
-    agg = ledger.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+    agg = known.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id").agg(
         F.count("*").alias("saves"),
         F.count_distinct(row).alias("versions"),
         F.count_distinct("status").alias("statuses"),
@@ -149,7 +151,7 @@ def ledger_duplicates(ledger: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_saved"),
         latest,
     )
-    return agg.where(F.col("saves") > 1).select(
+    return agg.select(
         "transaction_id", "saves", "versions", "statuses", "first_saved", "last_saved",
         F.col("_latest.status").alias("latest_status"),
     )

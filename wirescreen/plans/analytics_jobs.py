@@ -14,9 +14,9 @@ from wirescreen.session import checkpoint_root
 
 
 def structuring_detection(spark: SparkSession, data_dir: str, limit: str = "1000.00", count: int = 5,
-                          window_minutes: int = 60, slots_per_window: int = 1) -> DataFrame:
+                          window_minutes: int = 60, slots_per_window: int = 60) -> DataFrame:
     """Small payments closing a burst of at least ``count`` within the window;
-    ``slots_per_window`` splits a dense account's window over more tasks."""
+    ``slots_per_window`` says how finely a dense account's payments are split over tasks."""
     return A.structuring_detection(inputs.payments(spark, data_dir), limit, count, window_minutes, slots_per_window)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen import constants as C
+from wirescreen.functions.plan import ranked
 from wirescreen.operators import enrich as E
 from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
@@ -126,8 +127,8 @@ def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sending banks ranked by euro volume, with directory name and flagged count.
 
     Aggregated per BIC key first (partial aggregation absorbs a dominant bank);
-    the bank names join the small aggregate, and the ranking runs over one row
-    per bank (a table bounded by the number of sending banks).
+    the bank names join the aggregate.  Sending BICs are free text and may be many, so
+    they are ranked in ranges.
     """
     s = S.screen_payments(inputs.payments(spark, data_dir))
     s = s.withColumn("bic_key", bank_source.bic_key(F.col("from_bic")))
@@ -138,9 +139,9 @@ def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dim = bank_source.bank_dimension(inputs.banks(spark, data_dir)).select("bic_key", F.col("bank_name").alias("bank"))
     joined = agg.join(dim, "bic_key", "left")
-    w = Window.orderBy(F.col("volume_eur").desc(), F.col("bic_key").asc_nulls_first())
-    return joined.select(
-        "bic_key", "bank", "payments", "volume_eur", "flagged", F.row_number().over(w).cast("int").alias("rank")
+    order = [F.col("volume_eur").desc(), F.col("bic_key").asc_nulls_first()]
+    return ranked(joined, order, "bank-exposure").select(
+        "bic_key", "bank", "payments", "volume_eur", "flagged", F.col("rank").cast("int")
     )
 
 

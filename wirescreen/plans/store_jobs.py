@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirescreen import schemas
-
+from wirescreen.functions.plan import stored
 from wirescreen.operators import messages as M
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
@@ -142,28 +142,24 @@ def screen_ledger_backfill(spark: SparkSession, data_dir: str, now=None, out: st
     """Screen the stored ledger with the default rules and then the user rules.
 
     Writes screenings, alerts and quarantine (null rule input, or a user rule
-    with an unknown outcome) and returns the screenings.
+    with an unknown outcome) and returns the screenings.  Every rule is evaluated
+    once per payment; the three tables are written from the stored outcome.
     """
     path = _out(spark, out, "backfill")
     stamp = inputs.now_column(now)
-    rules_df = inputs.rules(spark, data_dir)
-    user = S.rules_from_table(rules_df)
+    user = S.rules_from_table(inputs.rules(spark, data_dir))
     every = S.default_rules() + user
+    reason = F.when(S.null_inputs(), S.NULL_RULE_INPUT).when(S.any_unknown(user), S.NULL_RULE_OUTCOME)
     pays = inputs.payments(spark, data_dir)
-    screenable = S.screenable(pays)
-    unknown = S.any_unknown(user)
-    good = screenable.where(~unknown)
-    bad_inputs = S.quarantined_inputs(pays)
-    bad_outcomes = screenable.where(unknown).withColumn("reason", F.lit(S.NULL_RULE_OUTCOME))
-    screened = S.with_alerts(good, every).withColumn("fraud_reasons", S.reasons_column(every))
-    screened = screened.withColumn("fraudulent", F.size("fraud_reasons") > 0)
-    sinks.write_screenings(screened.drop("alerts"), f"{path}/screenings", stamp, batch_id)
-    alerts = screened.select("*", F.explode("alerts").alias("_a")).select("*", "_a.*").drop("_a", "alerts")
-    alerts = alerts.withColumn(
+    judged = stored(S.with_alerts(pays, every).withColumns({"fraud_reasons": S.reasons_column(every), "reason": reason}), "judged")
+    screened = judged.where(F.col("reason").isNull()).withColumn("fraudulent", F.size("fraud_reasons") > 0)
+    sinks.write_screenings(screened, f"{path}/screenings", stamp, batch_id)
+    alerts = screened.select("*", F.inline("alerts")).withColumn(
         "details",
         F.concat(F.lit("Transaction "), F.col("transaction_id"), F.lit(" triggered fraud rule: "), F.col("rule_name")),
     ).withColumn("alert_time", stamp.cast("timestamp_ntz"))
     sinks.write_alerts(alerts, f"{path}/alerts", batch_id)
-    sinks.write_quarantine(bad_inputs.unionByName(bad_outcomes), f"{path}/quarantine", "screen", stamp, batch_id)
-    stored = sinks.read_sink(spark, f"{path}/screenings", sinks.SCREENING_TABLE_SCHEMA)
-    return stored.select("transaction_id", "created_at", "fraudulent", "fraud_reasons")
+    aside = judged.where(F.col("reason").isNotNull()).drop("alerts", "fraud_reasons")
+    sinks.write_quarantine(aside, f"{path}/quarantine", "screen", stamp, batch_id)
+    screenings = sinks.read_sink(spark, f"{path}/screenings", sinks.SCREENING_TABLE_SCHEMA)
+    return screenings.select("transaction_id", "created_at", "fraudulent", "fraud_reasons")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import stored
@@ -106,9 +106,8 @@ def validation_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     BIC match key and exact reason, and the reason's share of the bank's
     messages, to find banks whose messages are often malformed.
 
-    Both the per-(bank, reason) counts and the per-bank totals are partial then
-    final aggregates; the totals (one row per bank) are joined to the counts, so
-    no task holds all of one bank's messages.
+    Messages are validated and counted once, per bank and reason; a bank's total is
+    the sum of its counts, one row per reason.
     """
     v = validated_events(spark, data_dir).select(
         bank_source.bic_key(F.col("from_bic")).alias("bic_key"), "transaction_id", "validation_reason"
@@ -116,12 +115,8 @@ def validation_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = v.groupBy("bic_key", "validation_reason").agg(
         F.count("*").alias("messages"), F.count_distinct("transaction_id").alias("payments")
     )
-    totals = v.groupBy("bic_key").agg(F.count("*").alias("_bank_messages"))
-    joined = counts.join(totals, counts.bic_key.eqNullSafe(totals.bic_key), "inner").drop(totals.bic_key)
-    return joined.select(
-        "bic_key", "validation_reason", "messages", "payments",
-        (F.col("messages") / F.col("_bank_messages")).alias("share"),
-    )
+    total = F.sum("messages").over(Window.partitionBy("bic_key"))
+    return counts.select("bic_key", "validation_reason", "messages", "payments", (F.col("messages") / total).alias("share"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, lag: str = "1 hour") -> DataFrame:
@@ -137,18 +132,21 @@ def late_arrivals(spark: SparkSession, data_dir: str, lag: str = "1 hour") -> Da
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records repeating an earlier record's key and value (null equal to null).
 
-    The first offset per (key, value) comes from a partial-then-final aggregate,
-    so a very large group is combined map-side instead of landing in one task;
-    only groups seen more than once are joined back.
+    Hashes of all records are counted first.  Only records whose hash occurs more
+    than once are then compared in full, so the messages of all others stay where they
+    were read, and two records with one hash by chance are still told apart.
     """
     raw = inputs.raw_events(spark, data_dir, balanced=False).select("event_offset", "event_key", "event_value")
+    raw = raw.withColumn("_hash", F.xxhash64("event_key", "event_value"))
+    repeated = raw.groupBy("_hash").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_hash")
+    raw = raw.join(repeated, "_hash", "left_semi")
     groups = (
-        raw.groupBy("event_key", "event_value")
+        raw.groupBy("_hash", "event_key", "event_value")
         .agg(F.min("event_offset").alias("first_offset"), F.count("*").alias("_n"))
         .where(F.col("_n") > 1)
-        .select(F.col("event_key").alias("_k"), F.col("event_value").alias("_v"), "first_offset")
+        .select(F.col("_hash").alias("_h"), F.col("event_key").alias("_k"), F.col("event_value").alias("_v"), "first_offset")
     )
-    cond = raw.event_key.eqNullSafe(groups._k) & raw.event_value.eqNullSafe(groups._v)
+    cond = (F.col("_hash") == F.col("_h")) & F.col("event_key").eqNullSafe(F.col("_k")) & F.col("event_value").eqNullSafe(F.col("_v"))
     joined = raw.join(groups, cond, "inner")
     return joined.where(F.col("event_offset") > F.col("first_offset")).select("event_offset", "first_offset", "event_key")
 
