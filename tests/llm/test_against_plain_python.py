@@ -7,13 +7,14 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import floor, isfinite, log10
 
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from wirescreen.llm import queries
+from wirescreen.llm import class_lm, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t)
@@ -180,3 +181,23 @@ def test_predicted_languages(spark, folder, docs):
         if r.held_out and d.lang is not None and r.lang_pred != "und":
             right.append(r.lang_pred == d.lang)
     assert sum(right) >= 0.95 * len(right)
+
+
+def test_scores_do_not_depend_on_which_words_are_common(spark, folder):
+    docs = queries.documents(spark, folder)
+    model = class_lm.train_class_model(docs.where("doc_id % 3 > 0"))
+    known = rows(class_lm.score_documents(docs.dropDuplicates(["doc_id"]), model))
+    few = dict(list(model.common.items())[:20])
+    joined = rows(class_lm.score_documents(docs.dropDuplicates(["doc_id"]), replace(model, common=few)))
+    assert known.keys() == joined.keys()
+    for key, r in known.items():
+        assert joined[key].n_known == r.n_known
+        assert joined[key].score == pytest.approx(r.score) and joined[key].base_score == pytest.approx(r.base_score)
+
+
+def test_common_words_are_the_most_frequent_whole_steps(spark):
+    counts = {b"the": 1000, b"of": 400, b"a": 400, b"cat": 3, b"dog": 3, b"emu": 1}
+    vocabulary = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    assert list(class_lm.common_words(vocabulary)) == [b"the", b"a", b"of", b"cat", b"dog", b"emu"]
+    assert class_lm.common_words(vocabulary, 4) == {b"the": 1000, b"a": 400, b"of": 400}
+    assert class_lm.common_words(vocabulary.limit(0)) == {}

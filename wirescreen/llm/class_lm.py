@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark import TaskContext
@@ -18,7 +19,7 @@ from wirescreen.llm.batches import map_rows
 # Clustered as units: the most frequent words, the endings of all others, and the end of a text.
 OWN, ENDINGS = 767, 256
 UNITS, END = OWN + ENDINGS + 1, OWN + ENDINGS
-# Words whose counts go to every task; the others' counts are joined.
+# At most so many words' counts go to every task; the others' counts are joined.
 COMMON = 400_000
 ADDED = 0.1  # to every word's count
 FLUSH = 500_000
@@ -103,6 +104,21 @@ class ClassModel:
     documents: int
 
 
+def common_words(vocabulary: DataFrame, most: int = COMMON) -> dict[bytes, int]:
+    """Counts of the most frequent words, in order of frequency.
+
+    Words are taken by steps of their count's logarithm, as many whole steps as hold
+    ``most`` words together.  So no task has to sort or pass on the whole vocabulary.
+    """
+    step = F.floor(8 * F.log2("n"))
+    sizes = sorted(vocabulary.groupBy(step.alias("step")).count().collect(), reverse=True)  # a few hundred rows
+    whole = [s for (s, _), upto in zip(sizes, accumulate(n for _, n in sizes)) if upto <= most]
+    if not whole:
+        return {}
+    top = vocabulary.where(step >= whole[-1]).toArrow()
+    return dict(sorted(zip(top["word"].to_pylist(), top["n"].to_pylist()), key=lambda x: (-x[1], x[0])))
+
+
 def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 100, prior: float = 20.0) -> ClassModel:
     """Learn from all texts of ``docs``: counts of every word, and of all neighbouring units.
 
@@ -122,8 +138,7 @@ def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 10
 
     counted = map_rows(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = stored(counted, "vocabulary")
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
-    common = {w: n for w, n in zip(top["word"].to_pylist(), top["n"].to_pylist())}
+    common = common_words(vocabulary)
     units = {w: i for i, w in enumerate(list(common)[:OWN])}
 
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
