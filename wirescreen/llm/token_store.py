@@ -37,9 +37,16 @@ BLOCK_BYTES = 1 << 20
 BLOCKS = "part int, block int, before long, dictionary_hash string, doc_ids array<long>, ends array<int>, tokens array<int>, frames binary"
 
 
-def train_dictionary(docs: DataFrame, content: str, text_col: str) -> bytes:
-    """A dictionary from the ids of a bounded sample; empty if there is too little to learn from."""
-    rows = docs.where(F.length(text_col) > 0).select(F.substring(text_col, 1, SAMPLE_BYTES), F.xxhash64(text_col).alias("h"))
+def train_dictionary(docs: DataFrame, content: str, id_col: str, text_col: str) -> bytes:
+    """A dictionary from the ids of a bounded sample; empty if there is too little to learn from.
+
+    Documents are drawn by a hash at a rate that leaves about twice the sample, so tasks
+    send the driver no more of a large corpus than of a small one.
+    """
+    order = F.xxhash64(id_col, text_col)
+    rate = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    drawn = docs.where((F.length(text_col) > 0) & (F.pmod(order, F.lit(1 << 30)) <= int(rate * (1 << 30))))
+    rows = drawn.select(F.substring(text_col, 1, SAMPLE_BYTES), order.alias("h"))
     texts = [r[0] for r in rows.orderBy("h").limit(SAMPLE_DOCUMENTS).collect()]
     encode = encoder(content).encode
     samples = [encode(t)[:SAMPLE_BYTES] for t in texts]
@@ -62,7 +69,7 @@ def write_tokens(
     repeat an id in order of their text).  A null text counts as empty.
     """
     spark, content = docs.sparkSession, read_tokenizer(tokenizer)
-    dictionary, end = train_dictionary(docs, content, text_col), end_id.to_bytes(4, "little")
+    dictionary, end = train_dictionary(docs, content, id_col, text_col), end_id.to_bytes(4, "little")
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "hash string, content binary").write.parquet(f"{path}/dictionary")
 
