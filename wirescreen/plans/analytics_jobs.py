@@ -57,7 +57,7 @@ def fraud_model_holdout_auc(spark: SparkSession, data_dir: str, holdout: float =
 def sender_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sending account: payments, euro volume, payments flagged by
     the default rules and their share, distinct receivers, and the largest
-    structuring burst (0 when none).
+    structuring burst (0 when none).  A payment without a currency has no euro value.
 
     Every part is an aggregate keyed by the account (partial then final), so the
     joins meet one row per account on each side and a dominant sender never
@@ -67,7 +67,7 @@ def sender_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = S.screen_payments(pays).select("from_account", "fraudulent")
     base = pays.groupBy("from_account").agg(
         F.count("*").alias("payments"),
-        F.sum(S.amount_eur(F.col("amount"), F.col("currency"))).cast("decimal(38,4)").alias("volume_eur"),
+        F.sum(F.when(F.col("currency").isNotNull(), S.amount_eur(F.col("amount"), F.col("currency")))).cast("decimal(38,4)").alias("volume_eur"),
         F.count_distinct("to_account").alias("receivers"),
     )
     flagged = screened.groupBy("from_account").agg(F.count_if(F.col("fraudulent")).alias("flagged"))

@@ -1,7 +1,7 @@
 WITH base AS (
   SELECT from_account, count(*) AS payments,
     CAST(sum(CAST(amount * CASE upper(currency) WHEN 'USD' THEN 0.85 WHEN 'GBP' THEN 1.15 WHEN 'CHF' THEN 0.92 ELSE 1 END
-             AS DECIMAL(22,4))) AS DECIMAL(38,4)) AS volume_eur,
+             AS DECIMAL(22,4))) FILTER (WHERE currency IS NOT NULL) AS DECIMAL(38,4)) AS volume_eur,
     count(DISTINCT to_account) AS receivers
   FROM wire_payments GROUP BY from_account
 ), flagged AS (
