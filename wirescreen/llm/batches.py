@@ -9,31 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-# Rows handed on at once; bounds the memory of one output batch.
-OUT_ROWS = 5_000
+# Rows that are Python objects at once, on the way in and out: whole texts take several
+# times their size as strings.
+IN_ROWS, OUT_ROWS = 500, 2_000
+# Most rows of an Arrow batch, which the executor and its worker both hold.
+BATCH_ROWS, BATCH_SETTING = 2_000, "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType) -> DataFrame:
     """``rows`` turns an iterator over the tuples of one partition into output tuples.
 
     Columns are taken and returned by position.  Input and output move in Arrow
-    batches, so a partition is never held as a whole.
+    batches, so a partition is never held as a whole.  Where the session allows batches
+    of more than ``BATCH_ROWS`` rows, its setting is lowered to that.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, BATCH_ROWS)
     out = _parse_datatype_string(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready: list[tuple] = []
-        for row in rows(t for b in batches for t in zip(*(c.to_pylist() for c in b.columns))):
+        for row in rows(_tuples(batches)):
             ready.append(row)
             if len(ready) >= OUT_ROWS:
                 yield _batch(ready, arrow)
                 ready = []
         if ready:
             yield _batch(ready, arrow)
+        pa.default_memory_pool().release_unused()  # the worker lives on, idle or with other work
 
     return df.mapInArrow(run, out)
 
 
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, IN_ROWS):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, IN_ROWS).columns))
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

@@ -15,7 +15,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # in it, the letters and digits that patterns mean are the ones below.
 PLAIN = re.compile(r" ?[\n\x21-\x7e\xc0-\xff]*")
 LETTERS, DIGITS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9"
-CACHE = 400_000
+CACHE = 250_000
 PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 
