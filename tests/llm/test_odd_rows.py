@@ -163,6 +163,33 @@ def test_licence_wordings(spark):
     assert found[1] == found[2] == "Apache-2.0" and found[5] == "CC-BY-SA-4.0" and 4 not in found
 
 
+def test_licence_statements_in_other_words_and_inside_paragraphs(spark):
+    around = "The harbour office opens at nine and closes at five on most days of the year. " * 20
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License " \
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = [  # made up for the test
+        ("Licensed under the MIT License.", {"MIT"}),
+        ("Licensed under the Apache License 2.0", {"Apache-2.0"}),
+        ("Copyright 2024 Jane Doe. Licensed under CC BY 4.0.", {"CC-BY-4.0"}),
+        (around + "This text is licensed under the MIT License. " + around, {"MIT"}),
+        (gnu.format("", 3), {"GPL-3.0"}),
+        (gnu.format("", 2), {"GPL-2.0"}),
+        (gnu.format("Lesser ", 3), {"LGPL-3.0"}),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", {"MIT", "Apache-2.0"}),
+        ("// SPDX-License-Identifier: BSD-3-Clause", {"BSD-3-Clause"}),
+        ("you may not use this file except in compliance with the License.", {"Apache-2.0"}),
+        ("Licensed under the Apache License, Version 1.1.", set()),
+        ("Licensed under CC BY-SA 3.0.", set()),
+        ("This program is free software: you can redistribute it and/or modify", set()),  # which version?
+        ("You need permission to use this software on the ferry.", set()),
+        (around + "You need a driving licence and the permission of the owner. " + around, set()),
+    ]
+    found = {i: set() for i in range(len(cases))}
+    for r in scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert [(t[:60], found[i]) for i, (t, _) in enumerate(cases)] == [(t[:60], names) for t, names in cases]
+
+
 def test_equal_scores_go_to_the_smaller_id_and_bad_vectors_stay_out(spark):
     rows = [(i, [1, 2]) for i in range(10)] + [(20, None), (21, [1, None]), (22, []), (23, [9, 9, 9])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")

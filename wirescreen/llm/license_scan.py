@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -16,7 +17,11 @@ from wirescreen.llm.batches import map_rows
 # Lines with one of these words are worth compressing.
 CANDIDATE = r"(?i)licen[sc]|copyright|copyleft|warrant|permission|redistribut|public domain|creative commons|\bCC[ -]BY|\bCC0"
 
-# Short notices and opening passages of common licences, by SPDX identifier.
+# Short notices, standard notices and opening passages of common licences, by SPDX identifier.
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -26,63 +31,138 @@ TEMPLATES = [
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Licensed under the ISC License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", GNU_NOTICE.format("General Public License", 3)),
+    ("GPL-3.0", "Licensed under the GPL v3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", GNU_NOTICE.format("General Public License", 2)),
+    ("GPL-2.0", "Licensed under the GPL v2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", GNU_NOTICE.format("Lesser General Public License", 3)),
+    ("LGPL-3.0", "Licensed under the LGPL v3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", GNU_NOTICE.format("Affero General Public License", 3)),
+    ("AGPL-3.0", "Licensed under the AGPL v3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the MPL 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
-
-
-def words_of(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
-
-
-def wording_differences(block: str, template: str) -> tuple[list[str], list[str]]:
-    """Words of ``block`` that are not the template's, and the template's that it lacks.
-
-    A long template may continue before and after the block: only what lies between the
-    first and the last common word counts as lacking.
-    """
-    ours, theirs = words_of(block), words_of(template)
-    steps = [s for s in SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes() if s[0] != "equal"]
-    added = [w for _, a, b, _, _ in steps for w in ours[a:b]]
-    whole = len(theirs) > 2 * len(ours)
-    lacking = [w for _, _, _, a, b in steps if not (whole and (a == 0 or b == len(theirs))) for w in theirs[a:b]]
-    return added, lacking
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(TEMPLATES)]
+
+# Words that tell licences, their versions and their variants apart; numbers do so too.
+TELLING = set(
+    "apache mit bsd isc gnu gpl lgpl agpl lesser affero mozilla mpl cc creative sa nc nd sharealike noncommercial noderivatives".split()
+)
+WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+PIECE = 5  # a shorter line is too little to know a longer notice by
+
+
+def words_of(text: str) -> list[tuple[str, int, int]]:
+    """Lower-case words and numbers with their places; 2.0 is 2, and the v of v2 is left out."""
+    found = ((m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text))
+    short = ((re.sub(r"(\.0+)+$", "", w) if w[0].isdigit() else re.sub(r"(?<=gpl)v$", "", w), a, b) for w, a, b in found)
+    return [x for x in short if x[0] != "v"]
+
+
+def tells(word: str) -> bool:
+    return word in TELLING or word[0].isdigit()
+
+
+class Template:
+    """Words of a licence's wording, and where a text comes closest to them."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.text, self.words = name, text, [w for w, _, _ in words_of(text)]
+        self.known, self.telling = set(self.words), {w for w in self.words if tells(w)}
+        self.matcher = SequenceMatcher(None, autojunk=False)
+        self.matcher.set_seq2(self.words)
+
+    def closest(self, ours: list[str], max_changed: float) -> tuple[int, int, int, list[str], list[str]] | None:
+        """``(common words, first, end, added words, lacking words)`` of the span of ``ours``
+        that states this licence.
+
+        The span has all words that tell the licence and none that tells another, and at
+        least half of the template.  Or all of ``ours`` is a piece of a longer notice, with at
+        most ``max_changed`` of its words changed; what the notice has before and after isn't lacking.
+        """
+        hits = [w in self.known for w in ours]
+        piece = PIECE <= len(ours) < len(self.words) and sum(hits) >= (1 - max_changed) * len(ours)
+        if not piece and (2 * sum(hits) < len(self.words) or not self.telling <= set(ours)):
+            return None
+        first, width = 0, 2 * len(self.words)
+        if len(ours) > width:  # the densest part of a long text
+            upto = [0, *accumulate(h * (4 if tells(w) else 1) for h, w in zip(hits, ours))]
+            first = max(range(len(ours) - width + 1), key=lambda i: upto[i + width] - upto[i])
+        part = ours[first : first + width]
+        self.matcher.set_seq1(part)
+        runs, end = [], None
+        for m in self.matcher.get_matching_blocks()[:-1]:
+            if end is None or m.a - end > len(self.words) // 2 or any(map(tells, part[end : m.a])):
+                runs.append([])
+            runs[-1].append(m)
+            end = m.a + m.size
+        if not runs:
+            return None
+        run = max(runs, key=lambda r: sum(m.size for m in r))
+        common, a, b = sum(m.size for m in run), run[0].a, run[-1].a + run[-1].size
+        added, lacking = [], []
+        for m, n in zip(run, run[1:]):
+            added += part[m.a + m.size : n.a]
+            lacking += self.words[m.b + m.size : n.b]
+        if piece and len(part) - common + len(lacking) <= max_changed * len(part) and (self.telling <= set(part) or not any(map(tells, part))):
+            return common, first + a, first + b, added, lacking
+        lacking = self.words[: run[0].b] + lacking + self.words[run[-1].b + run[-1].size :]
+        if 2 * common < len(self.words) or any(map(tells, lacking)):
+            return None
+        return common, first + a, first + b, added, lacking
 
 
 class TemplateScan:
-    """Compresses blocks alone and with each template as a raw dictionary."""
+    """Finds the spans of a text that come closest to templates, and compresses each alone
+    and with its template as a raw dictionary."""
 
-    def __init__(self, templates: list[tuple[str, str]], min_gain: float, max_changed: float, ranked: int = 4):
-        self.templates, self.min_gain, self.max_changed, self.ranked = templates, min_gain, max_changed, ranked
+    def __init__(self, templates: list[tuple[str, str]], min_gain: float, max_changed: float):
+        self.templates, self.min_gain, self.max_changed = [Template(*t) for t in templates], min_gain, max_changed
         plain = dict(level=19, write_content_size=False, write_checksum=False, write_dict_id=False)
         params = zstandard.ZstdCompressionParameters.from_level(plain.pop("level"), source_size=1 << 12, **plain)
         raw = lambda t: zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.alone = zstandard.ZstdCompressor(compression_params=params)
         self.helped = [zstandard.ZstdCompressor(compression_params=params, dict_data=raw(t)) for _, t in templates]
 
-    def find(self, block: str) -> tuple | None:
-        """``(licence, bytes alone, bytes with its template, added words, lacking words)``."""
-        data = block.lower().encode()
-        alone = len(self.alone.compress(data))
-        sizes = [len(c.compress(data)) for c in self.helped]
-        best = None
-        for i in sorted(range(len(sizes)), key=sizes.__getitem__)[: self.ranked]:
-            if alone - sizes[i] < self.min_gain * alone:
-                break
-            added, lacking = wording_differences(block, self.templates[i][1])
-            changed = len(added) + len(lacking)
-            if changed <= self.max_changed * len(words_of(block)) and (best is None or changed < best[0]):
-                best = changed, (self.templates[i][0], alone, sizes[i], added, lacking)
-        return best and best[1]
+    def find(self, block: str) -> list[tuple]:
+        """``(licence, bytes alone, bytes with its template, added words, lacking words)`` of
+        each licence stated.  Words that fit several licences equally well state none."""
+        places = words_of(block)
+        ours, fits = [w for w, _, _ in places], []
+        for template, helped in zip(self.templates, self.helped):
+            if near := template.closest(ours, self.max_changed):
+                common, first, end, added, lacking = near
+                stop = places[end][1] if end < len(places) else len(block)
+                data = block[places[first][1] : stop].strip().lower().encode()
+                alone, size = len(self.alone.compress(data)), len(helped.compress(data))
+                if alone - size >= self.min_gain * alone:
+                    fits.append((len(added) + len(lacking) - 2 * common, first, end, (template.name, alone, size, added, lacking)))
+        fits.sort(key=lambda x: x[0])
+        found, used = {}, []
+        for score, first, end, row in fits:
+            if any(first < b and a < end for a, b in used):
+                continue
+            rivals = {r[0] for s, a, b, r in fits if s == score and first < b and a < end}
+            used.append((first, end))
+            if len(rivals) == 1:
+                found.setdefault(row[0], row)
+        return list(found.values())
 
 
 def scan_licenses(
@@ -93,14 +173,14 @@ def scan_licenses(
     min_gain: float = 0.3,
     max_changed: float = 0.1,
 ) -> DataFrame:
-    """One row per line that states a licence: id, ``line`` (from 0), ``statement``,
-    ``license``, ``plain_bytes``, ``template_bytes``, ``added_words``, ``missing_words``.
+    """One row per line and licence that it states: id, ``line`` (from 0), ``statement`` (the
+    line), ``license``, ``plain_bytes``, ``template_bytes``, ``added_words``, ``missing_words``.
 
-    Candidate lines are those with a word of licensing.  Each distinct one is compressed
-    alone and with each template as a dictionary; the templates that save most, and at
-    least ``min_gain`` of the size, are compared word by word.  The one with the fewest
-    differences wins if they are at most ``max_changed`` of the line's words, so that
-    another version or variant of a licence isn't taken for it.
+    Candidate lines are those with a word of licensing.  In each distinct one, the span
+    closest to each template is found, whatever stands around it.  Only words that tell
+    licences apart (names, versions, variants) must agree; other words may differ as long as
+    the template as a dictionary saves at least ``min_gain`` of the span's compressed size.
+    A line that is a piece of a longer notice may differ in ``max_changed`` of its words.
 
     Null and empty texts state nothing.  Rows that repeat an id each give their rows.
     """
@@ -110,8 +190,7 @@ def scan_licenses(
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
         scan = TemplateScan(templates, min_gain, max_changed)
         for (block,) in part:
-            found = scan.find(block)
-            if found:
+            for found in scan.find(block):
                 yield block, *found
 
     known = map_rows(
