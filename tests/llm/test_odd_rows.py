@@ -144,7 +144,7 @@ def test_boilerplate_goes_and_copies_stay(spark):
     menu = "Home | About us | Contact"
     pages = [(i, f"{menu}\nPage {i} says something of its own at some length.", "shop") for i in range(40)]
     pages += [(100 + i, "One whole page, copied many times.", "shop") for i in range(20)]
-    pages += [(200 + i, f"{menu}\nOther {i}", "blog") for i in range(3)]  # too few pages to tell
+    pages += [(200 + i, f"{menu}\nOther {i}", "blog") for i in range(2)]  # too few pages to tell
     got = {r.doc_id: r for r in drop_site_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
     assert got[0].text == "Page 0 says something of its own at some length." and got[0].dropped_lines == 1
     assert got[100].text == "One whole page, copied many times." and got[200].text.startswith(menu)

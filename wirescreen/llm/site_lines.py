@@ -18,16 +18,15 @@ def drop_site_boilerplate(
     host_col: str = "source",
     text_col: str = "text",
     max_ratio: float = 0.05,
-    min_pages: int = 10,
-    min_left: float = 0.5,
+    min_pages: int = 3,
 ) -> DataFrame:
     """``docs`` without the lines that exceed ``max_ratio`` of their host's pages.
 
-    For each host, the pages that contain a line are divided by all its pages.  Lines
-    above the ratio, and on at least ``min_pages`` pages, are dropped from the text;
-    ``n_lines`` and ``dropped_lines`` are added.  A page of which less than
-    ``min_left`` of the characters would be left is not a page with boilerplate but a
-    copy of other pages: it stays whole, for duplicate detection to judge.
+    For each host, the pages that contain a line are divided by all its pages.  Pages
+    with the same lines count as one, so copies don't make their own lines common.  Lines
+    above the ratio, and on at least ``min_pages`` pages, are dropped from every page,
+    however little is left of it; two pages may share a line by chance or as a quotation.
+    ``n_lines`` and ``dropped_lines`` are added.
 
     Pages meet only as counts per host and line, added up before the shuffle, so a host
     with most of the pages is no burden.  On average a page has few lines, so few lines
@@ -41,7 +40,7 @@ def drop_site_boilerplate(
     real = F.filter(lines, lambda x: F.btrim(x, F.lit(" \t\r\x0b\f")) != "")
     pages = docs.where(F.col(host_col).isNotNull()).select(
         F.col(host_col).alias("_host"), F.array_distinct(F.transform(real, line_key)).alias("_keys")
-    )
+    ).distinct()
     totals = pages.groupBy("_host").agg(F.count("*").alias("_pages"))
     counts = pages.select("_host", F.explode("_keys").alias("_key")).groupBy("_host", "_key").agg(F.count("*").alias("_n"))
     common = (
@@ -55,10 +54,10 @@ def drop_site_boilerplate(
     known = docs.drop("n_lines", "dropped_lines").join(stored(common, "site-lines"), F.col(host_col) == F.col("_host"), "left")
     cut = known.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
     rest = F.array_join("_kept", "\n")
-    worth = F.col("_kept").isNotNull() & (F.length(rest) >= min_left * F.length(text_col))
-    dropped = F.when(worth, F.size(lines) - F.size("_kept")).when(F.col(text_col).isNotNull(), 0)
+    common_found = F.col("_kept").isNotNull()
+    dropped = F.when(common_found, F.size(lines) - F.size("_kept")).when(F.col(text_col).isNotNull(), 0)
     return cut.select(
-        *[F.when(worth, rest).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "dropped_lines")],
+        *[F.when(common_found, rest).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "dropped_lines")],
         F.when(F.col(text_col).isNotNull(), F.size(lines)).cast("long").alias("n_lines"),
         dropped.cast("long").alias("dropped_lines"),
     )
