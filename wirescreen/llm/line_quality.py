@@ -14,12 +14,16 @@ from wirescreen.functions.plan import stored
 from wirescreen.llm.batches import map_rows
 
 SYMBOLS = re.compile(rb"[#*$%&|<>]")
+LONG_LINE = 8  # words; such a line does not recur by chance
 
 
 def line_hash(line: bytes) -> int:
-    """Hash (signed) of a line's lower-cased words; zero for a line without words."""
+    """Hash (signed) of a line's lower-cased words; zero for a line without words.
+
+    The lowest bit says whether the line has ``LONG_LINE`` words or more.
+    """
     words = line.lower().split()
-    return xxh64_intdigest(b" ".join(words)) - (1 << 63) if words else 0
+    return (xxh64_intdigest(b" ".join(words)) - (1 << 63)) & ~1 | (len(words) >= LONG_LINE) if words else 0
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -58,8 +62,8 @@ def line_frequency_filter(
 
     Lines are hashed without regard to case and spacing, and the distinct documents
     that hold each are counted per host; copies of one text are one document.  Lines in
-    more than ``max_documents`` documents that are also more than ``max_share`` of the
-    host's are removed.  A document that keeps less than ``min_left`` of its words, or
+    more than ``max_documents`` documents are removed; short ones, which may recur by chance,
+    only if these are also more than ``max_share`` of the host's.  A document that keeps less than ``min_left`` of its words, or
     fails on its own words (fewer than ``min_words``, or more than ``max_repeated`` of
     them in repeated windows), gets ``kept`` false.
 
@@ -69,33 +73,36 @@ def line_frequency_filter(
     """
 
     def line_rows(part: Iterator[tuple]) -> Iterator[tuple]:
-        for host, text in part:
-            body = xxh64_intdigest(text) - (1 << 63)
+        for host, text, body in part:
             yield host, 0, body  # one per document, for the host's total
             for key in {line_hash(x) for x in text.split(b"\n")} - {0}:
                 yield host, key, body
 
     source = docs.select(F.col(id_col), F.col(host_col).cast("string").alias("_host"), F.col(text_col).cast("binary").alias("_text"))
-    hosted = source.where(F.col("_host").isNotNull() & F.col("_text").isNotNull()).select("_host", "_text")
-    seen = map_rows(hosted, line_rows, "host string, key long, body long").distinct()
+    source = source.withColumn("_body", F.xxhash64("_text"))
+    hosted = source.where(F.col("_host").isNotNull() & F.col("_text").isNotNull()).select("_host", "_text", "_body")
+    seen = stored(map_rows(hosted, line_rows, "host string, key long, body long").distinct(), "line-documents")
     counts = stored(seen.groupBy("host", "key").agg(F.count("*").alias("n")).where((F.col("n") > max_documents) | (F.col("key") == 0)), "lines")
     totals = counts.where(F.col("key") == 0).select("host", F.col("n").alias("total"))
-    frequent = (
-        counts.where(F.col("key") != 0)
-        .join(totals, "host")
-        .where((F.col("n") > max_documents) & (F.col("n") > F.lit(max_share) * F.col("total")))
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("frequent"))
+    common = F.col("n") > F.lit(max_share) * F.col("total")
+    often = stored(
+        counts.where(F.col("key") != 0).join(totals, "host").where(common | (F.col("key").bitwiseAND(F.lit(1)) == 1)).select("host", "key", common.alias("common")),
+        "removed-lines",
     )
+    # Few lines can exceed the share, so each host has a short list of them.  The others may
+    # be many: they go only to the documents that have them.
+    frequent = often.where("common").groupBy("host").agg(F.collect_list("key").alias("frequent"))
+    others = seen.join(often.where(~F.col("common")).drop("common"), ["host", "key"])
+    others = others.groupBy(F.col("host").alias("of_host"), "body").agg(F.collect_list("key").alias("own"))
 
     def judge(part: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text, frequent_keys in part:
+        for key, text, frequent_keys, own_keys in part:
             measures = text_measures(text or b"")
             n_words, n_repeat = measures[0], measures[4]
             failed = n_words < min_words or n_repeat > max_repeated * n_words
             left, clean = n_words, text
-            if frequent_keys and text:
-                drop, lines = set(frequent_keys), text.split(b"\n")
+            if (frequent_keys or own_keys) and text:
+                drop, lines = {*(frequent_keys or ()), *(own_keys or ())}, text.split(b"\n")
                 rest = [x for x in lines if line_hash(x) not in drop]
                 if len(rest) < len(lines):
                     clean = b"\n".join(rest)
@@ -104,8 +111,9 @@ def line_frequency_filter(
 
     kind = docs.schema[id_col].dataType.simpleString()
     known = source.join(stored(frequent, "frequent-lines"), F.col("_host") == F.col("host"), "left")
+    known = known.join(stored(others, "document-lines"), (F.col("_host") == F.col("of_host")) & (F.col("_body") == F.col("body")), "left")
     return map_rows(
-        known.select(id_col, "_text", "frequent"),
+        known.select(id_col, "_text", "frequent", "own"),
         judge,
         f"`{id_col}` {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, words_left long, kept boolean, text string",
