@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wirescreen.functions.plan import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-# What is left of a budget at this point is fitted exactly, not greedily.
-EXACT_BUDGET = 1 << 15
+# So many words of a budget, or so many documents of middle size, are fitted exactly, not greedily.
+EXACT_WORDS, EXACT_DOCUMENTS = 1 << 14, 16
+# A whole budget is fitted exactly if that takes no more than so many bits.
+EXACT_BITS = 1 << 28
 
 
 def subset_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -44,23 +46,31 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     as near below as can be.
 
     Every size first gives the same share of its documents, so that the choice looks
-    like the whole; then single documents fill up, the longest first.  The last
-    ``EXACT_BUDGET`` words or so are left for :func:`subset_counts` to fit.
+    like the whole; then single documents fill up, the longest first.  The last words,
+    enough for several documents, are left for :func:`subset_counts` to fit.  If words
+    are still missing and the documents are few, it fits the whole budget instead.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    shared = max(0, budget - EXACT_BUDGET // 2)
+    middle = int(sizes[order := np.argsort(sizes, kind="stable")][np.searchsorted(counts[order].cumsum(), counts.sum() / 2)])
+    spare = max(EXACT_WORDS, EXACT_DOCUMENTS * middle)
+    shared = max(0, budget - spare)
     taken = np.array([int(c) * shared // total for c in counts.tolist()], np.int64)
     left = budget - int((sizes * taken).sum())
-    for i in np.argsort(-sizes, kind="stable"):
-        if left <= EXACT_BUDGET:
-            break
-        if 0 < sizes[i] <= left - EXACT_BUDGET // 2:
-            n = min(int(counts[i] - taken[i]), (left - EXACT_BUDGET // 2) // int(sizes[i]))
-            taken[i] += n
-            left -= n * int(sizes[i])
-    return taken + subset_counts(sizes, counts - taken, min(left, 2 * EXACT_BUDGET))
+    for keep in (spare, 0):  # where only documents much longer than most are left, one may still fit
+        for i in order[::-1]:
+            if left <= 2 * spare:
+                break
+            if 0 < sizes[i] <= left - keep:
+                n = min(int(counts[i] - taken[i]), (left - keep) // int(sizes[i]))
+                taken[i] += n
+                left -= n * int(sizes[i])
+    taken += subset_counts(sizes, counts - taken, min(left, 2 * spare))
+    lots = sum(int(c).bit_length() for c in counts.tolist())
+    if int((sizes * taken).sum()) < budget and lots * budget <= EXACT_BITS:
+        return subset_counts(sizes, counts, budget)
+    return taken
 
 
 def mix_sources(
