@@ -6,7 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import numpy as np
 from pyspark import TaskContext
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from wirescreen.functions.plan import stored
 from wirescreen.llm.batches import map_rows
 
-# Clustered as units: the most frequent words, the endings of all others, and the end of a text.
+# Units of exchange clustering: the most frequent words, the endings of all others, and the end
+# of a text.  Every other word then gets the class that fits its neighbours best; only words
+# never seen in training keep that of their ending.
 OWN, ENDINGS = 767, 256
 UNITS, END = OWN + ENDINGS + 1, OWN + ENDINGS
 # At most so many words' counts go to every task; the others' counts are joined.
 COMMON = 400_000
 ADDED = 0.1  # to every word's count
 FLUSH = 500_000
+NEIGHBOURS = 2_000_000  # words whose neighbours are added up at once
+PLACED = 4_096  # words that get their class at once
 
 
 class UnitOf(dict):
@@ -93,10 +97,9 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.nd
 
 @dataclass
 class ClassModel:
-    vocabulary: DataFrame  # word binary, n long: all training words
-    common: dict[bytes, int]  # counts of the most frequent ones
-    units: dict[bytes, int]
-    classes: np.ndarray  # by unit
+    vocabulary: DataFrame  # word binary, n long, class int: all training words
+    common: dict[bytes, int]  # of the most frequent ones: n times the number of classes, plus class
+    endings: np.ndarray  # classes of unseen words, by ending
     steps: np.ndarray  # log10 of the next class's probability, by class
     spread: np.ndarray  # log10 of what a word's count is divided by, by class
     tokens: int
@@ -104,8 +107,15 @@ class ClassModel:
     documents: int
 
 
-def common_words(vocabulary: DataFrame, most: int = COMMON) -> dict[bytes, int]:
-    """Counts of the most frequent words, in order of frequency.
+def transitions(between: np.ndarray, prior: float) -> np.ndarray:
+    """log10 of the next class's probability, from counts of neighbouring classes."""
+    size = between.sum(0)
+    overall = (size + ADDED) / (size + ADDED).sum()
+    return np.log10((between + prior * overall) / (between.sum(1, keepdims=True) + prior))
+
+
+def common_words(vocabulary: DataFrame, most: int = COMMON, value: str = "n") -> dict[bytes, int]:
+    """Counts (or another ``value``) of the most frequent words, in order of frequency.
 
     Words are taken by steps of their count's logarithm, as many whole steps as hold
     ``most`` words together.  So no task has to sort or pass on the whole vocabulary.
@@ -115,12 +125,111 @@ def common_words(vocabulary: DataFrame, most: int = COMMON) -> dict[bytes, int]:
     whole = [s for (s, _), upto in zip(sizes, accumulate(n for _, n in sizes)) if upto <= most]
     if not whole:
         return {}
-    top = vocabulary.where(step >= whole[-1]).toArrow()
-    return dict(sorted(zip(top["word"].to_pylist(), top["n"].to_pylist()), key=lambda x: (-x[1], x[0])))
+    top = vocabulary.where(step >= whole[-1]).select("word", "n", F.expr(value).alias("value")).toArrow()
+    rows = sorted(zip(top["word"].to_pylist(), top["n"].to_pylist(), top["value"].to_pylist()), key=lambda x: (-x[1], x[0]))
+    return {word: x for word, _, x in rows}
+
+
+def place_words(texts: DataFrame, units: dict[bytes, int], of: np.ndarray, between: np.ndarray, prior: float) -> DataFrame:
+    """``(word, n, class)`` of every word without a unit of its own: the class that makes the
+    word's neighbours in all texts most likely.
+
+    Tasks send each word's counts of neighbouring classes, added up over many texts; they
+    meet sorted by word, so no task holds more than a few thousand words' counts.
+    """
+    classes, steps = len(between), transitions(between, prior)
+    free = classes - 1  # the end of a text has the last class to itself
+    fit = np.vstack([steps[:, :free], steps[:free].T])  # by class before, then by class after
+    weight = np.log10(between.sum(0)[:free] + ADDED)
+
+    def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
+        unit, number, codes, held = UnitOf(units), {}, [], 0
+
+        def added_up() -> Iterator[tuple]:
+            code, n = np.unique(np.concatenate(codes), return_counts=True)
+            word, near = np.divmod(code, 2 * classes)
+            data, ends = np.stack([near, n], 1).astype(np.uint32).tobytes(), np.searchsorted(word, np.arange(len(number)), "right") * 8
+            return ((w, data[a:b]) for w, a, b in zip(number, [0, *ends.tolist()], ends.tolist()))
+
+        for (text,) in part:
+            words = words_of(text)
+            found = np.array([END, *map(unit.__getitem__, words), END])
+            at, path = np.flatnonzero(found[1:-1] >= OWN), of[found]
+            if len(at):
+                own = np.array([number.setdefault(words[i], len(number)) for i in at.tolist()]) * 2 * classes
+                codes += [own + path[at], own + classes + path[at + 2]]
+                held += len(at)
+            if held > NEIGHBOURS:
+                yield from added_up()
+                number, codes, held = {}, [], 0
+        if held:
+            yield from added_up()
+
+    def place(part: Iterator[tuple]) -> Iterator[tuple]:
+        words, which, data = [], [], []
+
+        def placed() -> Iterator[tuple]:
+            near, n = np.frombuffer(b"".join(data), np.uint32).reshape(-1, 2).T.astype(np.int64)
+            row = np.repeat(which, [len(x) // 8 for x in data])
+            counts = np.bincount(row * 2 * classes + near, n, len(words) * 2 * classes).reshape(len(words), -1)
+            total = counts[:, :classes].sum(1)
+            best = (counts @ fit - total[:, None] * weight).argmax(1)
+            return zip(words, total.astype(np.int64).tolist(), best.tolist())
+
+        for word, counts in part:
+            if not words or word != words[-1]:
+                if len(words) == PLACED:
+                    yield from placed()
+                    words, which, data = [], [], []
+                words.append(word)
+            which.append(len(words) - 1)
+            data.append(counts)
+        if words:
+            yield from placed()
+
+    near = map_rows(texts, neighbours, "word binary, near binary").repartition("word").sortWithinPartitions("word")
+    return map_rows(near, place, "word binary, n long, class int")
+
+
+def class_paths(docs: DataFrame, vocabulary: DataFrame, common: dict[bytes, int], endings: np.ndarray, classes: int) -> DataFrame:
+    """The classes of each text's words, for ``docs`` of a key and a text (binary).
+
+    Result: the key, ``path`` (16-bit classes), ``counts`` (sum of the logs of common words'
+    counts), ``places`` of rarer words, and ``known``: ``[index in places, class, n]`` of those
+    in the vocabulary.  The tasks know common words; rarer ones leave as rows and meet
+    theirs in a join, where no word is frequent enough to weigh.
+    """
+    key, text = docs.columns
+
+    def rows(part: Iterator[tuple]) -> Iterator[tuple]:
+        first = TaskContext.get().partitionId() << 40
+        for i, (name, body) in enumerate(part):
+            words = words_of(body)
+            n, path = np.divmod(np.fromiter(map(common.get, words, repeat(-1)), np.int64, len(words)), classes)
+            places = np.flatnonzero(n < 0)
+            rare = [words[j] for j in places.tolist()]
+            path[places] = [endings[zlib.crc32(w[-3:]) % ENDINGS] for w in rare]
+            n[places] = 0
+            yield first + i, name, path.astype(np.int16).tobytes(), float(np.log10(n + ADDED).sum()), places.tolist(), rare
+
+    kind = docs.schema[key].dataType.simpleString()
+    found = stored(map_rows(docs, rows, f"_row long, `{key}` {kind}, path binary, counts double, places array<int>, rare array<binary>"), "paths")
+    rare = found.select("_row", F.posexplode("rare").alias("at", "word")).join(vocabulary, "word")
+    known = rare.groupBy("_row").agg(F.collect_list(F.array(F.col("at").cast("long"), F.col("class").cast("long"), "n")).alias("known"))
+    return found.drop("rare").join(known, "_row", "left").select(key, "path", "counts", "places", "known")
+
+
+def full_path(path: bytes, places: list[int], known: list[list[int]] | None) -> np.ndarray:
+    """The classes of a text's words, with those that the join has found."""
+    classes = np.frombuffer(path, np.int16).astype(np.int64)
+    for at, own, _ in known or ():
+        classes[places[at]] = own
+    return classes
 
 
 def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 100, prior: float = 20.0) -> ClassModel:
-    """Learn from all texts of ``docs``: counts of every word, and of all neighbouring units.
+    """Learn from all texts of ``docs``: counts and a class of every word, and counts of all
+    neighbouring classes.
 
     The next class's probability mixes its frequency after this class with its overall
     frequency, which weighs as much as ``prior`` observations.
@@ -138,8 +247,8 @@ def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 10
 
     counted = map_rows(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = stored(counted, "vocabulary")
-    common = common_words(vocabulary)
-    units = {w: i for i, w in enumerate(list(common)[:OWN])}
+    own = list(common_words(vocabulary).items())[:OWN]
+    units = {w: i for i, (w, _) in enumerate(own)}
 
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
         unit, pairs, line = UnitOf(units), np.zeros(UNITS * UNITS, np.int64), [END]
@@ -165,27 +274,38 @@ def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 10
     member = np.zeros((UNITS, classes))
     member[np.arange(UNITS), of] = 1
     between = member.T @ pairs @ member
-    size = between.sum(0)
-    overall = (size + ADDED) / (size + ADDED).sum()
-    steps = np.log10((between + prior * overall) / (between.sum(1, keepdims=True) + prior))
-
-    def kinds(part: Iterator[tuple]) -> Iterator[tuple]:
-        unit, found = UnitOf(units), Counter()
-        for word, n in part:
-            found[unit[word], 0] += 1
-            found[unit[word], 1] += n
-        return ((u, what, n) for (u, what), n in found.items())
-
-    kept = map_rows(vocabulary, kinds, "unit int, what int, n long").groupBy("unit", "what").agg(F.sum("n")).collect()
-    words, distinct, tokens = np.zeros(classes), 0, 0
-    for unit, what, n in kept:
-        if what:
-            tokens += n
-        else:
-            words[of[unit]] += n
-            distinct += n
-    spread = np.log10(size + ADDED * (words + 1))
-    return ClassModel(vocabulary, common, units, of, steps, spread, tokens, distinct, int(pairs[:, END].sum()))
+    kept = texts.sparkSession.createDataFrame([(bytearray(w), n, int(of[i])) for i, (w, n) in enumerate(own)], "word binary, n long, class int")
+    vocabulary = stored(kept.unionByName(place_words(texts, units, of, between, prior)), "classes")
+    common = common_words(vocabulary, value=f"n * {classes} + class")
+    endings, end = of[OWN:END], [classes - 1]
+
+    def follow(part: Iterator[tuple]) -> Iterator[tuple]:
+        counts, line, held = np.zeros(classes * classes, np.int64), [end], 0
+        ended = False
+        while not ended:
+            row = next(part, None)
+            ended = row is None
+            if row:
+                line += [full_path(*row), end]
+                held += len(line[-2]) + 1
+            if ended or held > 1_000_000:
+                codes = np.concatenate(line).astype(np.int64)
+                counts += np.bincount(codes[:-1] * classes + codes[1:], minlength=len(counts))
+                line, held = [end], 0
+        seen = np.flatnonzero(counts)
+        yield from zip(seen.tolist(), counts[seen].tolist())
+
+    paths = class_paths(texts.select(F.lit(0).alias("_key"), text_col), vocabulary, common, endings, classes)
+    totals = map_rows(paths.select("path", "places", "known"), follow, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    between = np.zeros(classes * classes)
+    between[totals["pair"].to_numpy()] = totals["n"].to_numpy()
+    between = between.reshape(classes, classes)
+    words, tokens = np.zeros(classes), 0
+    for own_class, distinct, n in vocabulary.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+        words[own_class] = distinct
+        tokens += n
+    spread = np.log10(between.sum(0) + ADDED * (words + 1))
+    return ClassModel(vocabulary, common, endings, transitions(between, prior), spread, tokens, int(words.sum()), int(pairs[:, END].sum()))
 
 
 def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,48 +313,26 @@ def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id",
 
     ``score`` is the model's log10 probability of the words and the end: the step from
     class to class times the word's share of its class.  ``base_score`` is that of single
-    words.  In both, a word never seen counts as ``ADDED``.  The tasks know the counts of
-    common words; rarer words leave as rows and meet theirs in a join, where no word is
-    frequent enough to weigh.  A null text is empty and has its end alone.
+    words.  In both, a word never seen counts as ``ADDED``.  A null text is empty and has
+    its end alone.
     """
-    units, of, steps, spread = model.units, model.classes, model.steps, model.spread
-    common = model.common
+    steps, spread, end = model.steps, model.spread, [len(model.steps) - 1]
     total, end_known = model.tokens + model.documents, int(model.documents > 0)
     base_all = np.log10(total + ADDED * (model.distinct + end_known + 1))
     end_count = np.log10(model.documents + ADDED)
 
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
-        unit, number = UnitOf(units), TaskContext.get().partitionId() << 40
-        logs = {w: float(x) for w, x in zip(common, np.log10(np.fromiter(common.values(), float, len(common)) + ADDED))}
-        unseen = float(np.log10(ADDED))
-        for i, (key, text) in enumerate(part):
-            words = words_of(text)
-            found = list(map(logs.get, words))
-            rare = [w for w, x in zip(words, found) if x is None] if None in found else []
-            counts = sum(x for x in found if x is not None) + unseen * len(rare)
-            path = of[np.array([END, *map(unit.__getitem__, words), END])]
-            score = steps[path[:-1], path[1:]].sum() + counts - spread[path[1:-1]].sum()
-            n = len(words) + 1
-            yield number + i, key, n, n - 1 - len(rare) + end_known, float(counts + end_count - n * base_all), float(score), rare
+        for key, path, counts, places, known in part:
+            own = full_path(path, places, known)
+            if known:
+                counts += float(np.log10(np.array([n for _, _, n in known]) / ADDED + 1).sum())
+            whole, n = np.concatenate([end, own, end]), len(own) + 1
+            score = steps[whole[:-1], whole[1:]].sum() + counts - spread[own].sum()
+            yield key, n, n - 1 - len(places) + len(known or ()) + end_known, total, float(counts + end_count - n * base_all), float(score)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = stored(
-        map_rows(
-            docs.select(id_col, F.col(text_col).cast("binary")), rows,
-            f"_row long, `{id_col}` {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>",
-        ),
-        "scores",
-    )
-    rare = scored.select("_row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    gains = rare.groupBy("_row").agg(
-        F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + ADDED) - float(np.log10(ADDED))).alias("_gain")
-    )
-    gain = F.coalesce("_gain", F.lit(0.0))
-    return scored.join(gains, "_row", "left").select(
-        id_col,
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
+    texts = docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
+    return map_rows(
+        class_paths(texts, model.vocabulary, model.common, model.endings, len(steps)), rows,
+        f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
