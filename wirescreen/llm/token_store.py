@@ -41,15 +41,20 @@ def train_dictionary(docs: DataFrame, content: str, id_col: str, text_col: str)
     """A dictionary from the ids of a bounded sample; empty if there is too little to learn from.
 
     Documents are drawn by a hash at a rate that leaves about twice the sample, so tasks
-    send the driver no more of a large corpus than of a small one.
+    send the driver no more of a large corpus than of a small one.  Each gives a part from
+    a place that a hash chooses, so the dictionary knows more than how texts begin.
     """
     order = F.xxhash64(id_col, text_col)
     rate = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
     drawn = docs.where((F.length(text_col) > 0) & (F.pmod(order, F.lit(1 << 30)) <= int(rate * (1 << 30))))
-    rows = drawn.select(F.substring(text_col, 1, SAMPLE_BYTES), order.alias("h"))
-    texts = [r[0] for r in rows.orderBy("h").limit(SAMPLE_DOCUMENTS).collect()]
-    encode = encoder(content).encode
-    samples = [encode(t)[:SAMPLE_BYTES] for t in texts]
+    place = F.pmod(F.xxhash64(order), F.greatest(F.length(text_col) - SAMPLE_BYTES, F.lit(0)) + 1)
+    part = F.substring(F.col(text_col), (place + 1).cast("int"), F.lit(SAMPLE_BYTES))
+    rows = drawn.select(part, order.alias("h")).orderBy("h").limit(SAMPLE_DOCUMENTS).collect()
+    encode, samples = encoder(content).encode, []
+    for text, h in rows:
+        ids = encode(text)
+        start = 4 * (zlib.crc32(str(h).encode()) % (max(0, len(ids) - SAMPLE_BYTES) // 4 + 1))
+        samples.append(ids[start : start + SAMPLE_BYTES])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=3).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform documents
