@@ -39,12 +39,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be told apart and all stay.
+    Rows are told apart by a key of their own, so different texts that share an id both
+    stay, and of near copies without an id one stays.
     """
-    groups = near_duplicates(docs, shingle=3, max_bits=3)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    chosen = docs.join(stored(kept, "kept"), "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
-    return chosen.unionByName(docs.where(F.col("doc_id").isNull()))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
+    keyed = stored(docs.withColumn("_row", row), "numbered")
+    groups = near_duplicates(keyed, id_col="_row", shingle=3, max_bits=3)
+    kept = groups.where(F.col("_row.number") == F.col("component_id.number")).select(F.col("_row.number").alias("_kept"))
+    return keyed.join(stored(kept, "kept"), F.col("_row.number") == F.col("_kept")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
