@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from wirescreen.llm import language_id
 from wirescreen.llm.class_lm import score_documents, train_class_model
+from wirescreen.llm.lexical_search import lexical_search
 from wirescreen.llm.license_scan import scan_licenses
 from wirescreen.llm.line_quality import line_frequency_filter
 from wirescreen.llm.mixing import mix_sources
 from wirescreen.llm.packing import pack_documents
+from wirescreen.llm.passages import drop_repeated_passages
 from wirescreen.llm.simhash import near_duplicates
 from wirescreen.llm.site_lines import drop_site_boilerplate
 from wirescreen.llm.token_store import read_digests, write_tokens
@@ -95,3 +97,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates(documents(spark, data_dir), shingle=3, max_bits=3)
     bits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", bits.alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words outside windows of 35 words that occur elsewhere too: how many
+    were removed, and a digest of the rest."""
+    clean = drop_repeated_passages(documents(spark, data_dir), window=35)
+    return clean.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, by its terms."""
+    return lexical_search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=10)
