@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,6 +21,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 KEY = np.dtype([("a", "<u8"), ("b", "<u4")])
 # Rows that travel to a part, in the order in which its task reads them.
 PHRASES, COPIES, REPEATED, TEXTS = range(4)
+NOBODY = -1  # owns the windows of copied texts, whose parts need no answer
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -53,11 +55,29 @@ def sequence_hashes(words: np.ndarray, length: int, powers: Powers) -> np.ndarra
 
 
 def window_keys(words: np.ndarray, window: int) -> np.ndarray:
-    """96-bit keys of all windows."""
+    """96-bit keys of all windows, equal for equal windows."""
     keys = np.empty(len(words) - window + 1, KEY)
     keys["a"] = sequence_hashes(words, window, POWERS[0])
     keys["b"] = sequence_hashes(words ^ (words >> np.uint64(29)) * MIX, window, POWERS[1]) >> np.uint64(32)
-    return keys.view(f"S{KEY.itemsize}")
+    return keys
+
+
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and which of them then equal the one before."""
+    order = np.lexsort((keys["b"], keys["a"]))
+    a, b = keys["a"][order], keys["b"][order]
+    return order, np.concatenate([np.zeros(min(1, len(a)), bool), (a[1:] == a[:-1]) & (b[1:] == b[:-1])])
+
+
+def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are in ``known``, which is sorted and has none twice."""
+    hit = np.zeros(len(keys), bool)
+    if len(known):
+        first = np.searchsorted(known["a"], keys["a"])
+        for step in range(int(np.unique(known["a"], return_counts=True)[1].max())):
+            at = np.minimum(first + step, len(known) - 1)
+            hit |= (known["a"][at] == keys["a"]) & (known["b"][at] == keys["b"])
+    return hit
 
 
 def window_phrases(words: np.ndarray, window: int) -> np.ndarray:
@@ -91,9 +111,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Every window is known by one of its phrases.  Phrases are counted over the corpus, and those found at
     least twice make the automata: documents are dealt to parts, and each part has an automaton of the
     repeated phrases that occur in it.  All documents stream through the automaton of
-    their part, which locates every occurrence.  Windows around these places are then counted as
+    their part, which locates every occurrence.  Windows around these places are then compared as
     a whole, so a shared phrase alone removes nothing.  Of identical texts only one is
-    searched; all their windows repeat.  A phrase or window in very many documents is one row per part.
+    searched; all their windows repeat.  A phrase in very many documents is one row per part, a window
+    two keys.
 
     Null and empty texts have no words.  Repeated rows are copies of each other; rows
     without an id are treated like others.  An empty table gives an empty result.
@@ -124,26 +145,34 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 line = letters_of(found)
                 yield from ((line[i : i + PHRASE], number) for i in np.unique(window_phrases(found, window)).tolist())
 
-    def repeated(rows: DataFrame, count: Column, kind: int) -> DataFrame:
-        """One row per part and key that occurs at least twice."""
-        found = rows.groupBy("key").agg(count.alias("n"), F.collect_set("part").alias("parts")).where(F.col("n") > 1)
-        return found.select(F.explode("parts").alias("part"), F.lit(kind).alias("kind"), "key")
+    def repeated(rows: DataFrame, kind: int) -> DataFrame:
+        """One row per part and key of the keys that occur at least twice."""
+        found = rows.groupBy("key").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"), F.min("row").alias("row"))
+        return found.where(F.col("n") > 1).select(F.explode("parts").alias("part"), F.lit(kind).alias("kind"), "row", "key")
 
-    again = repeated(map_rows(texts.select("part", "text"), phrases, "key string, part int").select("part", F.col("key").cast("binary").alias("key")), F.count("*"), PHRASES)
-    first = texts.groupBy("key").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"), F.min("row").alias("row")).where(F.col("n") > 1)
-    copies = first.select(F.explode("parts").alias("part"), F.lit(COPIES).alias("kind"), "row", "key")
+    spoken = map_rows(texts.select("part", "text"), phrases, "key string, part int")
+    again = repeated(spoken.select("part", F.lit(0).cast("long").alias("row"), F.col("key").cast("binary").alias("key")), PHRASES)
+    copies = repeated(texts.select("part", "row", "key"), COPIES)
 
     def locate(part: Iterator[tuple]) -> Iterator[tuple]:
-        at, automaton, copied, found = None, None, {}, []
-
-        def counted() -> Iterator[tuple]:
-            keys, n = np.unique(np.concatenate(found), return_counts=True) if found else ((), np.zeros(0, int))
-            return ((at, key, count) for key, count in zip(map(bytes, keys), n.tolist()))
+        at, automaton, copied, found = None, None, {}, {}
+
+        def sent() -> Iterator[tuple]:
+            """Each window twice at most, with those of the same bucket in one row."""
+            for owner, keys in found.items():
+                keys = np.concatenate(keys)
+                order, again = in_order(keys)
+                again[1:] &= again[:-1]
+                keys = keys[order[~again]]
+                bucket = (keys["a"] % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                keys, (buckets, starts) = keys[order], np.unique(bucket[order], return_index=True)
+                yield from ((b, owner, x.tobytes()) for b, x in zip(buckets.tolist(), np.split(keys, starts[1:])))
 
         for number, what, row, key, _, body in part:
             if number != at:
-                yield from counted()
-                at, automaton, copied, found = number, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}, []
+                yield from sent()
+                at, automaton, copied, found = number, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}, {}
             if what == PHRASES:
                 automaton.add_word(key.decode())
             elif what == COPIES:
@@ -159,11 +188,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 places[[end - PHRASE + 1 for end, _ in automaton.iter(letters_of(own))]] = True
                 starts = np.flatnonzero(places[window_phrases(own, window)])
                 if len(starts):
-                    found += [window_keys(own, window)[starts]] * (1 + (key in copied))
-        yield from counted()
-
-    windows = map_rows(to_parts(again, copies), locate, "part int, key binary, n long")
-    windows = repeated(windows, F.sum("n"), REPEATED)
+                    keys = window_keys(own, window)[starts]
+                    if key in copied:
+                        found.setdefault(NOBODY, []).extend([keys, keys])
+                    else:
+                        found.setdefault(number, []).append(keys)
+        yield from sent()
+
+    def compare(part: Iterator[tuple]) -> Iterator[tuple]:
+        for _, rows in groupby(part, key=lambda row: row[0]):
+            owners, packed = zip(*((owner, keys) for _, owner, keys in rows))
+            keys = np.frombuffer(b"".join(packed), KEY)
+            order, again = in_order(keys)
+            again[:-1] |= again[1:].copy()
+            repeats = np.zeros(len(keys), bool)
+            repeats[order[again]] = True
+            ends = np.cumsum([len(x) // KEY.itemsize for x in packed])[:-1]
+            for owner, own, some in zip(owners, np.split(keys, ends), np.split(repeats, ends)):
+                if owner != NOBODY and some.any():
+                    yield owner, own[some].tobytes()
+
+    located = map_rows(to_parts(again, copies), locate, "bucket int, part int, key binary")
+    located = located.repartitionById(parts, F.col("bucket")).sortWithinPartitions("bucket")
+    windows = map_rows(located, compare, "part int, key binary").withColumn("kind", F.lit(REPEATED))
 
     def clean(part: Iterator[tuple]) -> Iterator[tuple]:
         at, keys, known, copied = None, [], None, set()
@@ -174,14 +221,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 copied.add(key) if what == COPIES else keys.append(key)
                 continue
             if known is None:
-                known, keys = np.sort(np.array(keys, f"S{KEY.itemsize}")), []
+                known = np.frombuffer(b"".join(keys), KEY)
+                order, again = in_order(known)
+                known, keys = known[order[~again]], []
             words, removed = (body or b"").split(), 0
             if len(words) >= window and key in copied:
                 words, removed = [], len(words)
-            elif len(words) >= window and len(known):
-                own = window_keys(word_hashes(words), window)
-                place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                starts = np.flatnonzero(known[place] == own)
+            elif len(words) >= window:
+                starts = np.flatnonzero(among(window_keys(word_hashes(words), window), known))
                 if len(starts):
                     gone = covered(starts, len(words), window)
                     removed, words = int(gone.sum()), [w for w, out in zip(words, gone.tolist()) if not out]
