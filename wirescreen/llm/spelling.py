@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirescreen.functions.joins import broadcast_if_small
 from wirescreen.functions.plan import stored
 from wirescreen.llm.batches import map_rows
 
@@ -148,7 +149,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     both = F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("text")), F.struct(F.lit(True).alias("back"), F.reverse("word").alias("text")))
     ways = vocabulary.select(F.inline(both)).withColumn("ending", F.right("text", F.lit(2)))
     parts = ways.groupBy("back", "ending").agg(F.ceil(F.count("*") / WORDS).cast("int").alias("parts"))
-    ways = ways.join(parts, ["back", "ending"]).withColumn("own", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int"))
+    ways = ways.join(broadcast_if_small(parts), ["back", "ending"]).withColumn("own", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int"))
     placed = ways.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     shard = F.pmod(F.xxhash64("ending", "part"), F.lit(shards))
     placed = placed.select("back", shard.alias("shard"), "text", (F.col("part") == F.col("own")).alias("indexed"))
