@@ -8,10 +8,10 @@ import os
 import pytest
 
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
-from wirescreen.plans import analytics_jobs, payment_jobs, reference_sql, reports, topic_jobs
+from wirescreen.plans import analytics_jobs, history_jobs, payment_jobs, reference_sql, reports, topic_jobs
 
 JOBS = {}
-for module in (payment_jobs, reports, topic_jobs, analytics_jobs):
+for module in (payment_jobs, reports, topic_jobs, analytics_jobs, history_jobs):
     for name in reference_sql.names():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)

@@ -71,3 +71,29 @@ def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return placed.withColumn("_place", within).join(starts, "_range").select(
         *df.columns, (F.col("_before") + F.col("_place")).alias("rank")
     )
+
+
+def running_totals(df: DataFrame, order: list[Column], sums: list[str], name: str) -> DataFrame:
+    """``df`` with ``upto_<column>`` and ``all_<column>`` for each of ``sums``: its total over the rows up to
+    this one in ``order``, and over all rows.
+
+    Rows equal in ``order`` have one total.  As in :func:`ranked`, totals are taken within ranges of the order,
+    and a range continues where those before it end.
+    """
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    placed = stored(df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()), name)
+    every = Window.orderBy("_range")  # one row per range
+    earlier, all_ = every.rowsBetween(Window.unboundedPreceding, -1), every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = placed.groupBy("_range").agg(*[F.sum(c).alias(c) for c in sums])
+    starts = totals.select(
+        F.col("_range").alias("_of"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sums],
+        *[F.sum(c).over(all_).alias(f"all_{c}") for c in sums],
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    summed = placed.withColumns({f"_upto_{c}": F.sum(c).over(within) for c in sums})
+    return summed.join(starts, F.col("_range") == F.col("_of")).select(
+        *df.columns,
+        *[(F.col(f"_before_{c}") + F.col(f"_upto_{c}")).alias(f"upto_{c}") for c in sums],
+        *[F.col(f"all_{c}") for c in sums],
+    )

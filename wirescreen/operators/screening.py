@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wirescreen import constants as C
 from wirescreen import schemas
-from wirescreen.functions.plan import computed_once
+from wirescreen.functions.plan import computed_once, running_totals
 from wirescreen.functions.text import jtrim
 
 NULL_RULE_INPUT = "null_rule_input"
@@ -329,3 +329,22 @@ def rule_overlap(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         F.col("a.rule_position").alias("position_a"), F.col("a.rule_name").alias("rule_a"),
         F.col("b.rule_position").alias("position_b"), F.col("b.rule_name").alias("rule_b"),
     ).agg(F.count("*").alias("payments"))
+
+
+def threshold_curve(labelled: DataFrame, rates=None) -> DataFrame:
+    """For every euro amount among ``labelled`` payments, what a high-amount limit there would do.
+
+    ``labelled`` has ``transaction_type`` FRAUD or NORMAL and non-null amounts and currencies.  Rows of an equal or
+    greater amount are flagged.  Amounts are neither rounded nor binned.  Rows are first added up
+    per amount; the totals from the highest amount down are then taken in ranges of amounts.
+    """
+    label = lambda kind: F.count_if(F.col("transaction_type") == kind)
+    amounts = labelled.groupBy(amount_eur(F.col("amount"), F.col("currency"), rates).alias("threshold")).agg(
+        label("FRAUD").alias("fraud"), label("NORMAL").alias("normal")
+    )
+    curve = running_totals(amounts, [F.col("threshold").desc()], ["fraud", "normal"], "thresholds")
+    fraud, normal = F.col("upto_fraud"), F.col("upto_normal")
+    return curve.select(
+        "threshold", fraud.alias("fraud_flagged"), normal.alias("normal_flagged"),
+        (fraud / (fraud + normal)).alias("precision"), F.when(F.col("all_fraud") > 0, fraud / F.col("all_fraud")).alias("recall"),
+    )
