@@ -24,14 +24,16 @@ def token_pieces(
     """One row per piece of each document: ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     A document is its token ids and ``end_id``.  One of more than ``length`` tokens is
-    cut into full pieces, with the rest as its first piece.
+    cut into full pieces, with the rest as its first piece.  A text that follows itself is
+    encoded once.
     """
     content, end = read_tokenizer(tokenizer), end_id.to_bytes(4, "little")
 
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
-        encode = encoder(content).encode
+        encode, before, ids = encoder(content).encode, None, b""
         for key, text in part:
-            ids = encode(text or "") + end
+            if not ids or text != before:
+                before, ids = text, encode(text or "") + end
             total = len(ids) // 4
             cuts = [0, *range(total % length or length, total, length), total]
             for n, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -44,7 +44,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep by their words and by lines that their host repeats."""
-    return line_frequency_filter(documents(spark, data_dir)).drop("text")
+    return line_frequency_filter(documents(spark, data_dir))
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a class-based model of nine tenths of them."""
     docs, held_out = documents(spark, data_dir), language_id.in_fold("doc_id", 10)
-    return score_documents(docs, train_class_model(docs.where(~held_out))).withColumn("held_out", held_out)
+    scored = score_documents(docs, train_class_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
