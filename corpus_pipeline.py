@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirescreen.functions.plan import stored
+from wirescreen.functions.plan import stored, stored_with_rows, without_rows
 from wirescreen.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from wirescreen.llm.mixing import mix_sources
 from wirescreen.llm.packing import pack_documents
@@ -42,11 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by a key of their own, so different texts that share an id both
     stay, and of near copies without an id one stays.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
-    keyed = stored(docs.withColumn("_row", row), "numbered")
-    groups = near_duplicates(keyed, id_col="_row", shingle=3, max_bits=3)
-    kept = groups.where(F.col("_row.number") == F.col("component_id.number")).select(F.col("_row.number").alias("_kept"))
-    return keyed.join(stored(kept, "kept"), F.col("_row.number") == F.col("_kept")).select(docs.columns)
+    rows = stored_with_rows(docs, "numbered", "_part", "_number")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_part").alias("_part"), F.col("_number").alias("_number"))
+    groups = near_duplicates(rows.withColumn("_row", name), id_col="_row", shingle=3, max_bits=3)
+    dropped = groups.where(F.col("_row") != F.col("component_id")).select("_row._part", "_row._number")
+    return without_rows(rows, dropped, "_part", "_number").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

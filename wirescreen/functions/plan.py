@@ -54,6 +54,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_with_rows(df: DataFrame, name: str, part: str = "_part", row: str = "_row") -> DataFrame:
+    """``df`` stored with the number of each row's part and its number in there.
+
+    Parts are kept together as buckets of ``part``.  So a join on it leaves the stored rows in place, whatever they hold,
+    and only what they meet moves.
+    """
+    spark, path, number = df.sparkSession, work_path(df.sparkSession, name), F.monotonically_increasing_id()
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = max(1, min(df.rdd.getNumPartitions(), 10_000))
+    numbered = df.withColumn(row, number).withColumns({part: F.shiftright(row, 33), row: F.col(row).bitwiseAND(F.lit((1 << 33) - 1))})
+    numbered.write.option("path", path).bucketBy(buckets, part).format("parquet").saveAsTable(table)
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the name only; the files stay
+    return out
+
+
+def without_rows(stored_rows: DataFrame, dropped: DataFrame, part: str = "_part", row: str = "_row") -> DataFrame:
+    """The rows of :func:`stored_with_rows` whose numbers aren't in ``dropped``.
+
+    The numbers go to the parts in short lists, one for every 4,096 rows.
+    """
+    block = F.expr(f"{row} div 4096")
+    lists = dropped.groupBy(part, block.alias("_block")).agg(F.collect_set(row).alias("_rows")).groupBy(part).agg(
+        F.map_from_entries(F.collect_list(F.struct("_block", "_rows"))).alias("_dropped")
+    )
+    gone = F.array_contains(F.try_element_at("_dropped", block), F.col(row))
+    return stored_rows.join(lists, part, "left").where(~F.coalesce(gone, F.lit(False))).select(stored_rows.columns)
+
+
 def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` with ``rank``, the row's place (from 1) in the total ``order``.
 
