@@ -187,8 +187,8 @@ def test_scores_do_not_depend_on_which_words_are_common(spark, folder):
     docs = queries.documents(spark, folder)
     model = class_lm.train_class_model(docs.where("doc_id % 3 > 0"))
     known = rows(class_lm.score_documents(docs.dropDuplicates(["doc_id"]), model))
-    few = dict(list(model.common.items())[:20])
-    joined = rows(class_lm.score_documents(docs.dropDuplicates(["doc_id"]), replace(model, common=few)))
+    few = dict(list(model.words.common.items())[:20])
+    joined = rows(class_lm.score_documents(docs.dropDuplicates(["doc_id"]), replace(model, words=replace(model.words, common=few))))
     assert known.keys() == joined.keys()
     for key, r in known.items():
         assert joined[key].n_known == r.n_known

@@ -14,7 +14,7 @@ def test_rare_words_share_a_class_with_words_used_alike(spark):
     nouns, verbs = [word() for _ in range(900)], [word() for _ in range(900)]
     texts = [(i, " ".join(f"the {draw.choice(nouns)} will {draw.choice(verbs)}" for _ in range(50))) for i in range(400)]
     model = class_lm.train_class_model(spark.createDataFrame(texts, "doc_id long, text string"), classes=8)
-    of = {bytes(r.word).decode(): r["class"] for r in model.vocabulary.collect()}
+    of = {bytes(r.word).decode(): r["class"] for r in model.words.vocabulary.collect()}
     assert len(of) == model.distinct == 1_802 and model.tokens == 400 * 200
     noun, verb = (Counter(of[w] for w in group) for group in (nouns, verbs))
     assert sum(min(noun[c], verb[c]) for c in range(8)) < 50  # no class mixes the two

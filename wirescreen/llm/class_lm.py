@@ -10,7 +10,7 @@ from itertools import accumulate, repeat
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import stored
@@ -96,15 +96,27 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.nd
 
 
 @dataclass
-class ClassModel:
+class WordClasses:
+    """What is known of words before the steps between their classes are counted; see :class:`ClassModel`."""
+
     vocabulary: DataFrame  # word binary, n long, class int: all training words
     common: dict[bytes, int]  # of the most frequent ones: n times the number of classes, plus class
     endings: np.ndarray  # classes of unseen words, by ending
+    documents: int
+    classes: int
+    prior: float
+
+    def paths(self, docs: DataFrame) -> DataFrame:
+        return class_paths(docs, self.vocabulary, self.common, self.endings, self.classes)
+
+
+@dataclass
+class ClassModel:
+    words: WordClasses
     steps: np.ndarray  # log10 of the next class's probability, by class
     spread: np.ndarray  # log10 of what a word's count is divided by, by class
     tokens: int
     distinct: int
-    documents: int
 
 
 def transitions(between: np.ndarray, prior: float) -> np.ndarray:
@@ -227,14 +239,8 @@ def full_path(path: bytes, places: list[int], known: list[list[int]] | None) ->
     return classes
 
 
-def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 100, prior: float = 20.0) -> ClassModel:
-    """Learn from all texts of ``docs``: counts and a class of every word, and counts of all
-    neighbouring classes.
-
-    The next class's probability mixes its frequency after this class with its overall
-    frequency, which weighs as much as ``prior`` observations.
-    """
-    texts = docs.select(F.col(text_col).cast("binary"))
+def learn_classes(texts: DataFrame, classes: int, prior: float) -> WordClasses:
+    """A class for every word of ``texts``."""
 
     def count(part: Iterator[tuple]) -> Iterator[tuple]:
         found: Counter[bytes] = Counter()
@@ -277,7 +283,12 @@ def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 10
     kept = texts.sparkSession.createDataFrame([(bytearray(w), n, int(of[i])) for i, (w, n) in enumerate(own)], "word binary, n long, class int")
     vocabulary = stored(kept.unionByName(place_words(texts, units, of, between, prior)), "classes")
     common = common_words(vocabulary, value=f"n * {classes} + class")
-    endings, end = of[OWN:END], [classes - 1]
+    return WordClasses(vocabulary, common, of[OWN:END], int(pairs[:, END].sum()), classes, prior)
+
+
+def count_steps(words: WordClasses, paths: DataFrame) -> ClassModel:
+    """The model whose steps from class to class are those of ``paths``."""
+    classes, vocabulary, end = words.classes, words.vocabulary, [words.classes - 1]
 
     def follow(part: Iterator[tuple]) -> Iterator[tuple]:
         counts, line, held = np.zeros(classes * classes, np.int64), [end], 0
@@ -295,17 +306,28 @@ def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 10
         seen = np.flatnonzero(counts)
         yield from zip(seen.tolist(), counts[seen].tolist())
 
-    paths = class_paths(texts.select(F.lit(0).alias("_key"), text_col), vocabulary, common, endings, classes)
     totals = map_rows(paths.select("path", "places", "known"), follow, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     between = np.zeros(classes * classes)
     between[totals["pair"].to_numpy()] = totals["n"].to_numpy()
     between = between.reshape(classes, classes)
-    words, tokens = np.zeros(classes), 0
+    sizes, tokens = np.zeros(classes), 0
     for own_class, distinct, n in vocabulary.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
-        words[own_class] = distinct
+        sizes[own_class] = distinct
         tokens += n
-    spread = np.log10(between.sum(0) + ADDED * (words + 1))
-    return ClassModel(vocabulary, common, endings, transitions(between, prior), spread, tokens, int(words.sum()), int(pairs[:, END].sum()))
+    spread = np.log10(between.sum(0) + ADDED * (sizes + 1))
+    return ClassModel(words, transitions(between, words.prior), spread, tokens, int(sizes.sum()))
+
+
+def train_class_model(docs: DataFrame, text_col: str = "text", classes: int = 100, prior: float = 20.0) -> ClassModel:
+    """Learn from all texts of ``docs``: counts and a class of every word, and counts of all
+    neighbouring classes.
+
+    The next class's probability mixes its frequency after this class with its overall
+    frequency, which weighs as much as ``prior`` observations.  An empty table gives a model that knows no word.
+    """
+    texts = docs.select(F.col(text_col).cast("binary"))
+    words = learn_classes(texts, classes, prior)
+    return count_steps(words, words.paths(texts.select(F.lit(0).alias("_key"), text_col)))
 
 
 def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -314,12 +336,33 @@ def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id",
     ``score`` is the model's log10 probability of the words and the end: the step from
     class to class times the word's share of its class.  ``base_score`` is that of single
     words.  In both, a word never seen counts as ``ADDED``.  A null text is empty and has
-    its end alone.
+    its end alone.  Rows that repeat are scored each; an empty table gives an empty result.
     """
+    texts = docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
+    return _scores(model.words.paths(texts), model)
+
+
+def train_and_score(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", classes: int = 100, prior: float = 20.0
+) -> DataFrame:
+    """:func:`score_documents` for all ``docs``, under the model of those for which ``training`` holds.
+
+    Every text is turned into its words' classes once, for counting and for scoring.
+    """
+    text = F.col(text_col).cast("binary")
+    words = learn_classes(docs.where(training).select(text), classes, prior)
+    key = F.struct(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"))
+    paths = stored(words.paths(docs.select(key.alias("_key"), text.alias("_text"))), "class-paths")
+    model = count_steps(words, paths.where("_key.training"))
+    return _scores(paths.withColumn("_key", F.col("_key.id")), model).withColumnRenamed("_key", id_col)
+
+
+def _scores(paths: DataFrame, model: ClassModel) -> DataFrame:
     steps, spread, end = model.steps, model.spread, [len(model.steps) - 1]
-    total, end_known = model.tokens + model.documents, int(model.documents > 0)
+    documents = model.words.documents
+    total, end_known = model.tokens + documents, int(documents > 0)
     base_all = np.log10(total + ADDED * (model.distinct + end_known + 1))
-    end_count = np.log10(model.documents + ADDED)
+    end_count = np.log10(documents + ADDED)
 
     def rows(part: Iterator[tuple]) -> Iterator[tuple]:
         for key, path, counts, places, known in part:
@@ -330,9 +373,8 @@ def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id",
             score = steps[whole[:-1], whole[1:]].sum() + counts - spread[own].sum()
             yield key, n, n - 1 - len(places) + len(known or ()) + end_known, total, float(counts + end_count - n * base_all), float(score)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
+    name = paths.columns[0]
+    kind = paths.schema[name].dataType.simpleString()
     return map_rows(
-        class_paths(texts, model.vocabulary, model.common, model.endings, len(steps)), rows,
-        f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        paths, rows, f"`{name}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

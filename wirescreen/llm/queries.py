@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen.llm import language_id
-from wirescreen.llm.class_lm import score_documents, train_class_model
+from wirescreen.llm.class_lm import train_and_score
 from wirescreen.llm.lexical_search import lexical_search
 from wirescreen.llm.license_scan import scan_licenses
 from wirescreen.llm.line_quality import line_frequency_filter
@@ -80,7 +80,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a class-based model of nine tenths of them."""
     docs, held_out = documents(spark, data_dir), language_id.in_fold("doc_id", 10)
-    scored = score_documents(docs, train_class_model(docs.where(~held_out)))
+    scored = train_and_score(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
