@@ -13,7 +13,7 @@ from tests.compare import rows_of_spark
 from wirescreen.operators import analytics as A
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
-from wirescreen.plans import inputs
+from wirescreen.plans import inputs, stream_jobs
 from wirescreen.schemas import LEDGER_SCHEMA, RAW_EVENT_SCHEMA
 from wirescreen.sources import events as EV
 from wirescreen.sources import sinks
@@ -151,3 +151,54 @@ def test_payment_intake_stream(spark, mid_dir, payment_slices, tmp_path):
     assert decoded.count() == pays.count()
     cols = ["transaction_id", "amount", "ts", "currency", "to_country"]
     assert rows_of_spark(decoded, cols) == rows_of_spark(pays, cols)
+
+
+def plain_outcomes(spark, data_dir):
+    """Each record's outcome from the batch verdicts."""
+    decoded = {r.event_offset: r for r in V.validate_messages(inputs.decoded_events(spark, data_dir)).collect()}
+    reasons = {r.event_offset: r.fraud_reasons for r in S.screen_payments(inputs.decoded_events(spark, data_dir)).collect()}
+    out = []
+    for r in inputs.raw_events(spark, data_dir).collect():
+        d = decoded.get(r.event_offset)
+        if d is None:
+            outcome = "undecodable"
+        elif not d.is_valid:
+            outcome = "invalid"
+        elif not (d.transaction_id or "").strip():
+            outcome = "blank_id"
+        elif r.event_offset not in reasons:
+            outcome = "unscreened"
+        else:
+            outcome = "flagged" if reasons[r.event_offset] else "clean"
+        out.append((r.event_offset, d and d.transaction_id, outcome, reasons[r.event_offset] if outcome in ("flagged", "clean") else None))
+    return sorted(out)
+
+
+def test_outcomes_survive_restarts_and_events_published_twice(spark, mid_dir, events_slices, tmp_path):
+    paths, _ = events_slices
+    stream_dir, out, scr = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "screen")
+    _stage(paths, 1, stream_dir)
+    _run_validation(spark, stream_dir, out)
+    _run_screening(spark, out, scr)
+    _stage(paths, 2, stream_dir)
+    _run_validation(spark, stream_dir, out)
+    # A lost checkpoint: validation starts again from the first record and publishes its events a second time.
+    stream = spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(stream_dir)
+    J.run_to_end(J.validation_stream(stream, out, f"{out}/_new_checkpoint"))
+    _run_screening(spark, out, scr)
+    _forget_last_commit(scr)
+    _run_screening(spark, out, scr)
+    _stage(paths, 3, stream_dir)
+    J.run_to_end(J.validation_stream(stream, out, f"{out}/_new_checkpoint"))
+    J.run_to_end(J.screening_stream(J.read_valid_events(spark, f"{out}/valid_events"), scr, f"{scr}/_new_checkpoint"))
+    events = sinks.read_sink(spark, f"{out}/valid_events", sinks.EVENT_TABLE_SCHEMA)
+    assert events.count() > events.select("event_offset").distinct().count()
+    got = J.event_outcomes(spark, out, scr)
+    assert sorted(map(tuple, got.collect())) == plain_outcomes(spark, mid_dir)
+    screenings = sinks.read_sink(spark, f"{scr}/screenings", sinks.SCREENING_TABLE_SCHEMA)
+    assert screenings.count() == screenings.select("event_offset").distinct().count()
+
+
+def test_outcome_job_on_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert sorted(map(tuple, stream_jobs.event_outcome_stream(spark, odd).collect())) == plain_outcomes(spark, odd)

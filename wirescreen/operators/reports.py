@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 LISTING = ("transaction_id", "ts", "amount", "currency", "transaction_type")
 
@@ -78,11 +77,37 @@ def payments_by_validity(validations: DataFrame, valid: bool) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a stored table under its schema, unordered; empty if absent."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """All rows of the stored table at ``path`` under its schema, unordered.
+
+    A table that isn't there, can't be read or lacks a column is an error, never an empty result.
+    """
+    lacking = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if lacking:
+        raise ValueError(f"{path} has no column {', '.join(sorted(lacking))}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def payment_lifecycle(ledger: DataFrame, audit: DataFrame, screenings: DataFrame) -> DataFrame:
+    """How often each payment is in the ledger, the validation audit and the screenings, and the state that
+    this puts it in.
+
+    The tables meet as counts per payment, added up before the one shuffle.
+    """
+    counts = ("ledger_rows", "audit_rows", "valid_rows", "screening_rows", "flagged_rows")
+
+    def rows(df: DataFrame, **hits) -> DataFrame:
+        return df.select("transaction_id", *[F.coalesce(hits.get(c, F.lit(False)), F.lit(False)).cast("long").alias(c) for c in counts])
+
+    every = F.lit(True)
+    met = rows(ledger, ledger_rows=every).unionByName(rows(audit, audit_rows=every, valid_rows=F.col("is_valid"))).unionByName(
+        rows(screenings, screening_rows=every, flagged_rows=F.col("fraudulent"))
+    )
+    summed = met.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(*[F.sum(c).alias(c) for c in counts])
+    state = (
+        F.when(F.col("ledger_rows") == 0, "not_in_ledger").when(F.col("audit_rows") == 0, "not_received").when(F.col("valid_rows") == 0, "rejected")
+        .when(F.col("screening_rows") == 0, "not_screened").when(F.col("flagged_rows") > 0, "flagged").otherwise("clean")
+    )
+    return summed.withColumn("state", state)
 
 
 def audit_by_day(audit: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wirescreen.operators import reports as R
-from wirescreen.plans import inputs, store_jobs, topic_jobs
+from wirescreen.plans import inputs, store_jobs, stream_jobs, topic_jobs
 from wirescreen.session import work_path
 from wirescreen.sources import sinks, tables
 from wirescreen.streaming import jobs as J
@@ -28,6 +28,28 @@ def screen_forwarded_events(spark: SparkSession, data_dir: str, now=None, out: s
     return path
 
 
+def payment_lifecycle(
+    spark: SparkSession, data_dir: str, ledger: str | None = None, audit: str | None = None, screenings: str | None = None
+) -> DataFrame:
+    """Each payment's way through the stored ledger, validation audit and screenings, to find those that
+    were lost or rejected between the stages.
+
+    Each table is read from its location if one is given, and it is an error if that can't be read.  Without one, the table is
+    first written from the ledger payments or the topic, and read back.
+    """
+    held = R.scan_table(spark, ledger, sinks.LEDGER_TABLE_SCHEMA) if ledger else store_jobs.write_ledger(spark, data_dir)
+    if screenings is None:
+        path = work_path(spark, "lifecycle")
+        stream_jobs.screening_stream(spark, data_dir, out=path)
+        screened = sinks.read_sink(spark, f"{path}/screening/screenings", sinks.SCREENING_TABLE_SCHEMA)
+        written = sinks.read_sink(spark, f"{path}/validation/validations", sinks.VALIDATION_TABLE_SCHEMA)
+    else:
+        screened = R.scan_table(spark, screenings, sinks.SCREENING_TABLE_SCHEMA)
+        written = None if audit else store_jobs.write_validations(spark, data_dir)
+    audited = R.scan_table(spark, audit, sinks.VALIDATION_TABLE_SCHEMA) if audit else written
+    return R.payment_lifecycle(held, audited, screened)
+
+
 def validation_audit_by_day(spark: SparkSession, data_dir: str, now=None, audit: str | None = None) -> DataFrame:
     """Audited messages per payment day and verdict, with forwarded and distinct
     payment counts, from the validation audit at ``audit`` (or one written from

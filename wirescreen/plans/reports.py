@@ -15,6 +15,7 @@ from wirescreen.operators import screening as S
 from wirescreen.plans import inputs
 from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as EV
+from wirescreen.sources import sinks
 
 LISTING = R.LISTING
 
@@ -53,19 +54,24 @@ def ledger_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ledger_duplicates(inputs.payments(spark, data_dir))
 
 
-def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
+def screenings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The screenings stored at ``table``, or those of the ledger's payments."""
+    if table:
+        return R.scan_table(spark, table, sinks.SCREENING_TABLE_SCHEMA)
     return S.screen_payments(inputs.payments(spark, data_dir))
 
 
-def fraudulent_payments(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def fraudulent_payments(spark: SparkSession, data_dir: str, start=None, end=None, table: str | None = None) -> DataFrame:
     """Flagged payments; the inclusive range applies only if both bounds are given."""
-    out = R.fraudulent_payments(screenings(spark, data_dir), start, end)
+    out = R.fraudulent_payments(screenings(spark, data_dir, table), start, end)
     return out.select("transaction_id", "ts", "amount", "currency", "fraud_reasons")
 
 
-def screened_between(spark: SparkSession, data_dir: str, start="2026-03-01 00:00:00", end="2026-03-15 23:59:59.999999") -> DataFrame:
+def screened_between(
+    spark: SparkSession, data_dir: str, start="2026-03-01 00:00:00", end="2026-03-15 23:59:59.999999", table: str | None = None
+) -> DataFrame:
     """All screened payments with start <= ts <= end."""
-    out = R.screened_between(screenings(spark, data_dir), start, end)
+    out = R.screened_between(screenings(spark, data_dir, table), start, end)
     return out.select("transaction_id", "ts", "fraudulent", "fraud_reasons")
 
 

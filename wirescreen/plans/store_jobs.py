@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from wirescreen import schemas
 from wirescreen.functions.plan import stored
 from wirescreen.operators import messages as M
+from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
 from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
@@ -50,9 +51,10 @@ def write_validations(spark: SparkSession, data_dir: str, now=None, out: str | N
     return sinks.read_sink(spark, path, sinks.VALIDATION_TABLE_SCHEMA)
 
 
-def scan_validations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the validation audit written from the topic."""
-    return write_validations(spark, data_dir).select("event_offset", "transaction_id", "is_valid", "validation_reason")
+def scan_validations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every row of the validation audit stored at ``table``, or of one written from the topic."""
+    audit = R.scan_table(spark, table, sinks.VALIDATION_TABLE_SCHEMA) if table else write_validations(spark, data_dir)
+    return audit.select("event_offset", "transaction_id", "is_valid", "validation_reason")
 
 
 def write_screenings(spark: SparkSession, data_dir: str, now=None, out: str | None = None, batch_id: str = "0") -> DataFrame:
@@ -67,9 +69,10 @@ def write_screenings(spark: SparkSession, data_dir: str, now=None, out: str | No
     return sinks.read_sink(spark, f"{path}/screenings", sinks.SCREENING_TABLE_SCHEMA)
 
 
-def scan_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored screening row, flagged or clean."""
-    return write_screenings(spark, data_dir).select("transaction_id", "amount", "ts", "fraudulent", "fraud_reasons")
+def scan_screenings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every screening row stored at ``table``, or of a table written from the ledger; flagged or clean."""
+    screened = R.scan_table(spark, table, sinks.SCREENING_TABLE_SCHEMA) if table else write_screenings(spark, data_dir)
+    return screened.select("transaction_id", "amount", "ts", "fraudulent", "fraud_reasons")
 
 
 def publish_valid_events(spark: SparkSession, data_dir: str, sink: str | dict | None = None, batch_id: str = "0") -> DataFrame:

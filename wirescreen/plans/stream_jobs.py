@@ -57,6 +57,17 @@ def screening_stream(spark: SparkSession, data_dir: str, now=None, out: str | No
     return screened.select("event_offset", "transaction_id", "fraudulent", "fraud_reasons", "alert_count")
 
 
+def event_outcome_stream(spark: SparkSession, data_dir: str, now=None, out: str | None = None) -> DataFrame:
+    """The final outcome of every topic record after validation and screening.
+
+    The two stages share nothing but the topic of valid events.  Each has its own checkpoint and restarts on its own;
+    screening leaves out events it has had, so what validation publishes again is not counted again.
+    """
+    path = _out(spark, out, "outcomes")
+    screening_stream(spark, data_dir, now, path)
+    return J.event_outcomes(spark, f"{path}/validation", f"{path}/screening").select("event_offset", "transaction_id", "outcome", "fraud_reasons")
+
+
 def account_velocity_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Hourly payment counts and amounts per sending account, maintained by a stream."""
     path = _out(spark, out, "velocity")

@@ -15,6 +15,7 @@ from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
 from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as EV
+from wirescreen.sources import sinks
 
 MESSAGE_KEEP = ("event_offset", "transaction_id")
 
@@ -151,9 +152,11 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.where(F.col("event_offset") > F.col("first_offset")).select("event_offset", "first_offset", "event_key")
 
 
-def payments_by_validity(spark: SparkSession, data_dir: str, valid: bool = True) -> DataFrame:
-    """Audited payments that passed (or failed) validation, with reasons."""
-    v = R.payments_by_validity(validated_events(spark, data_dir), valid)
+def payments_by_validity(spark: SparkSession, data_dir: str, valid: bool = True, table: str | None = None) -> DataFrame:
+    """Audited payments that passed (or failed) validation, with reasons: those of the audit stored at ``table``, or of
+    the topic."""
+    audit = R.scan_table(spark, table, sinks.VALIDATION_TABLE_SCHEMA) if table else validated_events(spark, data_dir)
+    v = R.payments_by_validity(audit, valid)
     return v.select(
         "event_offset", "transaction_id", "amount", "ts", "is_valid", "validation_reason"
     )

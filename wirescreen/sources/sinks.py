@@ -9,6 +9,8 @@ of at-least-once ``foreachBatch`` delivery.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -291,6 +293,49 @@ def publish_events(
     write_batch(d.select("event_offset", "key", "value"), sink, batch_id)
 
 
+# ------------------------------------------------------------- stream runs
+
+SEEN_SCHEMA = T.StructType(
+    [T.StructField("event_offset", T.LongType()), T.StructField("offset_block", T.LongType()), T.StructField(BATCH, T.StringType())]
+)
+OFFSET_BLOCK = 1_000_000
+
+
+def run_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the run of a stream that ``checkpoint`` belongs to, made when it first starts.
+
+    A stream counts its batches from zero again under a new checkpoint.  Batches named after the run as
+    well don't replace those that another run wrote to the same tables.
+    """
+    path, schema = f"{checkpoint}/_run", T.StructType([T.StructField("run", T.StringType())])
+    known = read_sink(spark, path, schema).first()
+    if known is not None:
+        return known["run"]
+    name = uuid.uuid4().hex[:12]
+    spark.createDataFrame([(name,)], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return name
+
+
+def not_seen(batch: DataFrame, path: str, batch_id: str | int) -> DataFrame:
+    """The rows of ``batch`` whose ``event_offset`` is in no other batch of the table at ``path``, once each.
+
+    Only the part of the table that holds offsets like the batch's is read.  Rows without an offset all stay.
+    """
+    block = F.expr(f"event_offset div {OFFSET_BLOCK}")
+    low, high = batch.agg(F.min(block), F.max(block)).first()
+    if low is None:
+        return batch
+    known = read_sink(batch.sparkSession, path, SEEN_SCHEMA).where(F.col("offset_block").between(low, high) & (F.col(BATCH) != str(batch_id)))
+    named = batch.where(F.col("event_offset").isNotNull()).dropDuplicates(["event_offset"])
+    return named.join(known.select("event_offset"), "event_offset", "left_anti").unionByName(batch.where(F.col("event_offset").isNull()))
+
+
+def write_seen(batch: DataFrame, path: str, batch_id: str | int) -> None:
+    """Remember the batch's offsets for :func:`not_seen`; called when all else of the batch is written."""
+    offsets = batch.where(F.col("event_offset").isNotNull()).select("event_offset", F.expr(f"event_offset div {OFFSET_BLOCK}").alias("offset_block"))
+    write_batch(offsets, path, batch_id, ("offset_block",))
+
+
 # ------------------------------------------------------------- keyed merge
 
 

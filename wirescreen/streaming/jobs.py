@@ -4,7 +4,8 @@ Each job is a ``foreachBatch`` sink: a micro-batch is persisted once, then split
 into the tables it feeds.  Every table write is keyed by the micro-batch id
 (dynamic partition overwrite), so a micro-batch replayed after a failure
 replaces its own output instead of duplicating it; together with the
-checkpoint, a stop and restart neither loses nor repeats rows.
+checkpoint, a stop and restart neither loses nor repeats rows.  Batches are named after the checkpoint's
+run, so a stream started with a new checkpoint on the same tables adds to them and loses nothing.
 
 Running aggregates (account velocity, alerts per bank) are kept as per-batch
 partial aggregates in an append-only table and combined on read.  Late rows
@@ -31,14 +32,15 @@ from wirescreen.sources import sinks
 
 def start(
     stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
+    handler: Callable[[DataFrame, str | int], None],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` into a ``foreachBatch`` handler with a checkpoint."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    run = sinks.run_name(stream.sparkSession, checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handler(batch, f"{run}-{number}")).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if processing_time:
@@ -76,9 +78,12 @@ def intake_handler(out: str, now: Column | None = None, sink: str | dict | None
     return handle
 
 
-def payment_intake_stream(payments: DataFrame, out: str, checkpoint: str, now: Column | None = None, **trigger) -> StreamingQuery:
-    """Stream new payments into the ledger and the raw payment events."""
-    return start(payments, intake_handler(out, now), checkpoint, **trigger)
+def payment_intake_stream(
+    payments: DataFrame, out: str, checkpoint: str, now: Column | None = None, sink: str | dict | None = None, **trigger
+) -> StreamingQuery:
+    """Stream new payments into the ledger and the raw payment events, which go to ``sink`` (a folder or
+    Kafka options) if given."""
+    return start(payments, intake_handler(out, now, sink), checkpoint, **trigger)
 
 
 # ----------------------------------------------------------------- validation
@@ -107,9 +112,12 @@ def validation_handler(out: str, now: Column | None = None, sink: str | dict | N
     return handle
 
 
-def validation_stream(raw: DataFrame, out: str, checkpoint: str, now: Column | None = None, **trigger) -> StreamingQuery:
-    """Stream raw topic records through decoding and validation."""
-    return start(raw, validation_handler(out, now), checkpoint, **trigger)
+def validation_stream(
+    raw: DataFrame, out: str, checkpoint: str, now: Column | None = None, sink: str | dict | None = None, **trigger
+) -> StreamingQuery:
+    """Stream raw topic records through decoding and validation; valid events go to ``sink`` (a folder or Kafka
+    options) if given."""
+    return start(raw, validation_handler(out, now, sink), checkpoint, **trigger)
 
 
 # ------------------------------------------------------------------ screening
@@ -117,11 +125,15 @@ def validation_stream(raw: DataFrame, out: str, checkpoint: str, now: Column | N
 
 def screening_handler(out: str, now: Column | None = None, rules: list[S.Rule] | None = None):
     """Screen one micro-batch of forwarded events; store screenings, alerts,
-    digests and quarantined rows."""
+    digests and quarantined rows.
+
+    An event that another batch has had, by its record offset, is left out: the stage before may publish
+    events again when it restarts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now(now)
-        raw = batch.select("event_offset", F.col("key").alias("event_key"), F.col("value").alias("event_value"))
+        new = sinks.not_seen(batch, f"{out}/seen", batch_id)
+        raw = new.select("event_offset", F.col("key").alias("event_key"), F.col("value").alias("event_value"))
         decoded = EV.decode_events(raw).persist()
         quarantined = S.quarantined_inputs(decoded)
         chosen = S.default_rules() if rules is None else rules
@@ -141,6 +153,7 @@ def screening_handler(out: str, now: Column | None = None, rules: list[S.Rule] |
         sinks.write_outbox(digests, f"{out}/outbox", batch_id)
         sinks.write_quarantine(quarantined.select("event_offset", "transaction_id", "reason"), f"{out}/quarantine",
                                "screen", stamp, batch_id)
+        sinks.write_seen(decoded, f"{out}/seen", batch_id)
         screened.unpersist()
         decoded.unpersist()
 
@@ -169,6 +182,28 @@ def screening_stream(valid_events: DataFrame, out: str, checkpoint: str, now: Co
     return start(valid_events, screening_handler(out, now, rules), checkpoint, **trigger)
 
 
+def event_outcomes(spark: SparkSession, validated: str, screened: str) -> DataFrame:
+    """The outcome of every topic record, from the folders that the validation and the screening stream write.
+
+    Each record is in one of their tables, so no two of them are joined; should the validation have run twice over a
+    record, it counts once.
+    """
+    none = F.lit(None).cast("array<string>")
+    aside = lambda path: sinks.read_sink(spark, f"{path}/quarantine", sinks.QUARANTINE_TABLE_SCHEMA)
+    row = lambda df, outcome, reasons=none, name=F.col("transaction_id"): df.select(
+        "event_offset", name.alias("transaction_id"), outcome.alias("outcome"), reasons.alias("fraud_reasons")
+    )
+    audit = sinks.read_sink(spark, f"{validated}/validations", sinks.VALIDATION_TABLE_SCHEMA).where(~F.col("forwarded"))
+    screenings = sinks.read_sink(spark, f"{screened}/screenings", sinks.SCREENING_TABLE_SCHEMA)
+    return (
+        row(aside(validated), F.lit("undecodable"), name=F.lit(None).cast("string"))
+        .unionByName(row(audit, F.when(F.col("is_valid"), "blank_id").otherwise("invalid")))
+        .unionByName(row(aside(screened), F.lit("unscreened")))
+        .unionByName(row(screenings, F.when(F.col("fraudulent"), "flagged").otherwise("clean"), F.col("fraud_reasons")))
+        .dropDuplicates(["event_offset"])
+    )
+
+
 # ----------------------------------------------------------- live aggregates
 
 VELOCITY_PARTIAL_SCHEMA = T.StructType(
