@@ -58,11 +58,13 @@ def stored_with_rows(df: DataFrame, name: str, part: str = "_part", row: str = "
     """``df`` stored with the number of each row's part and its number in there.
 
     Parts are kept together as buckets of ``part``.  So a join on it leaves the stored rows in place, whatever they hold,
-    and only what they meet moves.
+    and only what they meet moves.  Spark does so if there are as many buckets as a shuffle has partitions.
     """
     spark, path, number = df.sparkSession, work_path(df.sparkSession, name), F.monotonically_increasing_id()
     table = path.rsplit("/", 1)[1].replace("-", "_")
-    buckets = max(1, min(df.rdd.getNumPartitions(), 10_000))
+    conf = spark.conf.get
+    shuffled = max(int(conf("spark.sql.shuffle.partitions")), int(conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "0")))
+    buckets = min(max(2 * df.rdd.getNumPartitions(), shuffled), int(conf("spark.sql.sources.bucketing.maxBuckets")))
     numbered = df.withColumn(row, number).withColumns({part: F.shiftright(row, 33), row: F.col(row).bitwiseAND(F.lit((1 << 33) - 1))})
     numbered.write.option("path", path).bucketBy(buckets, part).format("parquet").saveAsTable(table)
     out = spark.table(table)

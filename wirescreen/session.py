@@ -42,6 +42,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.sources.bucketing.maxBuckets": str(max(100_000, shuffle)),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
