@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -15,11 +17,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, ferry), (1, bank), (None, moon)], key=str)
 
 
-def test_texts_stay_in_place_when_near_copies_go(spark):
+@pytest.mark.parametrize("parts", [1, 9])
+def test_texts_stay_in_place_when_near_copies_go(spark, parts):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with lists too long to broadcast
     try:
-        docs = spark.range(0, 9_000, 1, 5).selectExpr("id AS doc_id", "repeat(sha2(string(id div 2), 256) || ' ', 3) AS text")
+        docs = spark.range(0, 9_000, 1, parts).selectExpr("id AS doc_id", "repeat(sha2(string(id div 2), 256) || ' ', 3) AS text")
         kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
         assert kept.count() == 4_500 and kept.where("doc_id % 2 = 1").isEmpty()
         plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
