@@ -63,7 +63,7 @@ def stored_with_rows(df: DataFrame, name: str, part: str = "_part", row: str = "
     spark, path, number = df.sparkSession, work_path(df.sparkSession, name), F.monotonically_increasing_id()
     table = path.rsplit("/", 1)[1].replace("-", "_")
     conf = spark.conf.get
-    shuffled = max(int(conf("spark.sql.shuffle.partitions")), int(conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "0")))
+    shuffled = max(int(conf("spark.sql.shuffle.partitions")), int(conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")))
     buckets = min(max(2 * df.rdd.getNumPartitions(), shuffled), int(conf("spark.sql.sources.bucketing.maxBuckets")))
     numbered = df.withColumn(row, number).withColumns({part: F.shiftright(row, 33), row: F.col(row).bitwiseAND(F.lit((1 << 33) - 1))})
     numbered.write.option("path", path).bucketBy(buckets, part).format("parquet").saveAsTable(table)
