@@ -18,6 +18,7 @@ PART_BYTES = 4 << 20  # of text that meets one automaton
 # For an automaton each word is one letter from this range, which has no surrogates.
 FIRST_LETTER, LETTERS = 0x100, 0xD700
 MIX = np.uint64(0x9E3779B97F4A7C15)
+MARKS = 1 << 22  # a table that tells most windows apart from repeated ones before their keys are compared
 KEY = np.dtype([("a", "<u8"), ("b", "<u4")])
 # Rows that travel to a part, in the order in which its task reads them.
 PHRASES, COPIES, REPEATED, TEXTS = range(4)
@@ -184,8 +185,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 if automaton.kind != ahocorasick.AHOCORASICK:
                     automaton.make_automaton()
                 own = word_hashes(words)
+                heard = [end - PHRASE + 1 for end, _ in automaton.iter(letters_of(own))]
+                if not heard:
+                    continue
                 places = np.zeros(len(words), bool)
-                places[[end - PHRASE + 1 for end, _ in automaton.iter(letters_of(own))]] = True
+                places[heard] = True
                 starts = np.flatnonzero(places[window_phrases(own, window)])
                 if len(starts):
                     keys = window_keys(own, window)[starts]
@@ -213,7 +217,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     windows = map_rows(located, compare, "part int, key binary").withColumn("kind", F.lit(REPEATED))
 
     def clean(part: Iterator[tuple]) -> Iterator[tuple]:
-        at, keys, known, copied = None, [], None, set()
+        at, keys, known, copied, marked = None, [], None, set(), None
         for number, what, _, key, name, body in part:
             if number != at:
                 at, keys, known, copied = number, [], None, set()
@@ -223,12 +227,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             if known is None:
                 known = np.frombuffer(b"".join(keys), KEY)
                 order, again = in_order(known)
-                known, keys = known[order[~again]], []
+                known, keys, marked = known[order[~again]], [], np.zeros(MARKS, bool)
+                marked[known["a"] % np.uint64(MARKS)] = True
             words, removed = (body or b"").split(), 0
             if len(words) >= window and key in copied:
                 words, removed = [], len(words)
-            elif len(words) >= window:
-                starts = np.flatnonzero(among(window_keys(word_hashes(words), window), known))
+            elif len(words) >= window and len(known):
+                own = word_hashes(words)
+                starts = np.flatnonzero(marked[sequence_hashes(own, window, POWERS[0]) % np.uint64(MARKS)])
+                if len(starts):
+                    starts = starts[among(window_keys(own, window)[starts], known)]
                 if len(starts):
                     gone = covered(starts, len(words), window)
                     removed, words = int(gone.sum()), [w for w, out in zip(words, gone.tolist()) if not out]
