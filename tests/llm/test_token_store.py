@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+from tokenizers import Tokenizer
+
 from wirescreen.llm.token_store import train_dictionary
 from wirescreen.llm.tokens import encoder, read_tokenizer
 
@@ -17,3 +20,12 @@ def test_the_dictionary_knows_later_parts_of_long_texts(spark):
     content = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     dictionary = train_dictionary(spark.createDataFrame(texts, "doc_id long, text string"), content, "doc_id", "text")
     assert encoder(content).encode(refrain)[8:40] in dictionary
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_with_added_tokens_are_encoded_as_the_tokenizer_does(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, ours = Tokenizer.from_file(path), encoder(read_tokenizer(path))
+    for text in ["one <|endoftext|> two", "x<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endof text|>", "<|startoftext|>a  b"]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert ours.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)

@@ -41,14 +41,16 @@ class Encoder(dict):
     model.  Both cuts are places where the tokenizer itself always cuts, so the ids
     equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.  Where that
     isn't certain (runs of white space, rare characters, other kinds of tokenizer)
-    the tokenizer encodes the piece, or the whole text.
+    the tokenizer encodes the piece, or the whole text; so it does where a text holds one of
+    the tokenizer's added tokens, such as an end mark, which then is that token.
     """
 
     def __init__(self, content: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(content)
+        added = [t["content"] for t in spec.get("added_tokens") or []]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE).search
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"] or {}])
         kinds = [s.get("type") for s in steps]
         # White space is either dropped, or belongs to the word after it.
@@ -69,7 +71,7 @@ class Encoder(dict):
         self.unsure = False
 
     def encode(self, text: str) -> bytes:
-        if not self.by_piece:
+        if not self.by_piece or self.added(text):
             return self._whole(text)
         if len(self) > CACHE:
             self.old = dict(self)
