@@ -75,6 +75,12 @@ def _hash_hex(id_col: Column, purpose: str) -> Column:
     return F.upper(F.md5(F.concat_ws(":", F.lit(purpose), F.coalesce(id_col, F.lit("")))))
 
 
+def trailer(id_col: Column) -> Column:
+    """The closing block, with stand-ins for MAC and checksum."""
+    hexs = _hash_hex(id_col, "trailer")
+    return F.concat(F.lit("{5:{MAC:"), F.substring(hexs, 1, 8), F.lit("}{CHK:"), F.substring(hexs, 9, 12), F.lit("}}"))
+
+
 def street(id_col: Column, purpose: str) -> Column:
     idx = F.conv(F.substring(_hash_hex(id_col, purpose), 1, 8), 16, 10).cast("long") % len(C.ADDRESS_LINES)
     return F.element_at(F.array(*[F.lit(s) for s in C.ADDRESS_LINES]), (idx + 1).cast("int"))
@@ -110,7 +116,6 @@ def render_columns(
     from_acct = F.when(has_iban(F.col("from_iban")), F.col("from_iban")).otherwise(_text(F.col("from_account")))
     to_acct = F.when(has_iban(F.col("to_iban")), F.col("to_iban")).otherwise(_text(F.col("to_account")))
     fbic, tbic = _text(F.col("from_bic")), _text(F.col("to_bic"))
-    hexs = _hash_hex(tid, "trailer")
     lines = [
         F.concat(
             F.lit("{1:F01"), lt_address(F.col("from_bic")), F.lit("}{2:I103"), lt_address(F.col("to_bic")),
@@ -137,9 +142,7 @@ def render_columns(
         F.concat(F.lit(":70:"), F.col("_narrative")),
         F.concat(F.lit(":72:/INS/"), fbic),
         F.lit("}"),
-        F.concat(
-            F.lit("{5:{MAC:"), F.substring(hexs, 1, 8), F.lit("}{CHK:"), F.substring(hexs, 9, 12), F.lit("}}")
-        ),
+        trailer(tid),
     ]
     return d.withColumn("mt103", F.concat_ws("\n", *lines)).drop(
         "_narrative", "needed", "intermediary", "from_cc", "to_cc", "cross_border", "charges"

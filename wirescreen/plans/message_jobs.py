@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import stored
-from wirescreen.operators import fields
+from wirescreen.operators import fields, repair
 from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
 from wirescreen.plans.topic_jobs import redelivery_report
@@ -39,3 +39,15 @@ def iso20022_export(spark: SparkSession, data_dir: str, quarantine: str | None =
     path = quarantine if quarantine is not None else work_path(spark, "quarantine")
     sinks.write_quarantine(parsed.where(F.col("reason").isNotNull()), path, "export", inputs.now_column(now))
     return fields.credit_transfers(parsed.where(F.col("reason").isNull()))
+
+
+def repair_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None, now=None) -> DataFrame:
+    """Every rejected message written anew from the payment it travels with, so that sound payments can go on.
+
+    Payments with a field that no valid message can hold are written to ``quarantine`` (a new table in the work folder by
+    default), with the reason.
+    """
+    rejected = stored(repair.rejected_payments(inputs.decoded_events(spark, data_dir)), "rejected-payments")
+    path = quarantine if quarantine is not None else work_path(spark, "quarantine")
+    sinks.write_quarantine(rejected.where(F.col("reason").isNotNull()), path, "repair", inputs.now_column(now))
+    return repair.repair_messages(rejected.where(F.col("reason").isNull()))

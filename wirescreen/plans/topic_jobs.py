@@ -15,7 +15,7 @@ from wirescreen.operators import validation as V
 from wirescreen.plans import inputs
 from wirescreen.sources import banks as bank_source
 from wirescreen.sources import events as EV
-from wirescreen.sources import sinks
+from wirescreen.sources import properties, sinks
 
 MESSAGE_KEEP = ("event_offset", "transaction_id")
 
@@ -37,6 +37,12 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(EV.quarantine_events(inputs.raw_events(spark, data_dir)), "undecodable")
 
 
+def event_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON property that occurs in the topic, with its types and offsets, to notice
+    producer changes that decoding would silently ignore."""
+    return properties.property_profile(inputs.raw_events(spark, data_dir))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.decoded_events(spark, data_dir).select("event_offset", "transaction_id", "mt103")
 
