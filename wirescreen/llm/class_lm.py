@@ -25,15 +25,30 @@ UNITS, END = OWN + ENDINGS + 1, OWN + ENDINGS
 COMMON = 400_000
 ADDED = 0.1  # to every word's count
 FLUSH = 500_000
-NEIGHBOURS = 2_000_000  # words whose neighbours are added up at once
+NEIGHBOURS = 4_000_000  # words whose neighbours are added up at once
 PLACED = 4_096  # words that get their class at once
 
 
+def ending_unit(word: bytes) -> int:
+    return OWN + zlib.crc32(word[-3:]) % ENDINGS
+
+
 class UnitOf(dict):
     """The unit of each word: its own if it is frequent, else that of its last three bytes."""
 
     def __missing__(self, word: bytes) -> int:
-        return OWN + zlib.crc32(word[-3:]) % ENDINGS
+        unit = ending_unit(word)
+        if len(self) < FLUSH:  # found at once next time
+            self[word] = unit
+        return unit
+
+
+class Numbers(dict):
+    """Words in order of appearance."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -154,26 +169,29 @@ def place_words(texts: DataFrame, units: dict[bytes, int], of: np.ndarray, betwe
     fit = np.vstack([steps[:, :free], steps[:free].T])  # by class before, then by class after
     weight = np.log10(between.sum(0)[:free] + ADDED)
 
+    first, edge = len(units), np.full(1, -1, np.int32)  # the last class in a list is that of an end
+
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
-        unit, number, codes, held = UnitOf(units), {}, [], 0
+        numbers, line, held = Numbers(units), [edge], 0
 
         def added_up() -> Iterator[tuple]:
-            code, n = np.unique(np.concatenate(codes), return_counts=True)
+            rare, found = list(numbers)[first:], np.concatenate(line)
+            endings = of[np.fromiter(map(ending_unit, rare), np.int64, len(rare))]
+            path = np.concatenate([of[:first], endings, of[END:]])[found]
+            at = np.flatnonzero(found >= first)
+            own = (found[at].astype(np.int64) - first) * 2 * classes
+            code, n = np.unique(np.concatenate([own + path[at - 1], own + classes + path[at + 1]]), return_counts=True)
             word, near = np.divmod(code, 2 * classes)
-            data, ends = np.stack([near, n], 1).astype(np.uint32).tobytes(), np.searchsorted(word, np.arange(len(number)), "right") * 8
-            return ((w, data[a:b]) for w, a, b in zip(number, [0, *ends.tolist()], ends.tolist()))
+            data, ends = np.stack([near, n], 1).astype(np.uint32).tobytes(), np.searchsorted(word, np.arange(len(rare)), "right") * 8
+            return ((w, data[a:b]) for w, a, b in zip(rare, [0, *ends.tolist()], ends.tolist()))
 
         for (text,) in part:
             words = words_of(text)
-            found = np.array([END, *map(unit.__getitem__, words), END])
-            at, path = np.flatnonzero(found[1:-1] >= OWN), of[found]
-            if len(at):
-                own = np.array([number.setdefault(words[i], len(number)) for i in at.tolist()]) * 2 * classes
-                codes += [own + path[at], own + classes + path[at + 2]]
-                held += len(at)
+            line += [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), edge]
+            held += len(words)
             if held > NEIGHBOURS:
                 yield from added_up()
-                number, codes, held = {}, [], 0
+                numbers, line, held = Numbers(units), [edge], 0
         if held:
             yield from added_up()
 
@@ -257,18 +275,19 @@ def learn_classes(texts: DataFrame, classes: int, prior: float) -> WordClasses:
     units = {w: i for i, (w, _) in enumerate(own)}
 
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
-        unit, pairs, line = UnitOf(units), np.zeros(UNITS * UNITS, np.int64), [END]
-        ended = False
+        unit, pairs, edge = UnitOf(units), np.zeros(UNITS * UNITS, np.int64), [END]
+        line, held, ended = [edge], 0, False
         while not ended:
             row = next(part, None)
             ended = row is None
             if row:
-                line += map(unit.__getitem__, words_of(row[0]))
-                line.append(END)
-            if ended or len(line) > 1_000_000:
-                codes = np.array(line)
+                words = words_of(row[0])
+                line += [np.fromiter(map(unit.__getitem__, words), np.int64, len(words)), edge]
+                held += len(words) + 1
+            if ended or held > 1_000_000:
+                codes = np.concatenate(line)
                 pairs += np.bincount(codes[:-1] * UNITS + codes[1:], minlength=len(pairs))
-                line = [END]
+                line, held = [edge], 0
         seen = np.flatnonzero(pairs)
         yield from zip(seen.tolist(), pairs[seen].tolist())
 
