@@ -59,6 +59,14 @@ def test_matches_plain_search_on_odd_rows(spark, monkeypatch):
     assert found(spark, docs, queries) == plain_search(docs, queries, 3)
 
 
+def test_no_document_is_lost_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(L, "DOCUMENTS", 2)
+    docs = [(i, "red " * (1 + i % 4) + "sea" * (i % 3)) for i in range(30)] + [(30, "blue")] * 9
+    got = found(spark, docs, [(1, "red")], 50)
+    assert [r[2] for r in sorted(got, key=lambda r: r[2])] == list(range(30))
+    assert got == plain_search(docs, [(1, "red")], 50)
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "red")]) == []
     assert found(spark, [(1, "red")], []) == []

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -94,7 +95,7 @@ def _search_block(docs: DataFrame, queries: list[tuple[int, list[bytes]]], k: in
         tops: dict[int, list[tuple]] = {q: [] for q, _, _ in own}
         ended = False
         while not ended:
-            group = [row for row, _ in zip(part, range(DOCUMENTS))]
+            group = list(islice(part, DOCUMENTS))
             ended = len(group) < DOCUMENTS
             if not group:
                 break
