@@ -146,3 +146,15 @@ def test_rules_jobs_store_what_they_cannot_judge(spark, mid_dir, tmp_path):
     pays = inputs.payments(spark, mid_dir).count()
     kept = payment_jobs.screen_payments(spark, mid_dir, quarantine=str(tmp_path / "q")).count()
     assert kept + spark.read.parquet(str(tmp_path / "q")).count() == pays
+
+
+def test_a_large_merge_sends_no_keys_through_the_driver(spark, tmp_path, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    rows = spark.range(300_000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    schema = spark.createDataFrame([], "k string, v int, key_bucket int").schema
+    out = str(tmp_path / "t")
+    for part in (rows, rows.where("v = 1 and k < '2'"), rows.limit(50)):
+        sinks.merge_by_key(spark, part, out, "k", ("v",), schema, buckets=4)
+    assert sinks.read_sink(spark, out, schema).count() == 300_000
+    assert max(sent) <= 100_000

@@ -359,7 +359,7 @@ def merge_by_key(
     order: tuple[str, ...],
     schema: T.StructType,
     buckets: int = 64,
-    max_broadcast_keys: int = 5_000_000,
+    max_broadcast_keys: int = 100_000,
     replace: bool = False,
 ) -> None:
     """Merge ``new`` into the keyed table at ``path``: per key, the row greatest by
@@ -372,12 +372,12 @@ def merge_by_key(
     overwrite), so re-running a batch, or merging batches in any split and order,
     converges to the same table.
 
-    When the batch has at most ``max_broadcast_keys`` rows (a bounded count
-    that stops early and needs no shuffle), its distinct keys are broadcast:
-    stored rows whose key the batch does not carry are copied through without a
-    shuffle, and only the stored rows the batch hits, together with the batch,
-    are shuffled to pick the winners.  A larger batch (a first load) shuffles
-    the touched buckets whole.
+    When the batch has at most ``max_broadcast_keys`` rows, its distinct keys are
+    broadcast: stored rows whose key the batch does not carry are copied through
+    without a shuffle, and only the stored rows the batch hits, together with the
+    batch, are shuffled to pick the winners.  A larger batch (a first load) shuffles
+    the touched buckets whole.  Broadcast keys pass through the driver, so their
+    number stays small however large a batch is.
     The result is checkpointed to the shared checkpoint folder before the
     overwrite, which cuts the read of the old files out of the plan.
     """
@@ -387,15 +387,15 @@ def merge_by_key(
     cols = [c for c in fresh.columns if c not in ("key_bucket", key)]
     ranked = [*(["_new"] if replace else []), *order, *[c for c in cols if c not in order]]
     old = read_sink(spark, path, schema)
-    touched = F.broadcast(fresh.select("key_bucket").distinct())  # at most ``buckets`` rows
-    stored = old.join(touched, "key_bucket", "left_semi").select(*fresh.columns)
+    touched = {r["key_bucket"]: r["count"] for r in fresh.groupBy("key_bucket").count().collect()}  # at most ``buckets`` rows
+    stored = old.where(F.col("key_bucket").isin([*touched])).select(*fresh.columns)
 
     def winners(held: DataFrame) -> DataFrame:
         rows = held.withColumn("_new", F.lit(0)).unionByName(fresh.withColumn("_new", F.lit(1)))
         best = rows.groupBy(key, "key_bucket").agg(F.max(F.struct(*ranked)).alias("_w"))
         return best.select(key, "key_bucket", "_w.*").select(*fresh.columns)
 
-    if fresh.select(key).limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+    if sum(touched.values()) <= max_broadcast_keys:
         keys = fresh.select(key).distinct().withColumn("_hit", F.lit(True))
         flagged = stored.join(F.broadcast(keys), key, "left")
         untouched = flagged.where(F.col("_hit").isNull()).select(*fresh.columns)
