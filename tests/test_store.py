@@ -9,7 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
+from wirescreen.functions.plan import spread
 from wirescreen.operators import screening as S
+from wirescreen.operators import validation as V
 from wirescreen.plans import inputs, payment_jobs, store_jobs
 from wirescreen.sources import events as EV
 from wirescreen.sources import sinks
@@ -158,3 +160,15 @@ def test_a_large_merge_sends_no_keys_through_the_driver(spark, tmp_path, monkeyp
         sinks.merge_by_key(spark, part, out, "k", ("v",), schema, buckets=4)
     assert sinks.read_sink(spark, out, schema).count() == 300_000
     assert max(sent) <= 100_000
+
+
+def test_records_of_one_row_group_are_parsed_by_several_tasks(spark, mid_dir):
+    raw = inputs.raw_events(spark, mid_dir, balanced=False).coalesce(1)
+    judged = V.judged_records(raw).groupBy(F.spark_partition_id()).count().collect()
+    assert len(judged) == 4 and max(r["count"] for r in judged) < 0.3 * raw.count()
+
+
+def test_small_tables_are_spread_though_cut_for_each_core(spark):
+    # All rows are in one of four parts, as in a file with one row group.
+    rows = spark.range(0, 1000, 1, 4).where("id < 250")
+    assert spread(rows).select(F.spark_partition_id()).distinct().count() == 4

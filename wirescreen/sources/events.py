@@ -141,7 +141,8 @@ def amount_scale() -> Column:
     return F.when((text != "") & F.coalesce(same, F.lit(False)), frac - exp)
 
 
-def _decoded_columns(with_scale: bool = False) -> list[Column]:
+def decoded_columns(with_scale: bool = False) -> list[Column]:
+    """The payment fields and the message of a record from :func:`parse_events`."""
     cols = [
         _vget(f"$.transaction.{wire}", t.simpleString()).alias(name)
         for name, wire, t in schemas.PAYMENT_FIELDS
@@ -160,7 +161,7 @@ def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("event_offset",), wit
     :func:`amount_scale`), for screening that tells 999 from 999.00.
     """
     parsed = parse_events(raw)
-    return parsed.where(F.col("decode_error").isNull()).select(*keep, *_decoded_columns(with_scale))
+    return parsed.where(F.col("decode_error").isNull()).select(*keep, *decoded_columns(with_scale))
 
 
 def quarantine_events(raw: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def split_events(raw: DataFrame, keep: tuple[str, ...] = ("event_offset",)) -> t
     """(decoded, quarantined) from one parse; persist ``raw`` or the parse first
     when both halves are written, so the value is parsed once."""
     parsed = parse_events(raw)
-    decoded = parsed.where(F.col("decode_error").isNull()).select(*keep, *_decoded_columns())
+    decoded = parsed.where(F.col("decode_error").isNull()).select(*keep, *decoded_columns())
     quarantined = parsed.where(F.col("decode_error").isNotNull()).select(
         "event_offset", "event_key", "event_value", F.col("decode_error").alias("reason")
     )

@@ -95,19 +95,12 @@ def validation_handler(out: str, now: Column | None = None, sink: str | dict | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now(now)
-        parsed = EV.parse_events(batch).persist()
-        decoded = parsed.where(F.col("decode_error").isNull()).select("event_offset", *EV._decoded_columns())
-        quarantined = parsed.where(F.col("decode_error").isNotNull()).select(
-            "event_offset", "event_key", "event_value", F.col("decode_error").alias("reason")
-        )
-        validated = V.validate_messages(decoded).withColumn(
-            "forwarded", F.col("is_valid") & V.non_blank_id(F.col("transaction_id"))
-        ).persist()
+        judged = V.judged_records(batch).persist()
+        validated, quarantined = V.by_decoding(judged)
         sinks.write_validations(validated, f"{out}/validations", stamp, batch_id)
         sinks.publish_events(EV.encode_events(validated.where(F.col("forwarded"))), valid_sink, batch_id, once=True)
         sinks.write_quarantine(quarantined, f"{out}/quarantine", "decode", stamp, batch_id)
-        validated.unpersist()
-        parsed.unpersist()
+        judged.unpersist()
 
     return handle
 
