@@ -99,16 +99,18 @@ def validate_event_batch(
     rows of the same records (keyed by ``event_offset``), as is the quarantine.
 
     The range filter reaches the Parquet scan (row groups outside it are
-    skipped); undecodable records in range go to the quarantine table.
+    skipped); undecodable records in range go to the quarantine table.  Records are
+    parsed and checked once, and both tables are merged from the stored outcome.
     """
     path = _out(spark, out, "audit")
-    raw = inputs.raw_events(spark, data_dir)
+    raw = inputs.raw_events(spark, data_dir, balanced=False)
     if from_offset is not None:
         raw = raw.where(F.col("event_offset") >= from_offset)
     if to_offset is not None:
         raw = raw.where(F.col("event_offset") <= to_offset)
     stamp = inputs.now_column(now)
-    validated, quarantined = _validated_with_forwarding(raw)
+    judged = stored(V.judged_records(raw).drop("mt103"), "judged")
+    validated, quarantined = V.by_decoding(judged)
     rows = sinks.validation_rows(validated, stamp)
     audit_schema = T.StructType(
         [f for f in sinks.VALIDATION_TABLE_SCHEMA.fields if f.name != sinks.BATCH]
