@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirescreen.functions.plan import stored
 from wirescreen.operators import reports as R
 from wirescreen.plans import inputs, store_jobs, stream_jobs, topic_jobs
 from wirescreen.session import work_path
@@ -21,10 +22,13 @@ from wirescreen.streaming import jobs as J
 def screen_forwarded_events(spark: SparkSession, data_dir: str, now=None, out: str | None = None) -> str:
     """Screen every forwarded topic event with the screening stage's batch
     handler; return the folder holding ``screenings``, ``alerts``, ``outbox``
-    and ``quarantine``."""
+    and ``quarantine``.
+
+    The events are stored first, since the handler reads them more than once and
+    each of them costs a parse and all message checks."""
     path = out if out is not None else work_path(spark, "screened-events")
     handle = J.screening_handler(path, inputs.now_column(now))
-    handle(topic_jobs.forwarded_events(spark, data_dir), 0)
+    handle(stored(topic_jobs.forwarded_events(spark, data_dir), "forwarded"), 0)
     return path
 
 
