@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from wirescreen.llm import passages as P
@@ -52,3 +53,14 @@ def test_shared_phrase_alone_removes_nothing(spark):
 
 def test_empty_table(spark):
     assert cleaned(spark, [], 35) == []
+
+
+def test_known_keys_are_sorted_once_however_many_lookups(monkeypatch):
+    rng = np.random.default_rng(3)
+    keys = np.zeros(3_000, P.KEY)
+    keys["a"], keys["b"] = rng.integers(0, 500, 3_000), rng.integers(0, 9, 3_000)  # many begin alike
+    known, held = P.KnownKeys(keys[:1_000]), {tuple(k) for k in keys[:1_000].tolist()}
+    monkeypatch.setattr(np, "unique", None)
+    monkeypatch.setattr(np, "lexsort", None)
+    assert [tuple(k) in held for k in keys.tolist()] == known.holds(keys).tolist()
+    assert not known.holds(keys[:0]).size

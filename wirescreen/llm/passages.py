@@ -70,15 +70,31 @@ def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([np.zeros(min(1, len(a)), bool), (a[1:] == a[:-1]) & (b[1:] == b[:-1])])
 
 
-def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which ``keys`` are in ``known``, which is sorted and has none twice."""
-    hit = np.zeros(len(keys), bool)
-    if len(known):
-        first = np.searchsorted(known["a"], keys["a"])
-        for step in range(int(np.unique(known["a"], return_counts=True)[1].max())):
-            at = np.minimum(first + step, len(known) - 1)
-            hit |= (known["a"][at] == keys["a"]) & (known["b"][at] == keys["b"])
-    return hit
+class KnownKeys:
+    """Keys that many others are looked up among.
+
+    What a lookup needs of all of them is worked out here once, so its cost follows from the keys looked up.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        order, again = in_order(keys)
+        keys = keys[order[~again]]
+        self.a, self.b = keys["a"].copy(), keys["b"].copy()  # each in one piece, as a search needs it
+        self.most = int(np.unique(self.a, return_counts=True)[1].max(initial=0))  # keys that begin alike
+        self.marked = np.zeros(MARKS, bool)
+        self.marked[self.a % np.uint64(MARKS)] = True
+
+    def __len__(self) -> int:
+        return len(self.a)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Which of ``keys`` are known."""
+        hit, a, b = np.zeros(len(keys), bool), keys["a"].copy(), keys["b"]
+        first = np.searchsorted(self.a, a)
+        for step in range(self.most):
+            at = np.minimum(first + step, len(self) - 1)
+            hit |= (self.a[at] == a) & (self.b[at] == b)
+        return hit
 
 
 def window_phrases(words: np.ndarray, window: int) -> np.ndarray:
@@ -217,7 +233,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     windows = map_rows(located, compare, "part int, key binary").withColumn("kind", F.lit(REPEATED))
 
     def clean(part: Iterator[tuple]) -> Iterator[tuple]:
-        at, keys, known, copied, marked = None, [], None, set(), None
+        at, keys, known, copied = None, [], None, set()
         for number, what, _, key, name, body in part:
             if number != at:
                 at, keys, known, copied = number, [], None, set()
@@ -225,18 +241,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 copied.add(key) if what == COPIES else keys.append(key)
                 continue
             if known is None:
-                known = np.frombuffer(b"".join(keys), KEY)
-                order, again = in_order(known)
-                known, keys, marked = known[order[~again]], [], np.zeros(MARKS, bool)
-                marked[known["a"] % np.uint64(MARKS)] = True
+                known, keys = KnownKeys(np.frombuffer(b"".join(keys), KEY)), []
             words, removed = (body or b"").split(), 0
             if len(words) >= window and key in copied:
                 words, removed = [], len(words)
             elif len(words) >= window and len(known):
                 own = word_hashes(words)
-                starts = np.flatnonzero(marked[sequence_hashes(own, window, POWERS[0]) % np.uint64(MARKS)])
+                starts = np.flatnonzero(known.marked[sequence_hashes(own, window, POWERS[0]) % np.uint64(MARKS)])
                 if len(starts):
-                    starts = starts[among(window_keys(own, window)[starts], known)]
+                    starts = starts[known.holds(window_keys(own, window)[starts])]
                 if len(starts):
                     gone = covered(starts, len(words), window)
                     removed, words = int(gone.sum()), [w for w, out in zip(words, gone.tolist()) if not out]
