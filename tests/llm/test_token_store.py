@@ -6,10 +6,10 @@ import os
 import random
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from wirescreen.llm.token_store import train_dictionary
-from wirescreen.llm.tokens import encoder, read_tokenizer
+from wirescreen.llm.tokens import BYTE_SYMBOLS, Encoder, encoder, read_tokenizer
 
 
 def test_the_dictionary_knows_later_parts_of_long_texts(spark):
@@ -29,3 +29,18 @@ def test_texts_with_added_tokens_are_encoded_as_the_tokenizer_does(name):
     for text in ["one <|endoftext|> two", "x<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endof text|>", "<|startoftext|>a  b"]:
         ids = plain.encode(text, add_special_tokens=False).ids
         assert ours.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_plain_texts_are_cut_at_once_where_white_space_is_dropped():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, ours = Tokenizer.from_file(path), Encoder(read_tokenizer(path))
+    for text in ["", " ", "It's  the end.\nThen,\n\nwe'll see 12 (or 3)... ", "Élan ÀÉ ß÷× x_y THE'S", "a\n b ' s"]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert ours.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+    assert len(ours) == 0  # no piece is kept, only the parts that recur
+
+
+def test_bytes_are_written_in_the_alphabet_of_byte_level_models():
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for text in map(chr, [*range(1, 0x800), 0x4E00, 0x1F600]):
+        assert text.encode().decode("latin-1").translate(BYTE_SYMBOLS) == level.pre_tokenize_str(text)[0][0]

@@ -7,15 +7,19 @@ import re
 import struct
 from functools import lru_cache
 
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 # How byte-level tokenizers cut text where their file names no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Text in these characters is cut alike by every Unicode version and never recomposed;
 # in it, the letters and digits that patterns mean are the ones below.
 PLAIN = re.compile(r" ?[\n\x21-\x7e\xc0-\xff]*")
+PLAIN_TEXT = re.compile(r"[\n\x20-\x7e\xc0-\xff]*")
 LETTERS, DIGITS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9"
 CACHE = 250_000
+# Byte-level models write each byte as a visible character: itself, or one of those from \u0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SYMBOLS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 
@@ -35,7 +39,8 @@ class Encoder(dict):
     """Text to token ids, as bytes of little-endian unsigned 32-bit integers.
 
     Words recur, so text is cut at single spaces and each piece is encoded once;
-    this mapping keeps the pieces seen.  At ``CACHE`` of them they become the old ones,
+    this mapping keeps the pieces seen.  Where white space is dropped, a text of plain characters
+    only is cut by the tokenizer's pattern at once, since its parts recur more than its pieces do.  At ``CACHE`` of them they become the old ones,
     from which those in use return, and older ones are forgotten.  A new piece is cut
     by the tokenizer's own pattern and only its parts unseen so far go through the
     model.  Both cuts are places where the tokenizer itself always cuts, so the ids
@@ -64,7 +69,6 @@ class Encoder(dict):
         for name, group in ((r"\p{L}", LETTERS), (r"\p{N}", DIGITS)):
             pattern = pattern.replace(f"[{name}]", f"[{group}]").replace(f"{name}+", f"[{group}]+").replace(name, group)
         self.cut = re.compile(pattern).findall
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.parts: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.old_parts: dict[str, bytes] = {}
@@ -73,6 +77,8 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         if not self.by_piece or self.added(text):
             return self._whole(text)
+        if self.drops_space and PLAIN_TEXT.fullmatch(text):
+            return self._parts(text)
         if len(self) > CACHE:
             self.old = dict(self)
             self.clear()
@@ -100,9 +106,13 @@ class Encoder(dict):
         if piece.isascii() and piece.isalpha():  # one part; most pieces are
             part = piece.lower() if self.lower else piece
             return self.parts.get(part) or self._part(part)
-        if not PLAIN.fullmatch(piece):
+        if not (piece.isascii() and piece.isprintable() or PLAIN.fullmatch(piece)):
             return self._whole(piece)
-        return b"".join([self.parts.get(p) or self._part(p) for p in self.cut(piece.lower() if self.lower else piece)])
+        return self._parts(piece)
+
+    def _parts(self, plain: str) -> bytes:
+        known = self.parts.get
+        return b"".join([known(p) or self._part(p) for p in self.cut(plain.lower() if self.lower else plain)])
 
     def _part(self, part: str) -> bytes:
         if len(self.parts) > CACHE:
@@ -114,7 +124,7 @@ class Encoder(dict):
         if word.isascii() and word.isalpha():  # stands for itself; the byte alphabet writes a space as \u0120
             symbols = part.replace(" ", "\u0120")
         else:
-            symbols = self.bytes.pre_tokenize_str(part)[0][0]
+            symbols = part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
         found = _packed([t.id for t in self.tokenizer.model.tokenize(symbols)])
         self.parts[part] = found
         return found
