@@ -202,3 +202,14 @@ def test_outcomes_survive_restarts_and_events_published_twice(spark, mid_dir, ev
 def test_outcome_job_on_odd_rows(spark, data_root):
     odd = f"{data_root}/odd"
     assert sorted(map(tuple, stream_jobs.event_outcome_stream(spark, odd).collect())) == plain_outcomes(spark, odd)
+
+
+def test_a_large_batch_is_compared_in_more_tasks_than_a_shuffle_has(spark, tmp_path):
+    seen = str(tmp_path / "seen")
+    sinks.write_seen(spark.range(100).withColumnRenamed("id", "event_offset"), seen, "earlier")
+    offsets = F.when(F.col("id") < 2_000, F.expr("id div 2"))  # each twice, and some without
+    new = sinks.not_seen(spark.range(0, 2_010, 1, 6).select(offsets.alias("event_offset"), F.lit("{}").alias("value")), seen, "later")
+    rows = new.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r.event_offset for r in rows if r.event_offset is not None) == list(range(100, 1_000))
+    assert sum(r.event_offset is None for r in rows) == 10
+    assert len({r.part for r in rows if r.event_offset is not None}) == 4 * 6 > int(spark.conf.get("spark.sql.shuffle.partitions"))

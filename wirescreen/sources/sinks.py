@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 
 from wirescreen import constants as C
 from wirescreen import schemas
+from wirescreen.functions.plan import divided
 from wirescreen.functions.text import jtrim
 
 BATCH = "batch_id"
@@ -320,13 +321,14 @@ def not_seen(batch: DataFrame, path: str, batch_id: str | int) -> DataFrame:
     """The rows of ``batch`` whose ``event_offset`` is in no other batch of the table at ``path``, once each.
 
     Only the part of the table that holds offsets like the batch's is read.  Rows without an offset all stay.
+    Whole events are compared by offset in more tasks the larger the batch is, whatever number a shuffle has.
     """
     block = F.expr(f"event_offset div {OFFSET_BLOCK}")
     low, high = batch.agg(F.min(block), F.max(block)).first()
     if low is None:
         return batch
     known = read_sink(batch.sparkSession, path, SEEN_SCHEMA).where(F.col("offset_block").between(low, high) & (F.col(BATCH) != str(batch_id)))
-    named = batch.where(F.col("event_offset").isNotNull()).dropDuplicates(["event_offset"])
+    named = divided(batch.where(F.col("event_offset").isNotNull()), "event_offset").dropDuplicates(["event_offset"])
     return named.join(known.select("event_offset"), "event_offset", "left_anti").unionByName(batch.where(F.col("event_offset").isNull()))
 
 
