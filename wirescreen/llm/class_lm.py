@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from itertools import accumulate, repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirescreen.functions.plan import stored
-from wirescreen.llm.batches import map_rows
+from wirescreen.llm.batches import map_columns, map_rows
 
 # Units of exchange clustering: the most frequent words, the endings of all others, and the end
 # of a text.  Every other word then gets the class that fits its neighbours best; only words
@@ -29,20 +30,21 @@ NEIGHBOURS = 4_000_000  # words whose neighbours are added up at once
 PLACED = 4_096  # words that get their class at once
 
 
-def ending_unit(word: bytes) -> int:
-    return OWN + zlib.crc32(word[-3:]) % ENDINGS
+class EndingUnits(dict):
+    """The unit of each ending, a word's last three bytes.  There are far fewer of them than words."""
 
-
-class UnitOf(dict):
-    """The unit of each word: its own if it is frequent, else that of its last three bytes."""
-
-    def __missing__(self, word: bytes) -> int:
-        unit = ending_unit(word)
+    def __missing__(self, ending: bytes) -> int:
+        unit = OWN + zlib.crc32(ending) % ENDINGS
         if len(self) < FLUSH:  # found at once next time
-            self[word] = unit
+            self[ending] = unit
         return unit
 
 
+def units_of(words: list[bytes], own: dict[bytes, int], endings: EndingUnits) -> np.ndarray:
+    """The unit of each word: its own if it is frequent, else that of its ending."""
+    return np.array([own[w] if w in own else endings[w[-3:]] for w in words], np.int64)
+
+
 class Numbers(dict):
     """Words in order of appearance."""
 
@@ -172,28 +174,29 @@ def place_words(texts: DataFrame, units: dict[bytes, int], of: np.ndarray, betwe
     first, edge = len(units), np.full(1, -1, np.int32)  # the last class in a list is that of an end
 
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
-        numbers, line, held = Numbers(units), [edge], 0
+        numbers, line, held, ending_units = Numbers(units), [edge], 0, EndingUnits()
 
-        def added_up() -> Iterator[tuple]:
+        def added_up() -> tuple:
             rare, found = list(numbers)[first:], np.concatenate(line)
-            endings = of[np.fromiter(map(ending_unit, rare), np.int64, len(rare))]
+            endings = of[units_of(rare, {}, ending_units)]
             path = np.concatenate([of[:first], endings, of[END:]])[found]
             at = np.flatnonzero(found >= first)
             own = (found[at].astype(np.int64) - first) * 2 * classes
             code, n = np.unique(np.concatenate([own + path[at - 1], own + classes + path[at + 1]]), return_counts=True)
             word, near = np.divmod(code, 2 * classes)
-            data, ends = np.stack([near, n], 1).astype(np.uint32).tobytes(), np.searchsorted(word, np.arange(len(rare)), "right") * 8
-            return ((w, data[a:b]) for w, a, b in zip(rare, [0, *ends.tolist()], ends.tolist()))
+            data, starts = np.stack([near, n], 1).astype(np.uint32), np.searchsorted(word, np.arange(len(rare) + 1)) * 8
+            parts = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+            return rare, pa.Array.from_buffers(pa.binary(), len(rare), parts)
 
         for (text,) in part:
             words = words_of(text)
             line += [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), edge]
             held += len(words)
             if held > NEIGHBOURS:
-                yield from added_up()
+                yield added_up()
                 numbers, line, held = Numbers(units), [edge], 0
         if held:
-            yield from added_up()
+            yield added_up()
 
     def place(part: Iterator[tuple]) -> Iterator[tuple]:
         words, which, data = [], [], []
@@ -217,7 +220,7 @@ def place_words(texts: DataFrame, units: dict[bytes, int], of: np.ndarray, betwe
         if words:
             yield from placed()
 
-    near = map_rows(texts, neighbours, "word binary, near binary").repartition("word").sortWithinPartitions("word")
+    near = map_columns(texts, neighbours, "word binary, near binary").repartition("word").sortWithinPartitions("word")
     return map_rows(near, place, "word binary, n long, class int")
 
 
@@ -265,33 +268,33 @@ def learn_classes(texts: DataFrame, classes: int, prior: float) -> WordClasses:
         for (text,) in part:
             found.update(words_of(text))
             if len(found) > FLUSH:
-                yield from found.items()
+                yield list(found), list(found.values())
                 found = Counter()
-        yield from found.items()
+        yield list(found), list(found.values())
 
-    counted = map_rows(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = map_columns(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = stored(counted, "vocabulary")
     own = list(common_words(vocabulary).items())[:OWN]
     units = {w: i for i, (w, _) in enumerate(own)}
 
     def neighbours(part: Iterator[tuple]) -> Iterator[tuple]:
-        unit, pairs, edge = UnitOf(units), np.zeros(UNITS * UNITS, np.int64), [END]
+        endings, pairs, edge = EndingUnits(), np.zeros(UNITS * UNITS, np.int64), [END]
         line, held, ended = [edge], 0, False
         while not ended:
             row = next(part, None)
             ended = row is None
             if row:
                 words = words_of(row[0])
-                line += [np.fromiter(map(unit.__getitem__, words), np.int64, len(words)), edge]
+                line += [units_of(words, units, endings), edge]
                 held += len(words) + 1
             if ended or held > 1_000_000:
                 codes = np.concatenate(line)
                 pairs += np.bincount(codes[:-1] * UNITS + codes[1:], minlength=len(pairs))
                 line, held = [edge], 0
         seen = np.flatnonzero(pairs)
-        yield from zip(seen.tolist(), pairs[seen].tolist())
+        yield seen.astype(np.int32), pairs[seen]
 
-    totals = map_rows(texts, neighbours, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    totals = map_columns(texts, neighbours, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(UNITS * UNITS)  # a row for each pair of units at most
     pairs[totals["pair"].to_numpy()] = totals["n"].to_numpy()
     pairs = pairs.reshape(UNITS, UNITS)
