@@ -172,3 +172,18 @@ def test_small_tables_are_spread_though_cut_for_each_core(spark):
     # All rows are in one of four parts, as in a file with one row group.
     rows = spark.range(0, 1000, 1, 4).where("id < 250")
     assert spread(rows).select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_rows_are_not_brought_together_in_fewer_tasks_than_they_are_read_in(spark):
+    rows = spark.range(0, 9000, 1, 9)
+    assert spread(rows).rdd.getNumPartitions() == 9
+    assert spread(rows, times=4).rdd.getNumPartitions() == 36
+
+
+def test_ledger_rows_are_rendered_in_more_tasks_the_more_files_there_are(spark, small_dir, tmp_path, monkeypatch):
+    for n in (2, 8):
+        spark.read.parquet(f"{small_dir}/wire_payments.parquet").repartition(n).write.parquet(str(tmp_path / f"{n}/wire_payments.parquet"))
+    tasks, render = [], store_jobs.M.render_columns
+    monkeypatch.setattr(store_jobs.M, "render_columns", lambda df: tasks.append(df.rdd.getNumPartitions()) or render(df))
+    counts = [store_jobs.write_ledger(spark, str(tmp_path / str(n)), out=str(tmp_path / f"ledger-{n}")).count() for n in (2, 8)]
+    assert counts[0] == counts[1] > 0 and tasks[1] >= 2 * tasks[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirescreen import schemas
-from wirescreen.functions.plan import stored
+from wirescreen.functions.plan import spread, stored
 from wirescreen.operators import messages as M
 from wirescreen.operators import reports as R
 from wirescreen.operators import screening as S
@@ -31,7 +31,7 @@ def write_ledger(spark: SparkSession, data_dir: str, now=None, out: str | None =
     """Append every ledger payment, rendered as MT103, to a ledger table
     partitioned by payment date; return the table."""
     path = _out(spark, out, "ledger")
-    rendered = M.render_columns(inputs.payments(spark, data_dir, balanced=True))
+    rendered = M.render_columns(spread(inputs.payments(spark, data_dir), times=4))
     sinks.write_ledger(rendered, path, inputs.now_column(now), batch_id)
     return sinks.read_sink(spark, path, sinks.LEDGER_TABLE_SCHEMA)
 
